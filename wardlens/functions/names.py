@@ -23,4 +23,7 @@ def spaced_name() -> Column:
 
 def folded(column: str) -> Column:
     """Text as compared for matching: without outer spaces and with A to Z lowered. Other letters keep their case."""
-    return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.trim(column)
+    # ``lower`` is several times faster, and does the same where every character is a single byte.
+    is_ascii = F.octet_length(column) == F.length(column)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))

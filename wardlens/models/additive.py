@@ -1,9 +1,9 @@
 """A generalized linear model in which each value of each trait, such as ``ward=ICU``, has one effect."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,47 +29,58 @@ def doubling_band(amount: Column) -> Column:
     return F.when(amount >= 0, F.floor(F.log2(amount + 1)))
 
 
-def _terms(traits: Sequence[str]) -> Column:
-    return F.array(*[F.concat_ws("=", F.lit(trait), F.col(trait).cast("string")) for trait in traits])
+def _value(trait: str) -> Column:
+    """The trait as text. Not knowing it is a value too, written as empty text."""
+    return F.expr(f"coalesce(CAST({trait} AS string), '')")
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. Where the examples gave nothing to tell apart, it has no pipeline and predicts ``baseline``."""
+    """A fitted model: the ``effects`` of each trait's values, on the scale of log-odds if ``logistic``."""
 
-    traits: Sequence[str]
-    baseline: float
-    pipeline: PipelineModel | None = None
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+    logistic: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, which is never null."""
-        if self.pipeline is None:
-            return rows.withColumn("prediction", F.lit(self.baseline))
-        return self.pipeline.transform(rows.withColumn("terms", _terms(self.traits))).drop("terms", "features")
+        """Add ``prediction``, which is never null. Plain lookups are much cheaper than building feature vectors."""
+        score = F.lit(self.intercept)
+        for trait, effects in self.effects.items():
+            table = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
+            score += F.zeroifnull(F.try_element_at(table, _value(trait)))
+        return rows.withColumn("prediction", 1 / (1 + F.exp(-score)) if self.logistic else score)
 
 
-def fit_additive_model(examples: DataFrame, traits: Sequence[str], label: Column, family: str) -> AdditiveModel:
-    """Fit to all ``examples``; ``family`` is ``binomial`` for a probability or ``gaussian`` for a quantity.
+def fit_additive_model(examples: DataFrame, traits: Sequence[str], label: Column, *, logistic: bool) -> AdditiveModel:
+    """Fit to all ``examples``. If they give nothing to tell apart, the model predicts their mean, or 0 without any.
 
     Examples with equal traits are first reduced to their mean label and their number. That gives the same fit,
     and the solver's passes read the combinations of traits instead of the rows.
     """
+    terms = F.array(*[F.concat(F.lit(f"{trait}="), _value(trait)) for trait in traits])
     with scratch_scope():
         grouped = examples.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        cells = materialize(grouped.select(_terms(traits).alias("terms"), "label", "weight"))
-        overall = cells.agg(
-            (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("mean"),
-            F.sum("weight").alias("examples"),
-            (F.min("label") < F.max("label")).alias("varies"),
+        cells = materialize(grouped.select(terms.alias("terms"), "label", "weight"))
+        overall = cells.selectExpr(
+            "sum(label * weight) / sum(weight) AS mean", "sum(weight) AS examples", "min(label) < max(label) AS varies"
         ).first()
         vocabulary = _common_terms(cells) if overall.varies else []
         if not vocabulary:
-            return AdditiveModel(traits, overall.mean or 0.0)
+            return AdditiveModel(overall.mean or 0.0, {})
 
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        penalty = _PRIOR_EXAMPLES / overall.examples
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4)
-        return AdditiveModel(traits, overall.mean, PipelineModel([encoder, regression.fit(encoder.transform(cells))]))
+        fitted = GeneralizedLinearRegression(
+            family="binomial" if logistic else "gaussian",
+            weightCol="weight",
+            regParam=_PRIOR_EXAMPLES / overall.examples,
+            tol=1e-3,
+        ).fit(materialize(encoder.transform(cells).drop("terms")))
+
+    effects: dict[str, dict[str, float]] = {}
+    for term, coefficient in zip(vocabulary, fitted.coefficients.toArray().tolist()):
+        trait, _, value = term.partition("=")
+        effects.setdefault(trait, {})[value] = coefficient
+    return AdditiveModel(fitted.intercept, effects, logistic)
 
 
 def _common_terms(cells: DataFrame) -> list[str]:

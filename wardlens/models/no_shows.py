@@ -35,15 +35,20 @@ def predict_no_shows(spark: SparkSession, source: Source, *, cutoff: date = TRAI
     }
     outcome = F.when(F.col("status") == NO_SHOW, 1).when(F.col("status") == COMPLETED, 0)
     patients = tables["patient"].select("patient_id", "dob", "primary_insurance")
-    bookings = lookup(tables["appointment"], patients, "patient_id", row_id="appointment_id")
-    bookings = bookings.withColumns({**traits, "outcome": outcome})
+    is_past = F.col("appt_datetime") < midnight(cutoff)
+    used = tables["appointment"].where(~is_past | (is_past & outcome.isNotNull()))
+    bookings = materialize(
+        lookup(used, patients, "patient_id", row_id="appointment_id")
+        .withColumns({**traits, "outcome": outcome, "is_past": is_past})
+        .select("appointment_id", "patient_id", "outcome", "is_past", *traits)
+    )
 
-    past = bookings.where((F.col("appt_datetime") < midnight(cutoff)) & F.col("status").isin(NO_SHOW, COMPLETED))
-    model = fit_additive_model(past, list(traits), F.col("outcome"), "binomial")
+    past = bookings.where(F.col("is_past"))
+    model = fit_additive_model(past, list(traits), F.col("outcome"), logistic=True)
     habit = (F.sum("outcome") + _PRIOR_NO_SHOWS) / (F.sum("prediction") + _PRIOR_NO_SHOWS)
     habits = materialize(model.predict(past).groupBy("patient_id").agg(habit.alias("habit")))
 
-    coming = model.predict(bookings.where(F.col("appt_datetime") >= midnight(cutoff)))
+    coming = model.predict(bookings.where(~F.col("is_past")))
     missed, kept = F.col("prediction") * F.coalesce("habit", F.lit(1.0)), 1 - F.col("prediction")
     return lookup(coming, habits, "patient_id", row_id="appointment_id").select(
         "appointment_id", "outcome", (missed / (missed + kept)).alias("no_show_probability")

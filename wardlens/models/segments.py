@@ -23,7 +23,8 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5,
 
     point = array_to_vector(F.array(*map(F.log1p, counts))).alias("features")
     weighted_points = patients.groupBy(*counts).count().select(point, "count")
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(weighted_points)
+    # The default solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3, solver="row").fit(weighted_points)
 
     use = [float(centre.sum()) for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(use)), key=use.__getitem__)

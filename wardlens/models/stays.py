@@ -42,7 +42,8 @@ def predict_length_of_stay(spark: SparkSession, source: Source, *, cutoff: date
     stays = _with_patient_and_ward(tables["admission"], tables).withColumns({**traits, "actual_days": _days_stayed()})
 
     finished = stays.where((F.col("discharge_date") < midnight(cutoff)) & F.col("actual_days").isNotNull())
-    model = fit_additive_model(finished, list(traits), F.log(F.col("actual_days") + _LENGTH_OFFSET_DAYS), "gaussian")
+    log_days = F.log(F.col("actual_days") + _LENGTH_OFFSET_DAYS)
+    model = fit_additive_model(finished, list(traits), log_days, logistic=False)
 
     days = F.greatest(F.exp("prediction") - _LENGTH_OFFSET_DAYS, F.lit(0.0))
     begun = model.predict(stays.where(F.col("admit_date") >= midnight(cutoff)))
@@ -87,7 +88,7 @@ def predict_readmissions(
         .withColumns({**traits, "outcome": (F.col("soon_after") > itself).cast("int")})
         .select("admission_id", "discharge_date", "outcome", *traits)
     )
-    model = fit_additive_model(stays.where(learned_from), list(traits), F.col("outcome"), "binomial")
+    model = fit_additive_model(stays.where(learned_from), list(traits), F.col("outcome"), logistic=True)
     return model.predict(stays.where(scored)).select(
         "admission_id", "outcome", F.col("prediction").alias("readmission_probability")
     )

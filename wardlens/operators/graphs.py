@@ -10,6 +10,9 @@ from wardlens.sources.scratch import materialize
 _JUMPS_PER_PASS = 3
 _RANK_STEPS_PER_PASS = 6
 
+# The edges that leave one node are joined with its score in bundles of about this many.
+_EDGES_PER_BUNDLE = 10_000
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow the ``node`` to ``parent`` links of a forest to their ends: ``node``, ``root`` and ``depth``.
@@ -81,7 +84,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     links = materialize(_shares(nodes, edges))
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    scores = nodes.selectExpr("node", "1.0D AS score", "1L AS bundles")
     base = 1.0 - damping
     while True:
         for _ in range(_RANK_STEPS_PER_PASS):
@@ -100,19 +103,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
 
 
 def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, plus an empty link from every node to itself that keeps it in play."""
-    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    share = (F.col("weight") / F.col("outflow")).alias("share")
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    return stack([edges.join(outflow, "source").select("source", "target", share), loops])
+    """Each edge's share of its source's weight, and the ``bundle`` that spreads the edges of a hub over tasks.
+
+    Every node also gets an empty link to itself, which keeps it in play and remembers its number of ``bundles``.
+    """
+    bundles = F.ceil(F.count("*") / _EDGES_PER_BUNDLE).alias("bundles")
+    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow"), bundles))
+    shares = edges.join(outflow, "source").selectExpr(
+        "source", "target", "weight / outflow AS share", "pmod(xxhash64(target), bundles) AS bundle"
+    )
+    loops = nodes.join(outflow.withColumnRenamed("source", "node"), "node", "left").selectExpr(
+        "node AS source", "node AS target", "0.0D AS share", "0L AS bundle", "coalesce(bundles, 1) AS bundles"
+    )
+    return stack([shares, loops])
 
 
 def _pass_scores_on(scores: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    offers = scores.selectExpr("node AS source", "explode(sequence(0L, bundles - 1)) AS bundle", "score")
     return (
-        links.join(scores.select(F.col("node").alias("source"), "score"), "source")
+        links.join(offers, ["source", "bundle"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
+            (base + damping * F.expr("sum(score * share)")).alias("score"),
+            F.expr("max(score) FILTER (WHERE source = target) AS before"),
+            F.expr("max(bundles) AS bundles"),
         )
     )

@@ -56,7 +56,9 @@ def _matching_cells(members: DataFrame) -> DataFrame:
     )
     same_variant = F.col("variant") == F.col("other_variant")
     one_edit = F.coalesce(F.col("dropped") == F.col("other_dropped"), F.lit(True))
-    once = (F.col("cell") < F.col("other_cell")) | ((F.col("cell") == F.col("other_cell")) & F.col("shared"))
+    # Both sides use the same columns, so Spark shuffles the variants once for the two.
+    with_itself = (F.col("cell") == F.col("other_cell")) & F.col("shared") & F.col("other_shared")
+    once = (F.col("cell") < F.col("other_cell")) | with_itself
     # Spark's size estimate ignores the fan-out into variants, so a broadcast has to be ruled out by hand.
     matches = variants.hint("merge").join(_as_other(variants), same_variant & one_edit & once)
     return matches.select("cell", "other_cell").distinct()

@@ -53,16 +53,18 @@ def appointment_time_slots(spark: SparkSession, source: Source) -> DataFrame:
 def appointment_gaps(spark: SparkSession, source: Source, *, over_days: int = 7) -> DataFrame:
     """Gaps of more than ``over_days`` days between a doctor's successive days with appointments.
 
-    The window sees one row per doctor and day, so the calendar bounds it for even the busiest doctor.
+    No such gap fits inside a block of ``over_days`` + 1 days, so only the first and last day of each block go
+    through the shuffle. The calendar bounds the window for even the busiest doctor.
     """
     tables = Tables(spark, source)
-    next_day = F.lead("appt_datetime").over(Window.partitionBy("doctor_id").orderBy("appt_datetime"))
+    day = day_of("appt_datetime")
+    next_day = F.lead("first_day").over(Window.partitionBy("doctor_id").orderBy("block"))
     gaps = (
         tables["appointment"]
         .where(F.col("appt_datetime").isNotNull())
-        .select("doctor_id", day_of("appt_datetime").alias("appt_datetime"))
-        .distinct()
-        .withColumn("next_appt_date", next_day)
+        .groupBy("doctor_id", F.floor(F.unix_date(day) / (over_days + 1)).alias("block"))
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("appt_datetime"))
+        .select("doctor_id", "appt_datetime", next_day.alias("next_appt_date"))
         .withColumn("gaps_between", calendar_days("appt_datetime", "next_appt_date"))
         .where(F.col("gaps_between") > over_days)
     )

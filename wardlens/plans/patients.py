@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import EXTRACT_DATE
@@ -151,29 +151,30 @@ def _risk_labels(tables: Tables, as_of: date, join_type: str) -> DataFrame:
 def patient_activity(spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Every patient's numbers of records, last encounter up to ``as_of``, and amounts billed and due.
 
-    The five tables are stacked and aggregated once, so one table's rows cannot multiply another's.
+    Each table is reduced to one row per patient before it is joined, so its rows cannot multiply another's, and
+    the joins reuse the partitioning of the aggregates.
     """
     tables = Tables(spark, source)
+
+    def latest(time: str) -> Column:
+        return F.max(F.when(F.col(time) < midnight(as_of, days=1), F.col(time))).alias(time)
+
     details = {
-        "appointment": [F.col("appt_datetime").alias("time")],
-        "admission": [F.col("admit_date").alias("time")],
-        "invoice": [F.col("total_amount"), amount_due().alias("due")],
+        "appointment": [latest("appt_datetime")],
+        "admission": [latest("admit_date")],
+        "invoice": [F.sum("total_amount").alias("billed"), F.sum(amount_due()).alias("due")],
     }
-    records = stack(
-        tables[table].select("patient_id", F.lit(True).alias(count), *details.get(table, []))
-        for count, table in ACTIVITY_COUNTS.items()
-    )
-    activity = records.groupBy("patient_id").agg(
-        *[F.count(count).alias(count) for count in ACTIVITY_COUNTS],
-        F.max(F.when(F.col("time") < midnight(as_of, days=1), F.col("time"))).alias("last_encounter"),
-        F.sum("total_amount").alias("total_billed"),
-        F.sum("due").alias("total_due"),
-    )
-    return (
-        named_patients(tables)
-        .join(activity, "patient_id", "left")
-        .fillna(0, list(ACTIVITY_COUNTS))
-        .withColumns({name: money_or_zero(name) for name in ("total_billed", "total_due")})
+    activity = named_patients(tables)
+    for count, table in ACTIVITY_COUNTS.items():
+        totals = tables[table].groupBy("patient_id").agg(F.count("*").alias(count), *details.get(table, []))
+        activity = activity.join(totals, "patient_id", "left")
+    return activity.select(
+        "patient_id",
+        "patient_name",
+        *[F.zeroifnull(count).alias(count) for count in ACTIVITY_COUNTS],
+        F.greatest("appt_datetime", "admit_date").alias("last_encounter"),
+        money_or_zero("billed").alias("total_billed"),
+        money_or_zero("due").alias("total_due"),
     )
 
 

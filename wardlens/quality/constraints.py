@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.parsing import parse
 from wardlens.operators.frames import constant_rows, stack
 from wardlens.sources.changes import INSERT, has_declared_width, unfit_columns
-from wardlens.sources.schema import CHANGEABLE, DECLARED, ID, Table
+from wardlens.sources.schema import CHANGEABLE, DECLARED, ID, Field, Table
 from wardlens.sources.tables import Source, Tables
 
 
@@ -28,11 +28,12 @@ def is_overlong(table: Table) -> Column:
 
 
 def _every_rule(counts: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """One row per rule with the ``violations`` from ``counts``, matched on the other columns that it has."""
-    rows = [{"table_name": table, "column_name": column, "rule": rule} for table, column, rule in rules]
-    listed = constant_rows(counts.sparkSession, rows, "table_name string, column_name string, rule string")
+    """One row per rule with its ``violations`` from ``counts``, which names a rule or gives its ``number``."""
+    columns = ("table_name", "column_name", "rule")
+    rows = [{"number": number, **dict(zip(columns, rule))} for number, rule in enumerate(rules)]
+    listed = constant_rows(counts.sparkSession, rows, "number int, table_name string, column_name string, rule string")
     matched = listed.join(counts, [name for name in counts.columns if name != "violations"], "left")
-    return matched.select(*listed.columns, F.zeroifnull("violations").alias("violations"))
+    return matched.select(*columns, F.zeroifnull("violations").alias("violations"))
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,21 +42,29 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     A key that is missing or is no 64-bit integer counts as null. A repeated key counts once, however often it occurs.
     """
     tables = Tables(spark, source)
-    stored = [tables[name].selectExpr(f"'{name}' AS table_name", f"{table.key} AS key") for name, table in DECLARED.items()]
+    # All keys go through one shuffle, each with the number of its table, which is cheaper to carry than the name.
+    stored = [
+        tables[table.name].selectExpr(f"{number} AS owner", f"{table.key} AS key")
+        for number, table in enumerate(DECLARED.values())
+    ]
+    owner = (F.array_position(F.lit(list(DECLARED)), F.col("target_table")) - 1).cast("int")
     pending = (
         tables["change_feed"]
         .where((F.col("op") == INSERT) & F.col("target_table").isin(*CHANGEABLE))
-        .select("change_id", F.col("target_table").alias("table_name"), parse(F.get("row_values", 0), ID).alias("key"))
+        .select("change_id", owner.alias("owner"), parse(F.get("row_values", 0), ID).alias("key"))
         .distinct()
         .drop("change_id")
     )
     is_null = F.col("key").isNull()
     counts = (
         stack([*stored, pending])
-        .groupBy("table_name", "key")
+        .groupBy("owner", "key")
         .count()
         .where(is_null | (F.col("count") > 1))
-        .groupBy("table_name", F.when(is_null, "null_key").otherwise("repeated_key").alias("rule"))
+        .groupBy(
+            F.get(F.lit(list(DECLARED)), "owner").alias("table_name"),
+            F.when(is_null, "null_key").otherwise("repeated_key").alias("rule"),
+        )
         .agg(F.sum(F.when(is_null, F.col("count")).otherwise(1)).alias("violations"))
     )
     rules = [(name, table.key, rule) for name, table in DECLARED.items() for rule in ("null_key", "repeated_key")]
@@ -65,31 +74,20 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows whose value is not null and matches no parent row.
 
-    Each table is scanned once for all of its foreign keys. References are counted by value before they meet the
-    parents, so a hot value is a single row in the join.
+    References are counted by value before they meet the parent, so a hot value is a single row in the join, and
+    the join needs no further shuffle of them.
     """
     tables = Tables(spark, source)
-    children = [table for table in DECLARED.values() if table.foreign_keys]
+    edges = [(table, field) for table in DECLARED.values() for field in table.foreign_keys]
 
-    def references(table: Table) -> DataFrame:
-        entries = ", ".join(
-            f"struct('{f.name}' AS column_name, '{f.parent}' AS parent, {f.name} AS key)" for f in table.foreign_keys
-        )
-        return tables[table.name].selectExpr(f"'{table.name}' AS table_name", f"inline(array({entries}))")
+    def orphans(number: int, table: Table, field: Field) -> DataFrame:
+        references = tables[table.name].selectExpr(f"{field.name} AS key").dropna().groupBy("key").count()
+        keys = tables[field.parent].selectExpr(f"{DECLARED[field.parent].key} AS key")
+        return references.join(keys, "key", "left_anti").selectExpr(f"{number} AS number", "count")
 
-    parents = dict.fromkeys(field.parent for table in children for field in table.foreign_keys)
-    keys = stack(tables[name].selectExpr(f"'{name}' AS parent", f"{DECLARED[name].key} AS key") for name in parents)
-    counts = (
-        stack(map(references, children))
-        .where(F.col("key").isNotNull())
-        .groupBy("table_name", "column_name", "parent", "key")
-        .count()
-        .join(keys, ["parent", "key"], "left_anti")
-        .groupBy("table_name", "column_name")
-        .agg(F.sum("count").alias("violations"))
-    )
-    rules = [(table.name, field.name, "foreign_key") for table in children for field in table.foreign_keys]
-    return _every_rule(counts, rules)
+    found = stack(orphans(number, *edge) for number, edge in enumerate(edges))
+    counts = found.groupBy("number").agg(F.sum("count").alias("violations"))
+    return _every_rule(counts, [(table.name, field.name, "foreign_key") for table, field in edges])
 
 
 def check_column_limits(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     # Keep a few years of daily sketches in memory instead of sorting the rows that feed them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Compile each piece of generated code once: the report suite alone needs more than the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -11,6 +11,7 @@ from wardlens.operators.joins import join_group_values
 from wardlens.plans.readmissions import link_readmissions
 from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import ADMISSION, LAB_RESULT
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
 from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_stream
@@ -68,7 +69,7 @@ def stream_readmission_alerts(
         earliest = arrived.groupBy("patient_id").agg(F.min("admit_date").alias("since"))
         known = stack([stays.read(version - 1), arrived])
         in_reach = F.greatest("admit_date", "discharge_date") >= midnight("since", days=-under_days)
-        relevant = join_group_values(known, earliest, ["patient_id"]).where(in_reach)
+        relevant = materialize(join_group_values(known, earliest, ["patient_id"]).where(in_reach))
         links = link_readmissions(relevant, under_days, only=F.col("admit_date") >= F.col("since"))
         alerts.apply(as_changes(links, sequence=version), version)
 
