@@ -22,7 +22,9 @@ def root_and_depth(node: int, parents: Mapping[int, int]) -> tuple[int, int]:
     return node, depth
 
 
-def exact_page_rank(nodes: list[int], weights: Mapping[tuple[int, int], int], damping: float = 0.85) -> dict[int, float]:
+def exact_page_rank(
+    nodes: list[int], weights: Mapping[tuple[int, int], int], damping: float = 0.85
+) -> dict[int, float]:
     """The fixed point, from solving the linear system."""
     position, size = {node: index for index, node in enumerate(nodes)}, len(nodes)
     flow = np.zeros((size, size))

@@ -50,6 +50,7 @@ def assert_matches_statement(result: DataFrame, statement: str, folder: str | Pa
     with duckdb_over(folder) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} instead of {expected.columns} {types}"
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         ordered = re.search(r"^ORDER BY .*\n(LIMIT .*\n)?\Z", statement, re.MULTILINE) is not None
         assert_same_rows(rows_of(result), expected.fetchall(), ordered=ordered)

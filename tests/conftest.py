@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On tables this small, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving, so that any result that depends on the zone comes out wrong.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -24,7 +24,8 @@ _SIZES = {
     "invoice_line": 450,
 }
 
-_NAMES = ["Ana", "ana ", " ANA", "Anna", "An", "Ana Bo", "Bo", "Bo Li", "Li", "", "Ána", "ána", "A\u0301na", "An😀", "Ли"]
+_NAMES = ["Ana", "ana ", " ANA", "Anna", "An", "Ana Bo", "Bo", "Bo Li", "Li", ""]
+_NAMES += ["Ána", "ána", "Ána", "An😀", "Ли"]
 _TEXTS = {
     "first_name": _NAMES,
     "last_name": _NAMES[5:10],
@@ -59,8 +60,14 @@ _RAW_TEXTS = {
     INT: [*_NUMBER_TEXTS, str(2**31 - 1), str(2**31), str(-(2**31))],
     PRICE: [*_NUMBER_TEXTS, "1.005", "-1.005", "99999999.994", "99999999.995", "100000000.00", "9" * 50],
     AMOUNT: [*_NUMBER_TEXTS, "1.005", "-0.004", "100000000.00", "9999999999.995", "1.00" + "4" * 50],
-    DATE: ["", " 2024-02-29 ", "2025-02-30", "0000-01-01", "0001-01-01", "9999-12-31", "2025-6-1", "2025-06-01 00:00:00"],
-    TIME: [" ", "2025-03-09 02:30:00", "2025-06-01 24:00:00", "2025-06-01 23:59:60", "2025-06-01T10:00:00", "2025-06-01"],
+    DATE: [
+        *["", " 2024-02-29 ", "0001-01-01", "9999-12-31"],
+        *["2025-02-30", "0000-01-01", "2025-6-1", "2025-06-01 00:00:00"],
+    ],
+    TIME: [
+        *[" ", "2025-03-09 02:30:00"],
+        *["2025-06-01 24:00:00", "2025-06-01 23:59:60", "2025-06-01T10:00:00", "2025-06-01"],
+    ],
 }
 
 
@@ -109,7 +116,8 @@ class _Builder:
         rows: list[dict] = []
         for key in self.keys[name]:
             is_copy = rows and self.random.random() < 0.1
-            rows.append({**(self.random.choice([rows[0], rows[-1]]) if is_copy else self.row(name)), CHANGEABLE[name].key: key})
+            content = self.random.choice([rows[0], rows[-1]]) if is_copy else self.row(name)
+            rows.append({**content, CHANGEABLE[name].key: key})
         self.random.shuffle(rows)
         return rows
 
@@ -148,7 +156,7 @@ class _Builder:
 
 
 def odd_hospital(seed: int) -> dict[str, list[dict]]:
-    """The rows of every extract. The first key of each table, 123, draws a third of the references to it."""
+    """The rows of every extract. The first key of each table, 123, is the parent of a third of its children."""
     builder = _Builder(seed)
     tables = {name: builder.table(name) for name in CHANGEABLE}
     return {**tables, "master_list": builder.master_list(), "change_feed": builder.change_feed()}

@@ -40,7 +40,8 @@ def test_means_are_rounded_once_with_halves_away_from_zero(spark, extracts):
     lines = [("up", "1.00"), ("up", "1.01"), ("down", "-1.00"), ("down", "-1.01"), ("none", None)]
     lines += [("just under a half", "100.00"), *[("just under a half", "0.00")] * 20_000]
     prices = revenue.average_line_price(spark, extracts(invoice_line=rows("item_desc unit_price", *lines)))
-    assert rows_of(prices) == [("none", None), ("up", Decimal("1.01")), ("just under a half", 0), ("down", Decimal("-1.01"))]
+    expected = [("none", None), ("up", Decimal("1.01")), ("just under a half", 0), ("down", Decimal("-1.01"))]
+    assert rows_of(prices) == expected
 
 
 def test_an_invoice_without_a_total_counts_and_can_be_the_latest(spark, extracts):

@@ -39,13 +39,16 @@ def test_the_two_readmission_reports_differ_on_overlaps_day_thirty_and_open_stay
     returns = {1: ("2025-01-09", "2025-03-01"), 2: ("2025-02-08", "2025-03-01"), 3: ("2025-02-09", "2025-03-01")}
     returns[4] = ("2025-01-15", None)
     stays = [(key, *stay) for key, second in returns.items() for stay in (("2025-01-01", "2025-01-10 23:00"), second)]
-    source = extracts(patient=rows("patient_id", *returns), admission=rows("patient_id admit_date discharge_date", *stays))
+    source = extracts(
+        patient=rows("patient_id", *returns), admission=rows("patient_id admit_date discharge_date", *stays)
+    )
     assert [row[5] for row in rows_of(readmissions.readmissions(spark, source))] == [-1, 29]
     assert [row[5] for row in rows_of(readmissions.readmissions_including_open(spark, source))] == [29, 30, 5]
 
 
 def test_double_entries_share_a_predecessor_and_the_higher_id_carries_the_chain_on(spark, extracts):
-    stays = [("2025-01-01", "2025-01-02"), *[("2025-01-10", "2025-01-10")] * 2, ("2025-01-20", None), ("2025-02-09", None)]
+    entered_twice = [("2025-01-10", "2025-01-10")] * 2
+    stays = [("2025-01-01", "2025-01-02"), *entered_twice, ("2025-01-20", None), ("2025-02-09", None)]
     source = extracts(admission=rows("patient_id admit_date discharge_date", *[(7, *stay) for stay in stays]))
     chains = sorted(rows_of(readmissions.readmission_chains(spark, source)))
     assert chains == [(1, 7, 1, 0, 4), (2, 7, 1, 1, 4), (3, 7, 1, 1, 4), (4, 7, 1, 2, 4), (5, 7, 5, 0, 1)]
@@ -91,7 +94,9 @@ def test_a_lab_sample_is_charged_to_every_stay_that_covers_it(spark, extracts):
 
 def test_a_prescription_is_active_on_its_last_day_but_not_without_one(spark, extracts):
     orders = [(1, 5, "2025-06-01", "2025-06-15"), (1, 6, "2025-06-01", None)]
-    source = extracts(patient=rows("patient_id", 1), prescription=rows("patient_id med_id start_date end_date", *orders))
+    source = extracts(
+        patient=rows("patient_id", 1), prescription=rows("patient_id med_id start_date end_date", *orders)
+    )
     assert [row[2] for row in rows_of(prescriptions.active_prescriptions(spark, source))] == [5]
 
 

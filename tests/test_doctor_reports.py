@@ -45,7 +45,9 @@ def test_future_bookings_dilute_the_no_show_rate_but_not_the_recent_ranking(spar
 
 def test_recent_appointments_list_patients_newest_first(spark, extracts):
     visits = [(1, patient, f"2025-01-0{patient}") for patient in range(1, 7)] + [(3, None, None), (3, 9, "2025-01-01")]
-    source = extracts(doctor=rows("doctor_id", 1, 2, 3), appointment=rows("doctor_id patient_id appt_datetime", *visits))
+    source = extracts(
+        doctor=rows("doctor_id", 1, 2, 3), appointment=rows("doctor_id patient_id appt_datetime", *visits)
+    )
     assert [row[2] for row in rows_of(doctors.doctor_recent_appointments(spark, source))] == ["6,5,4,3,2", None, "9"]
     only_one = doctors.doctor_recent_appointments(spark, source, appointments=1)
     assert [row[2] for row in rows_of(only_one)] == ["6", None, None]
@@ -60,14 +62,16 @@ def test_upcoming_and_far_future_appointments_meet_at_day_thirty(spark, extracts
 
 def test_gaps_are_in_calendar_days(spark, extracts):
     times = ["2025-03-01 08:00", "2025-03-01 09:00", "2025-03-08 23:00", "2025-03-16 01:00"]
-    source = extracts(doctor=rows("doctor_id", 1), appointment=rows("doctor_id appt_datetime", *[(1, t) for t in times]))
+    visits = [(1, time) for time in times]
+    source = extracts(doctor=rows("doctor_id", 1), appointment=rows("doctor_id appt_datetime", *visits))
     assert rows_of(appointments.appointment_gaps(spark, source)) == [(1, None, date(2025, 3, 8), date(2025, 3, 16), 8)]
     assert [row[4] for row in rows_of(appointments.appointment_gaps(spark, source, over_days=0))] == [7, 8]
     assert rows_of(appointments.average_appointment_gap(spark, source)) == [(1, None, Decimal("5.0"))]
 
 
 def test_a_time_slot_includes_all_of_its_last_hour(spark, extracts):
-    source = extracts(appointment=rows("appt_datetime", "2025-01-01 06:59", "2025-01-01 12:59", "2025-01-01 18:59", None))
+    times = ["2025-01-01 06:59", "2025-01-01 12:59", "2025-01-01 18:59", None]
+    source = extracts(appointment=rows("appt_datetime", *times))
     slots = dict(rows_of(appointments.appointment_time_slots(spark, source)))
     assert slots == {"12AM-6AM": 1, "7AM-12PM": 1, "1PM-6PM": 1, "7PM-12AM": 1}
 
@@ -86,7 +90,9 @@ def test_the_pivot_shows_zeros_for_a_quiet_department_and_omits_an_unused_one(sp
     source = extracts(
         master_list=rows("kind", "department", "department", "department"),
         doctor=rows("dept_id", 1, 2, 3),
-        appointment=rows("doctor_id appt_datetime", (1, "2025-06-09"), (1, "2025-06-15 23:59"), (2, "2025-06-08 23:59")),
+        appointment=rows(
+            "doctor_id appt_datetime", (1, "2025-06-09"), (1, "2025-06-15 23:59"), (2, "2025-06-08 23:59")
+        ),
     )
     assert rows_of(departments.department_daily_pivot(spark, source)) == [
         (1, None, 1, 0, 0, 0, 0, 0, 1, 2),

@@ -64,7 +64,8 @@ def test_readmission_chains(spark, source):
             ]
             if earlier and (begin.date() - max(earlier)[0].date()).days < 30:
                 parents[stay["admission_id"]] = max(earlier)[1]
-    traced = [(stay["admission_id"], stay["patient_id"], *root_and_depth(stay["admission_id"], parents)) for stay in stays]
+    patients = {stay["admission_id"]: stay["patient_id"] for stay in stays}
+    traced = [(key, patient, *root_and_depth(key, parents)) for key, patient in patients.items()]
     sizes = Counter(row[2] for row in traced)
 
     result = readmission_chains(spark, source)

@@ -123,7 +123,8 @@ def test_conformed_changes_are_typed_and_stored_once(spark, extracts, tmp_path):
 
 
 def appointment_change(change_id: int, op: str, key: str, time: str | None = None) -> dict:
-    return {"change_id": change_id, "target_table": "appointment", "op": op, "row_values": [key, None, None, time, *[None] * 3]}
+    values = [key, None, None, time, None, None, None]
+    return {"change_id": change_id, "target_table": "appointment", "op": op, "row_values": values}
 
 
 def test_the_last_well_formed_change_decides_and_a_stop_leaves_the_old_table(spark, extracts, tmp_path):
@@ -144,7 +145,8 @@ def test_the_last_well_formed_change_decides_and_a_stop_leaves_the_old_table(spa
     merged = merge_appointment_changes(spark, source, output)
     expected = [(1, datetime(2025, 2, 1, 10), None), (3, None, "old"), (9, None, None)]
     assert sorted(rows_of(merged.select("appointment_id", "appt_datetime", "status"))) == expected
-    assert rows_of(Published(spark, output)["appointment_quarantine"].select("change_id", "verdict")) == [(5, "bad_value")]
+    quarantined = Published(spark, output)["quarantine"]
+    assert rows_of(quarantined.select("change_id", "verdict")) == [(5, "bad_value")]
 
     again = {"appointment": merged, "change_feed": spark.read.parquet(f"{source}/change_feed.parquet")}
     assert_same_rows(rows_of(merge_appointment_changes(spark, again, output)), rows_of(merged))

@@ -110,7 +110,8 @@ def test_readmission_outcomes(spark, odd):
 
     def returned(stay: dict) -> bool:
         left = stay["discharge_date"]
-        admits = [other["admit_date"] for other in stays if other["patient_id"] == stay["patient_id"] and other is not stay]
+        others = [other for other in stays if other["patient_id"] == stay["patient_id"] and other is not stay]
+        admits = [other["admit_date"] for other in others]
         return any(admit and admit >= left and (admit.date() - left.date()).days < 30 for admit in admits)
 
     scored = [stay for stay in stays if CUTOFF <= (stay["discharge_date"] or datetime.min) < datetime(2025, 5, 16)]
@@ -130,7 +131,8 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, request, tabl
     folder = request.getfixturevalue(tables)
     demand, result = daily_demand(folder), rows_of(forecast_department_demand(spark, folder))
     start = min(row[1] for row in result)
-    flat = {dept: np.mean([demand.get((dept, start - timedelta(back)), 0) for back in range(1, 29)]) for dept, *_ in result}
+    last_weeks = [start - timedelta(back) for back in range(1, 29)]
+    flat = {dept: np.mean([demand.get((dept, day), 0) for day in last_weeks]) for dept, *_ in result}
     error = sum((forecast - actual) ** 2 for _, _, actual, forecast in result)
     assert error <= bound * sum((flat[dept] - actual) ** 2 for dept, _, actual, _ in result)
 

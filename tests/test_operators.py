@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.brute_force import edit_distance, exact_page_rank, lowest_connected, root_and_depth
 from tests.building import rows
 from tests.comparing import assert_same_rows, rows_of
-from wardlens.operators.graphs import connected_components, find_roots, page_rank
+from wardlens.operators.graphs import connected_components, find_roots
 from wardlens.operators.intervals import merge_intervals, sum_in_ranges
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordered import HOT_GROUP_SETTING, OrderedGroups, hot_keys
+from wardlens.operators.page_rank import page_rank
 from wardlens.operators.ranking import rank_overall
 from wardlens.operators.spelling import pairs_within_one_edit
 
@@ -54,7 +55,9 @@ def test_ordered_scans(frame, configure, chance, hot_from):
 
     assert_same_rows(rows_of(groups.numbered("n")), expected(len))
     assert_same_rows(rows_of(groups.running_sum(F.col("value"), "n")), expected(lambda run: sum(values(run))))
-    assert_same_rows(rows_of(groups.running_max(F.col("value"), "n")), expected(lambda run: max(values(run), default=None)))
+    assert_same_rows(
+        rows_of(groups.running_max(F.col("value"), "n")), expected(lambda run: max(values(run), default=None))
+    )
     assert_same_rows(
         rows_of(groups.with_previous(["value"], "before")),
         expected(lambda run: {"value": run[-2][3]} if len(run) > 1 else None),
@@ -92,7 +95,9 @@ def test_sums_in_ranges(frame, configure, chance, hot_from):
         return sum(value or 0 for owner, _, time, value in points if owner == key and time in range(start, end + 1))
 
     ranges = {"forward": (F.col("a"), F.col("b")), "backward": (F.col("b"), F.col("a"))}
-    sums = sum_in_ranges(frame("key row a b", spans), frame("key id time value", points), key="key", row_id="row", ranges=ranges)
+    sums = sum_in_ranges(
+        frame("key row a b", spans), frame("key id time value", points), key="key", row_id="row", ranges=ranges
+    )
     expected = [(key, row, total(key, a, b), total(key, b, a)) for key, row, a, b in spans]
     assert_same_rows(rows_of(sums.select("key", "row", *ranges)), expected)
 

@@ -57,7 +57,8 @@ def test_risk_labels(spark, extracts):
     admitted = [(65, 2, "Very High"), (65, 1, "High"), (30, 2, "High"), (45, 1, "Medium"), (44, 1, "Normal")]
     admitted += [(None, 1, "Normal"), (-1, 1, "Normal")]
     assert [row[2:] for row in sorted(rows_of(patients.admitted_patient_risk(spark, source)))] == admitted
-    assert [row[2:] for row in sorted(rows_of(patients.all_patient_risk(spark, source)))] == [*admitted, (80, 0, "High")]
+    everyone = sorted(rows_of(patients.all_patient_risk(spark, source)))
+    assert [row[2:] for row in everyone] == [*admitted, (80, 0, "High")]
 
 
 def test_the_timeline_orders_simultaneous_events_by_kind_and_finds_a_treatments_patient(spark, extracts):

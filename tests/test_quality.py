@@ -27,8 +27,10 @@ def test_null_and_repeated_keys_in_stored_rows_and_pending_inserts(spark, extrac
     }
 
 
-def test_a_null_reference_is_allowed_and_an_entry_of_another_kind_is_no_parent(spark, extracts):
-    source = extracts(master_list=rows("kind", "lab_test"), doctor=rows("dept_id", 1), invoice=rows("patient_id", -1, -1, None))
+def test_a_null_foreign_key_is_allowed_and_an_entry_of_another_kind_is_no_parent(spark, extracts):
+    source = extracts(
+        master_list=rows("kind", "lab_test"), doctor=rows("dept_id", 1), invoice=rows("patient_id", -1, -1, None)
+    )
     assert findings(check_foreign_keys(spark, source), rules=16) == {
         ("doctor", "dept_id", "foreign_key", 1),
         ("invoice", "patient_id", "foreign_key", 2),
@@ -38,7 +40,8 @@ def test_a_null_reference_is_allowed_and_an_entry_of_another_kind_is_no_parent(s
 def test_limits_count_stored_strings_and_every_unfit_value_of_a_change(spark, extracts):
     change = (1, "treatment", None, ["x", None, None, None, None, "100000000.00", None])
     source = extracts(
-        patient=rows("first_name", "x" * 51, "😀" * 50), change_feed=rows("change_id target_table op row_values", change, change)
+        patient=rows("first_name", "x" * 51, "😀" * 50),
+        change_feed=rows("change_id target_table op row_values", change, change),
     )
     assert findings(check_column_limits(spark, source), rules=87) == {
         ("patient", "first_name", "max_length", 1),

@@ -37,7 +37,8 @@ def test_every_table_can_be_scanned_in_sql_with_its_declared_types(spark, odd, o
 
 def test_dataframes_from_elsewhere_are_conformed(spark, tmp_path):
     path = tmp_path / "invoices.csv"
-    path.write_text("STATUS,invoice_id,patient_id,invoice_date,total_amount,paid_amount,extra\nPaid,1,2,2025-05-01,9.5,,x\n")
+    header = "STATUS,invoice_id,patient_id,invoice_date,total_amount,paid_amount,extra"
+    path.write_text(f"{header}\nPaid,1,2,2025-05-01,9.5,,x\n")
     invoices = spark.read.csv(str(path), header=True)
     assert rows_of(monthly_revenue(spark, {"invoice": invoices})) == [(5, "may      ", Decimal("9.50"))]
     with pytest.raises(MissingColumnsError, match="paid_amount"):
@@ -48,7 +49,11 @@ def test_dataframes_from_elsewhere_are_conformed(spark, tmp_path):
 @pytest.mark.parametrize(
     ("declared_type", "fitting", "unfit"),
     [
-        (ID, {" 007 ": 7, "+5": 5, str(-(2**63)): -(2**63), "  ": None}, ["7.0", "7\n", "\u00a07", "٧", str(2**63), "-"]),
+        (
+            ID,
+            {" 007 ": 7, "+5": 5, str(-(2**63)): -(2**63), "  ": None},
+            ["7.0", "7\n", " 7", "٧", str(2**63), "-"],
+        ),
         (INT, {"2147483647": 2**31 - 1}, ["2147483648"]),
         (PRICE, {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01")}, ["99999999.995", "5.", ".5", "1e3", "$12.00"]),
         (AMOUNT, {"100000000.00": 100_000_000}, ["10000000000"]),

@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_statement, rows_of
@@ -14,11 +16,23 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.fixture(scope="module", params=["small", "odd", "empty"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The comparisons of the selected tests on one set of tables. They run side by side, as one keeps one core busy."""
+    folder = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    names = [parameters["name"] for parameters in selected if parameters["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -19,7 +19,7 @@ from wardlens.plans import (
     revenue,
     treatments,
 )
-from wardlens.quality import constraints, profile
+from wardlens.quality import constraints, profile, records
 from wardlens.streaming import alerts, upserts, visits
 
 REPORTS = (
@@ -43,6 +43,7 @@ REPORTS = (
     beds.available_beds,
     beds.room_last_discharge,
     beds.daily_ward_census,
+    beds.overlapping_stays,
     billing_audit.unbilled_patients,
     billing_audit.unbilled_discharges,
     billing_audit.invoice_reconciliation,
@@ -62,6 +63,7 @@ REPORTS = (
     estimates.approx_wait_percentiles,
     flow.department_patient_flow,
     flow.doctor_referral_rank,
+    flow.patient_retention,
     identity.duplicate_patients,
     identity.near_duplicate_patients,
     identity.patient_identity_clusters,
@@ -70,6 +72,7 @@ REPORTS = (
     labs.latest_lab_result,
     labs.results_for_test,
     labs.latest_result_for_test,
+    labs.lab_turnaround,
     patients.patients_by_age_group,
     patients.frequent_visitors,
     patients.monthly_encounters,
@@ -82,9 +85,11 @@ REPORTS = (
     prescriptions.average_prescriptions,
     prescriptions.active_prescriptions,
     prescriptions.medication_episodes,
+    prescriptions.medication_adherence,
     readmissions.readmissions,
     readmissions.readmissions_including_open,
     readmissions.readmission_chains,
+    readmissions.readmission_rates,
     revenue.monthly_revenue,
     revenue.trailing_revenue,
     revenue.average_line_price,
@@ -103,12 +108,16 @@ CHECKS = (
     constraints.check_primary_keys,
     constraints.check_foreign_keys,
     constraints.check_column_limits,
+    profile.scan_table,
     profile.profile_tables,
+    records.check_plausibility,
+    records.double_entries,
 )
 
 BATCH_JOBS = (
     feed.conform_change_feed,
     feed.merge_appointment_changes,
+    feed.merge_change_feed,
     load.load_tables,
     suite.run_report_suite,
     summary.patient_summary,

@@ -26,7 +26,8 @@ _OPTION_KINDS = {
 
 def _keyword_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "pace"]
+    keywords = [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    return [parameter for parameter in keywords if parameter.name != "pace"]
 
 
 def _takes(query: Callable[..., DataFrame], parameter: str) -> bool:
@@ -63,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a parsed command and return its result, as stored if it has an output folder."""
     source: Source = Published(spark, arguments.source) if arguments.loaded else arguments.source
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, strict=True)
     if arguments.command == "sql":
         options = {"statement": arguments.statement}
         tables.register_views()
@@ -75,7 +76,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             options["pace"] = Pace(arguments.files_per_batch, arguments.poll_every)
         if _takes(query, "output_dir"):
             return query(spark, source, arguments.output, **options)
-        result = query(spark, source, **options)
+        result = query(spark, tables, **options)
 
     if arguments.output is None:
         return result

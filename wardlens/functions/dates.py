@@ -1,6 +1,7 @@
 """Calendar arithmetic on clock times. Nothing here depends on the session's time zone."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ def elapsed_seconds(start: Moment, end: Moment) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)")
 
 
+def whole_units(unit: Literal["minute", "hour"], start: Moment, end: Moment) -> Column:
+    """The difference of two clock times in completed minutes or hours."""
+    return (_column(end) - _column(start)).cast(f"interval {unit}").cast("bigint")
+
+
 def elapsed_days(start: Moment, end: Moment) -> Column:
     """The difference of two clock times in fractional days of 24 hours."""
     return elapsed_seconds(start, end).cast("double") / SECONDS_PER_DAY

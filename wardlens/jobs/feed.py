@@ -4,25 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.parallel import for_each
+from wardlens.operators.frames import constant_rows
 from wardlens.operators.ranking import latest_per_key
-from wardlens.sources.changes import DELETE, changes_to, malformed, well_formed, with_verdict
+from wardlens.sources.changes import DELETE, malformed, well_formed, with_verdict
 from wardlens.sources.outputs import Run
 from wardlens.sources.schema import APPOINTMENT, CHANGEABLE, Table
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 
+def _judged(feed: DataFrame) -> DataFrame:
+    """The changes with their verdicts, worked out once and sorted so that each reader skips the others' row groups."""
+    return materialize(with_verdict(feed).sortWithinPartitions("verdict", "target_table"))
+
+
+def _once_each(changes: DataFrame) -> DataFrame:
+    return changes.dropDuplicates(["change_id"])
+
+
+def _merged(rows: DataFrame, judged: DataFrame, table: Table) -> DataFrame:
+    """Only the changed keys meet the table, so it is not shuffled as long as Spark can broadcast them."""
+    changes = well_formed(judged, table)
+    untouched = rows.join(changes.select(table.key).distinct(), table.key, "left_anti")
+    written = latest_per_key(changes, [table.key], ["change_id"]).where(F.col("op") != DELETE)
+    return untouched.unionByName(written.select(*table.columns))
+
+
 def conform_change_feed(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Turn the feed's text into typed rows, one stored table per target, and return every change's verdict.
 
     Redeliveries count once. Changes that do not conform go to ``quarantine`` with their raw values and verdict.
     """
-    tables = Tables(spark, source)
-    tables.verify(["change_feed"])
+    tables = Tables(spark, source, strict=True)
     with Run("conform_change_feed", tables, output_dir) as run, scratch_scope():
-        # Judged once for all outputs, and sorted so that each of them can skip the others' row groups.
-        changes = with_verdict(tables["change_feed"].dropDuplicates(["change_id"]))
-        judged = materialize(changes.sortWithinPartitions("verdict", "target_table"))
+        judged = _judged(_once_each(tables["change_feed"]))
         outputs = {name: well_formed(judged, table) for name, table in CHANGEABLE.items()}
         outputs["quarantine"] = malformed(judged)
         outputs["verdicts"] = judged.select("change_id", "target_table", "verdict", "bad_column")
@@ -32,21 +47,38 @@ def conform_change_feed(spark: SparkSession, source: Source, output_dir: Locatio
 def merge_appointment_changes(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Merge the feed into the appointments, store the result and return it.
 
-    For each appointment the well-formed change with the highest ``change_id`` decides. Malformed changes go to
-    ``appointment_quarantine``. The inputs are left as they are.
+    For each appointment the well-formed change with the highest ``change_id`` decides: a delete removes the row,
+    and an insert or update sets all of it. Malformed changes go to ``quarantine``. The inputs are left as they are.
     """
-    tables = Tables(spark, source)
-    tables.verify([APPOINTMENT.name, "change_feed"])
-    with Run("merge_appointment_changes", tables, output_dir) as run:
-        return _merge(run, tables, APPOINTMENT)
-
-
-def _merge(run: Run, tables: Tables, table: Table) -> DataFrame:
-    judged = changes_to(tables["change_feed"], table)
-    run.store(f"{table.name}_quarantine", malformed(judged).dropDuplicates(["change_id"]))
-    with scratch_scope():
-        # Once written, the deciding changes have a known size; if it is small the table is not shuffled.
-        deciding = materialize(latest_per_key(well_formed(judged, table), [table.key], ["change_id"]))
-        untouched = tables[table.name].join(deciding, table.key, "left_anti")
-        written = deciding.where(F.col("op") != DELETE).select(*table.columns)
-        return run.store(table.name, untouched.unionByName(written))
+    tables = Tables(spark, source, strict=True)
+    with Run("merge_appointment_changes", tables, output_dir) as run, scratch_scope():
+        judged = _judged(tables["change_feed"].where(F.col("target_table") == APPOINTMENT.name))
+        run.store("quarantine", _once_each(malformed(judged)))
+        return run.store(APPOINTMENT.name, _merged(tables["appointment"], judged, APPOINTMENT))
+
+
+def merge_change_feed(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
+    """Merge the feed into all ten tables that it can change, and count their rows before and after.
+
+    The rules are those of :func:`merge_appointment_changes`. The three catalogues are stored as they are, which
+    makes the output a complete source for the reports or for a load.
+    """
+    tables = Tables(spark, source, strict=True)
+    before = tables.declared()
+    with Run("merge_change_feed", tables, output_dir) as run, scratch_scope():
+        judged = _judged(tables["change_feed"])
+        outputs = before | {name: _merged(before[name], judged, table) for name, table in CHANGEABLE.items()}
+        outputs["quarantine"] = _once_each(malformed(judged))
+        after = for_each(spark, outputs, lambda name: run.store(name, outputs[name]))
+
+        def counts(name: str) -> dict[str, object]:
+            return {
+                "table_name": name,
+                "rows_before": before[name].count(),
+                "rows_after": after[name].count(),
+                "quarantined": after["quarantine"].where(F.col("target_table") == name).count(),
+            }
+
+        summary = list(for_each(spark, CHANGEABLE, counts).values())
+        schema = "table_name string, rows_before bigint, rows_after bigint, quarantined bigint"
+        return run.store("merge_summary", constant_rows(spark, summary, schema))

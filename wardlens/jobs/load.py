@@ -32,14 +32,14 @@ def load_tables(spark: SparkSession, source: Source, output_dir: Location | None
     A foreign key must match a row that was stored, so a rejection passes down from parent to child. Rejected
     rows go to ``<table>_quarantine`` with ``rejected_as`` and the ``rejected_column``.
     """
-    tables = Tables(spark, source)
-    tables.verify()
+    tables = Tables(spark, source, strict=True)
+    inputs = tables.declared()
     order = TopologicalSorter({name: [f.parent for f in table.foreign_keys] for name, table in DECLARED.items()})
     order.prepare()
     loaded: dict[str, _Loaded] = {}
     with Run("load_tables", tables, output_dir) as run:
         while ready := order.get_ready():
-            loaded |= for_each(spark, ready, lambda name: _load(run, tables[name], DECLARED[name], loaded))
+            loaded |= for_each(spark, ready, lambda name: _load(run, inputs[name], DECLARED[name], loaded))
             order.done(*ready)
         summary = [{"table_name": name, **loaded[name].counts} for name in DECLARED]
         return run.store("load_summary", constant_rows(spark, summary, _SUMMARY))
@@ -66,7 +66,8 @@ def _rejected(rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> Dat
     first_fault = F.when(is_overlong(table), fault(TOO_LONG, F.get(overlong_columns(table), 0)))
     for field in table.foreign_keys:
         found = f"{field.name}_found"
-        keys = parents[field.parent].rows.selectExpr(f"{DECLARED[field.parent].key} AS {field.name}", f"true AS {found}")
+        parent_key = DECLARED[field.parent].key
+        keys = parents[field.parent].rows.selectExpr(f"{parent_key} AS {field.name}", f"true AS {found}")
         rows = lookup(rows, keys, field.name, row_id=table.key)
         orphaned = F.col(field.name).isNotNull() & F.col(found).isNull()
         first_fault = first_fault.when(orphaned, fault(ORPHANED, F.lit(field.name)))

@@ -14,7 +14,7 @@ DEFAULT_CONCURRENT_WRITES = 6
 
 
 def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
-    """Run ``step`` for every name, in the caller's job group. If some fail, the rest finish before the first is raised."""
+    """Run ``step`` for every name, in the caller's job group. A failure is raised once the others have finished."""
     workers = int(spark.conf.get(CONCURRENT_WRITES_SETTING, str(DEFAULT_CONCURRENT_WRITES)))
     with ThreadPoolExecutor(workers) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}

@@ -3,19 +3,19 @@ WITH stored_row AS MATERIALIZED (
     FROM (${_stored_values}) JOIN (${_declared_columns}) USING (table_name, place)
     GROUP BY ALL
 ),
-reference AS MATERIALIZED (${_references}),
+pointer AS MATERIALIZED (${_pointers}),
 -- A row falls if it is too long, or if it points to a row that is missing or has fallen.
 fallen AS (
     WITH RECURSIVE falling (table_name, key) AS (
         (
             SELECT table_name, key FROM stored_row WHERE overlong
             UNION
-            SELECT reference.table_name, reference.key
-            FROM reference ANTI JOIN stored_row ON stored_row.table_name = parent AND stored_row.key = parent_key
+            SELECT pointer.table_name, pointer.key
+            FROM pointer ANTI JOIN stored_row ON stored_row.table_name = parent AND stored_row.key = parent_key
         )
         UNION
-        SELECT reference.table_name, reference.key
-        FROM reference JOIN falling ON falling.table_name = parent AND falling.key = parent_key
+        SELECT pointer.table_name, pointer.key
+        FROM pointer JOIN falling ON falling.table_name = parent AND falling.key = parent_key
     )
     SELECT *, true AS rejected FROM falling
 )

@@ -89,14 +89,15 @@ def run_report_suite(
     reports = {report.__name__: report for report in STANDARD_REPORTS}
     if unknown := sorted(set(only) - set(reports)):
         raise ValueError(f"Not among the standard reports: {', '.join(unknown)}")
-    tables = Tables(spark, source)
-    tables.verify()
+    tables = Tables(spark, source, strict=True)
+    # Opened once, so that the files are listed once and all reports see the same ones.
+    inputs = tables.declared()
 
     with Run("run_report_suite", tables, output_dir, as_of=as_of, only=sorted(only)) as run:
 
         def store(name: str) -> int:
             with scratch_scope():
-                return run.store(name, _report_for(reports[name], spark, source, as_of)).count()
+                return run.store(name, _report_for(reports[name], spark, inputs, as_of)).count()
 
         counts = for_each(spark, dict.fromkeys(only or reports), store)
         summary = [{"report": name, "row_count": count} for name, count in counts.items()]

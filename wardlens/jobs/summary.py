@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.conventions import EXTRACT_DATE
-from wardlens.plans.patients import ACTIVITY_COUNTS, patient_activity
+from wardlens.plans.patients import patient_activity
 from wardlens.sources.outputs import Run
 from wardlens.sources.tables import Location, Source, Tables
 
@@ -14,8 +14,7 @@ def patient_summary(
     spark: SparkSession, source: Source, output_dir: Location | None = None, *, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Store and return one record per patient with their clinical activity and billing."""
-    tables = Tables(spark, source)
-    tables.verify(["patient", *ACTIVITY_COUNTS.values()])
+    tables = Tables(spark, source, strict=True)
     with Run("patient_summary", tables, output_dir, as_of=as_of) as run:
-        summary = patient_activity(spark, source, as_of=as_of)
+        summary = patient_activity(spark, tables, as_of=as_of)
         return run.store("patient_summary", summary.sortWithinPartitions("patient_id"))

@@ -60,7 +60,7 @@ def forecast_department_demand(
 
 
 def _weekly_level(start: date) -> Column:
-    """Aggregate: the weighted mean demand of the weeks from the department's first to ``start``, empty ones included."""
+    """Aggregate: the weighted mean demand of all weeks from the department's first to ``start``, even empty ones."""
     weeks_back = F.floor((calendar_days("day", start) - 1) / 7)
     total_weight = (1 - F.pow(F.lit(_WEEKLY_DECAY), F.max(weeks_back) + 1)) / (1 - _WEEKLY_DECAY)
     return F.sum(F.col("demand") * F.pow(F.lit(_WEEKLY_DECAY), weeks_back)) / total_weight

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every pass ends in a written table, so a lost executor costs at most one pass."""
+"""Following links of any length. Every pass ends in a written table, so a lost executor costs at most one pass."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,6 @@ from wardlens.operators.joins import join_group_values, lookup
 from wardlens.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 3
-_RANK_STEPS_PER_PASS = 6
-
-# The edges that leave one node are joined with its score in bundles of about this many.
-_EDGES_PER_BUNDLE = 10_000
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -68,64 +64,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _moved_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     moved = rows.join(roots.toDF(column, "_root"), column, "left")
     return moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Weighted PageRank as ``node`` and ``score``, each score within a relative ``tolerance`` of the exact one.
-
-    ``edges`` has ``source``, ``target`` and a positive ``weight``, and connects only rows of ``nodes``. A node
-    without edges passes its score to all nodes equally.
-
-    What all nodes get alike, ``base``, only scales the solution of ``score = base + damping * inflow``. It is
-    therefore held fixed for several steps, which then form a single plan. If the last step moved no score by
-    more than ``e * base``, every score is within a factor of ``1 ± e`` of that solution, and within about
-    twice that once the scores are scaled to sum to 1.
-    """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    links = materialize(_shares(nodes, edges))
-    scores = nodes.selectExpr("node", "1.0D AS score", "1L AS bundles")
-    base = 1.0 - damping
-    while True:
-        for _ in range(_RANK_STEPS_PER_PASS):
-            scores = _pass_scores_on(scores, links, base, damping)
-        scores = materialize(scores)
-        state = scores.agg(
-            F.count("*").alias("nodes"),
-            F.sum("score").alias("total"),
-            F.sum(F.col("score") - F.col("before")).alias("growth"),
-            F.max(F.abs(F.col("score") - F.col("before"))).alias("largest_move"),
-        ).first()
-        if not state.nodes or state.largest_move <= base * tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(state.total)).alias("score"))
-        # A base that keeps the total steady saves waiting for the total to settle, the slowest part.
-        base -= state.growth / state.nodes
-
-
-def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, and the ``bundle`` that spreads the edges of a hub over tasks.
-
-    Every node also gets an empty link to itself, which keeps it in play and remembers its number of ``bundles``.
-    """
-    bundles = F.ceil(F.count("*") / _EDGES_PER_BUNDLE).alias("bundles")
-    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow"), bundles))
-    shares = edges.join(outflow, "source").selectExpr(
-        "source", "target", "weight / outflow AS share", "pmod(xxhash64(target), bundles) AS bundle"
-    )
-    loops = nodes.join(outflow.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        "node AS source", "node AS target", "0.0D AS share", "0L AS bundle", "coalesce(bundles, 1) AS bundles"
-    )
-    return stack([shares, loops])
-
-
-def _pass_scores_on(scores: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
-    offers = scores.selectExpr("node AS source", "explode(sequence(0L, bundles - 1)) AS bundle", "score")
-    return (
-        links.join(offers, ["source", "bundle"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (base + damping * F.expr("sum(score * share)")).alias("score"),
-            F.expr("max(score) FILTER (WHERE source = target) AS before"),
-            F.expr("max(bundles) AS bundles"),
-        )
-    )

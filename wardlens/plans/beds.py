@@ -12,6 +12,7 @@ from wardlens.conventions import ADMITTED, DISCHARGED, EXTRACT_DATE, FIRST_RECOR
 from wardlens.functions.dates import calendar_days, midnight, next_midnight_day
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import lookup
+from wardlens.operators.ordered import OrderedGroups
 from wardlens.sources.tables import Source, Tables
 
 
@@ -109,7 +110,10 @@ def daily_ward_census(
     first_night = F.greatest(next_midnight_day("admit_date"), F.lit(since))
     # Null for an open stay. A stay that ends before it begins leaves as it arrives.
     gone = F.when(F.col("discharge_date").isNotNull(), F.greatest(next_midnight_day("discharge_date"), first_night))
-    steps = [F.struct(day.alias("census_date"), F.lit(step).alias("step")) for day, step in ((first_night, 1), (gone, -1))]
+    steps = [
+        F.struct(first_night.alias("census_date"), F.lit(1).alias("step")),
+        F.struct(gone.alias("census_date"), F.lit(-1).alias("step")),
+    ]
     movements = (
         tables["admission"]
         .where(F.col("admit_date").isNotNull())
@@ -132,3 +136,26 @@ def daily_ward_census(
         .select("ward", "census_date", occupied.alias("occupied_beds"), "beds")
         .withColumn("occupancy_rate", F.when(F.col("beds") > 0, F.col("occupied_beds") / F.col("beds")))
     )
+
+
+def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
+    """Stays that begin while an earlier stay of the patient is still running, and so hold a second bed in the census.
+
+    Of several running stays, the one named is the one that ends last; an open stay never ends. Of two stays
+    that begin together, the one with the lower id is the earlier.
+    """
+    # Each stay comes twice: first to look at the stays before it, then to join them.
+    marks = (
+        Tables(spark, source)["admission"]
+        .where(F.col("admit_date").isNotNull())
+        .select("patient_id", "admission_id", "admit_date", "discharge_date")
+        .withColumn("joins", F.explode(F.lit([False, True])))
+    )
+    ending = F.struct(F.col("discharge_date").isNull().alias("open"), "discharge_date", "admission_id")
+    still_running = F.col("longest.open") | (F.col("longest.discharge_date") > F.col("admit_date"))
+    return (
+        OrderedGroups(marks, "patient_id", ["admit_date", "admission_id", "joins"])
+        .running_max(F.when(F.col("joins"), ending), "longest")
+        .where(~F.col("joins") & still_running)
+        .select("admission_id", "patient_id", "admit_date", F.col("longest.admission_id").alias("running_admission_id"))
+    )

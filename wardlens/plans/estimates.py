@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.dates import day_of, month_of
+from wardlens.functions.dates import day_of, month_of, whole_units
 from wardlens.operators.frames import stack
 from wardlens.plans.flow import completed_visits
 from wardlens.sources.tables import Source, Tables
@@ -47,9 +47,10 @@ def approx_rolling_active_patients(spark: SparkSession, source: Source, *, days:
     sketch is merged twice and not once for each period that contains it.
     """
     tables = Tables(spark, source)
+    visits = completed_visits(tables["appointment"])
     encounters = stack(
         [
-            completed_visits(tables["appointment"]).select("patient_id", day_of("appt_datetime").alias("activity_date")),
+            visits.select("patient_id", day_of("appt_datetime").alias("activity_date")),
             tables["admission"].select("patient_id", day_of("admit_date").alias("activity_date")).dropna(),
         ]
     )
@@ -78,7 +79,7 @@ def approx_wait_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     entered after the visit are left out.
     """
     percentiles = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
-    minutes = (F.col("appt_datetime") - F.col("created_at")).cast("interval minute").cast("bigint")
+    minutes = whole_units("minute", "created_at", "appt_datetime")
     return (
         Tables(spark, source)["appointment"]
         .where(F.col("doctor_id").isNotNull() & (F.col("created_at") <= F.col("appt_datetime")))

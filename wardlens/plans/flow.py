@@ -1,12 +1,12 @@
 """How patients move through the hospital from one completed visit to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.conventions import COMPLETED
-from wardlens.functions.dates import calendar_days
-from wardlens.operators.graphs import page_rank
+from wardlens.functions.dates import calendar_days, month_of
 from wardlens.operators.ordered import OrderedGroups
+from wardlens.operators.page_rank import page_rank
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Source, Tables
 
@@ -75,3 +75,26 @@ def doctor_referral_rank(
         .fillna(0, ["handovers_in", "handovers_out"])
         .select(F.col("node").alias("doctor_id"), "handovers_in", "handovers_out", "score")
     )
+
+
+def patient_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the patients first seen in each month, how many completed a visit 0, 1, 2 and more months later.
+
+    The windows see one row per patient and month, and then one per cohort and month.
+    """
+    first_month = F.min("month").over(Window.partitionBy("patient_id"))
+    cohort_size = F.max("patients").over(Window.partitionBy("cohort_month"))
+    return (
+        completed_visits(Tables(spark, source)["appointment"])
+        .select("patient_id", month_of("appt_datetime").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("patients"))
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_later"),
+            "patients",
+            (F.col("patients") / cohort_size).alias("share"),
+        )
+    )

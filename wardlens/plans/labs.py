@@ -1,10 +1,10 @@
 """Lab tests and their results. Values are text here, so ``5`` and ``5.0`` differ."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.conventions import DEFAULT_TEST_CODE
-from wardlens.functions.dates import day_of
+from wardlens.functions.dates import day_of, whole_units
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.people import named_patients
 from wardlens.sources.tables import Source, Tables
@@ -75,3 +75,27 @@ def latest_result_for_test(spark: SparkSession, source: Source, *, test_code: st
     tables = Tables(spark, source)
     latest = _latest_per_patient(_results_of(tables, test_code)).drop("lab_result_id")
     return named_patients(tables).join(latest, "patient_id").orderBy(F.desc_nulls_last("result_date"), "patient_id")
+
+
+def lab_turnaround(spark: SparkSession, source: Source) -> DataFrame:
+    """Per test, the whole hours from sample to result within which half, and nine in ten, of the results came.
+
+    The percentiles are exact: results are counted per hour first, so the commonest test has no more rows in the
+    window than there are different delays. Pending results and those dated before their sample are left out.
+    """
+    tables = Tables(spark, source)
+    per_test = Window.partitionBy("lab_test_id")
+    delays = (
+        tables["lab_result"]
+        .where(F.col("sample_taken") <= F.col("result_date"))
+        .groupBy("lab_test_id", whole_units("hour", "sample_taken", "result_date").alias("hours"))
+        .count()
+        .withColumn("results", F.sum("count").over(per_test))
+        .withColumn("reached", F.sum("count").over(per_test.orderBy("hours")))
+    )
+    percentiles = [
+        F.min(F.when(F.col("reached") * 100 >= F.col("results") * percent, F.col("hours"))).alias(f"p{percent}_hours")
+        for percent in (50, 90)
+    ]
+    tests = tables["lab_test"].select("lab_test_id", "test_code")
+    return tests.join(delays.groupBy("lab_test_id", "results").agg(*percentiles), "lab_test_id")

@@ -57,3 +57,30 @@ def medication_episodes(spark: SparkSession, source: Source, *, grace_days: int
         (calendar_days("start", "end") + 1).alias("days_covered"),
         F.col("members").alias("prescriptions"),
     )
+
+
+def medication_adherence(spark: SparkSession, source: Source, *, adherent_percent: int = 80) -> DataFrame:
+    """Per medication, how much of the time from first to last order its patients were covered by a prescription.
+
+    Only patients with two or more orders count, since one order always covers itself. A patient is adherent if
+    at least ``adherent_percent`` of their days are covered.
+    """
+    tables = Tables(spark, source)
+    covered, days = F.col("covered"), F.col("days")
+    coverage = (
+        medication_episodes(spark, tables)
+        .groupBy("patient_id", "med_id")
+        .agg(
+            F.sum("days_covered").alias("covered"),
+            (calendar_days(F.min("episode_start"), F.max("episode_end")) + 1).alias("days"),
+            F.sum("prescriptions").alias("orders"),
+        )
+        .where(F.col("orders") >= 2)
+        .groupBy("med_id")
+        .agg(
+            F.count("*").alias("patients"),
+            F.count_if(covered * 100 >= days * adherent_percent).alias("adherent_patients"),
+            F.avg(covered / days).alias("mean_share_covered"),
+        )
+    )
+    return tables["medication"].select("med_id", "name").join(coverage, "med_id")

@@ -1,13 +1,15 @@
 """Patients who come back soon after a discharge."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.conventions import READMISSION_DAYS
-from wardlens.functions.dates import calendar_days, day_of, tick
-from wardlens.operators.frames import stack
+from wardlens.conventions import EXTRACT_DATE, READMISSION_DAYS
+from wardlens.functions.dates import calendar_days, day_of, midnight, month_of, tick
 from wardlens.operators.graphs import find_roots, with_tree_sizes
 from wardlens.operators.ordered import OrderedGroups
+from wardlens.plans.departments import sum_by_department
 from wardlens.plans.people import named_patients
 from wardlens.sources.tables import Source, Tables
 
@@ -99,3 +101,25 @@ def readmission_chains(spark: SparkSession, source: Source, *, under_days: int =
         F.zeroifnull("depth").alias("depth"),
         F.coalesce("size", F.lit(1)).alias("chain_size"),
     )
+
+
+def readmission_rates(
+    spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE, under_days: int = READMISSION_DAYS
+) -> DataFrame:
+    """The share of discharges that a readmission followed, per department and month of discharge.
+
+    A readmission is charged to its prior stay alone (see :func:`link_readmissions`). Discharges too recent to
+    have been followed for the whole time are left out, since they would flatter the rate.
+    """
+    tables = Tables(spark, source)
+    followed = link_readmissions(tables["admission"], under_days).select("prior_admission_id").distinct()
+    per_doctor = (
+        tables["admission"]
+        .where(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull())
+        .where(F.col("discharge_date") < midnight(as_of, days=1 - under_days))
+        .join(followed, F.col("admission_id") == F.col("prior_admission_id"), "left")
+        .groupBy("doctor_id", month_of("discharge_date").alias("month_start"))
+        .agg(F.count("*").alias("discharges"), F.count("prior_admission_id").alias("readmitted"))
+    )
+    totals = sum_by_department(per_doctor, tables, "month_start")
+    return totals.withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))

@@ -9,4 +9,6 @@ WHERE earlier.patient_id = stay.patient_id
     AND earlier.admit_date < stay.admit_date
     AND earlier.discharge_date <= stay.admit_date
 QUALIFY gap_days < 30
-    AND row_number() OVER (PARTITION BY stay.admission_id ORDER BY earlier.discharge_date DESC, earlier.admission_id DESC) = 1
+    AND row_number() OVER (
+        PARTITION BY stay.admission_id ORDER BY earlier.discharge_date DESC, earlier.admission_id DESC
+    ) = 1

@@ -1,5 +1,5 @@
 WITH night AS (
-    SELECT ward, beds, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-06-15', INTERVAL 1 DAY)) AS midnight
+    SELECT *, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-06-15', INTERVAL 1 DAY)) AS midnight
     FROM (SELECT ward, coalesce(sum(bed_count), 0)::BIGINT AS beds FROM room GROUP BY ward)
 ),
 stay AS (

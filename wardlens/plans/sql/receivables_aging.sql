@@ -7,7 +7,9 @@ WITH bill AS (
 )
 SELECT
     primary_insurance,
-    coalesce(['0-30', '31-60', '61-90', '91+'][1 + (age > 30)::INT + (age > 60)::INT + (age > 90)::INT], 'undated') AS age_band,
+    coalesce(
+        ['0-30', '31-60', '61-90', '91+'][1 + (age > 30)::INT + (age > 60)::INT + (age > 90)::INT], 'undated'
+    ) AS age_band,
     count(*) AS invoices,
     sum(due)::DECIMAL(22, 2) AS total_due
 FROM bill

@@ -71,7 +71,9 @@ def costliest_admission_per_patient(spark: SparkSession, source: Source, *, limi
     return named_patients(tables).join(costliest, "patient_id").orderBy(*costliest_first).limit(limit)
 
 
-def complex_admissions(spark: SparkSession, source: Source, *, terms: Sequence[str] = ("X-Ray", "Surgery")) -> DataFrame:
+def complex_admissions(
+    spark: SparkSession, source: Source, *, terms: Sequence[str] = ("X-Ray", "Surgery")
+) -> DataFrame:
     """Stays in which each of ``terms`` occurs, in any case, in the description of some treatment."""
     tables = Tables(spark, source)
     mentions = [F.lower("description").contains(term.lower()) for term in terms]

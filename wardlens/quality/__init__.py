@@ -1 +1 @@
-"""Checks of the extracts against the declared schema. Parquet enforces no keys or limits, so jobs count the breaches."""
+"""Checks of the extracts. Parquet enforces no keys or limits, so these queries count the breaches."""

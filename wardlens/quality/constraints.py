@@ -27,7 +27,7 @@ def is_overlong(table: Table) -> Column:
     return F.expr(" OR ".join(f"length({field.name}) > {field.max_length}" for field in table.limited_fields))
 
 
-def _every_rule(counts: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+def every_rule(counts: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """One row per rule with its ``violations`` from ``counts``, which names a rule or gives its ``number``."""
     columns = ("table_name", "column_name", "rule")
     rows = [{"number": number, **dict(zip(columns, rule))} for number, rule in enumerate(rules)]
@@ -68,26 +68,26 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum(F.when(is_null, F.col("count")).otherwise(1)).alias("violations"))
     )
     rules = [(name, table.key, rule) for name, table in DECLARED.items() for rule in ("null_key", "repeated_key")]
-    return _every_rule(counts, rules)
+    return every_rule(counts, rules)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows whose value is not null and matches no parent row.
 
-    References are counted by value before they meet the parent, so a hot value is a single row in the join, and
+    Rows are counted by value before they meet the parent, so a hot value is a single row in the join, and
     the join needs no further shuffle of them.
     """
     tables = Tables(spark, source)
     edges = [(table, field) for table in DECLARED.values() for field in table.foreign_keys]
 
     def orphans(number: int, table: Table, field: Field) -> DataFrame:
-        references = tables[table.name].selectExpr(f"{field.name} AS key").dropna().groupBy("key").count()
+        values = tables[table.name].selectExpr(f"{field.name} AS key").dropna().groupBy("key").count()
         keys = tables[field.parent].selectExpr(f"{DECLARED[field.parent].key} AS key")
-        return references.join(keys, "key", "left_anti").selectExpr(f"{number} AS number", "count")
+        return values.join(keys, "key", "left_anti").selectExpr(f"{number} AS number", "count")
 
     found = stack(orphans(number, *edge) for number, edge in enumerate(edges))
     counts = found.groupBy("number").agg(F.sum("count").alias("violations"))
-    return _every_rule(counts, [(table.name, field.name, "foreign_key") for table, field in edges])
+    return every_rule(counts, [(table.name, field.name, "foreign_key") for table, field in edges])
 
 
 def check_column_limits(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,4 +121,4 @@ def check_column_limits(spark: SparkSession, source: Source) -> DataFrame:
         for name, table in DECLARED.items()
         for field in table.fields
     ]
-    return _every_rule(counts, rules)
+    return every_rule(counts, rules)

@@ -7,6 +7,13 @@ from wardlens.sources.schema import DECLARED, TEXT, Field, Table
 from wardlens.sources.tables import Source, Tables
 
 
+def scan_table(spark: SparkSession, source: Source, *, table: str = "appointment") -> DataFrame:
+    """All rows of one declared table, with its declared columns and types."""
+    if table not in DECLARED:
+        raise ValueError(f"{table} is not one of {', '.join(DECLARED)}")
+    return Tables(spark, source, strict=True)[table]
+
+
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows, the number of nulls and the longest text of every declared column, in one scan per table."""
     tables = Tables(spark, source)
@@ -15,7 +22,8 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
     columns = ", ".join(map(_column_profile, table.fields))
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+    measured = rows.selectExpr(f"array({columns}) AS columns")
+    return measured.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
 
 
 def _column_profile(field: Field) -> str:

@@ -20,14 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location)
-
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder and sorted."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus((self / pattern)._location) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def mark(self, name: str) -> None:
         """Create an empty file."""
@@ -35,7 +32,7 @@ class Folder:
 
     def stamp(self) -> tuple[int, int, int] | None:
         """Time of the last change, number of files and bytes: enough to notice that the content was replaced."""
-        if not self.exists():
+        if not self._files.exists(self._location):
             return None
         content = self._files.getContentSummary(self._location)
         changed = self._files.getFileStatus(self._location).getModificationTime()

@@ -26,8 +26,8 @@ def output_folder(spark: SparkSession, output_dir: Location | None, job: str) ->
 
 
 def _run_log(folder: Folder) -> list[tuple[int, str]]:
-    entries = [name.partition(".") for name in (folder / _RUN_LOG).names()]
-    return [(int(number), event) for number, _, event in entries if number.isdigit()]
+    entries = [name.partition(".") for name in (folder / _RUN_LOG).find("[0-9]*")]
+    return [(int(number), event) for number, _, event in entries]
 
 
 class Run:
@@ -72,7 +72,7 @@ class Published(Mapping[str, DataFrame]):
             raise FileNotFoundError(f"No run has finished in {folder.path}")
         self._spark = spark
         self.number = max(finished)
-        paths = {name: StoredTable(folder / name).versions().get(self.number) for name in folder.names()}
+        paths = {name: StoredTable(folder / name).path_of(self.number) for name in folder.find("[a-z]*")}
         self.paths = {name: path for name, path in paths.items() if path}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -83,3 +83,7 @@ class Published(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self.paths)
+
+    def fingerprint(self) -> str:
+        """A published folder never changes, so its path stands for its content."""
+        return repr(self.paths)

@@ -4,55 +4,53 @@ Overwriting a folder leaves nothing to read if the job stops half way. Here ever
 folder, ``<table>/v<number>-<random>``, which counts only once Spark has put its success marker there.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wardlens.sources.folders import Folder, FreshFolder
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def _prefix(version: int) -> str:
+    return f"v{version:08d}"
+
+
 class StoredTable:
     """A table kept as numbered versions, by one writer at a time."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
         self._schema: StructType | None = None
-        self._complete: set[str] = set()
         self._written: dict[int, FreshFolder] = {}
 
-    def versions(self) -> dict[int, str]:
-        """The path of every complete version, by number."""
-        found = {}
-        for name in self._folder.names():
-            match = _VERSION_FOLDER.fullmatch(name)
-            if match and (name in self._complete or (self._folder / f"{name}/_SUCCESS").exists()):
-                self._complete.add(name)
-                found[int(match[1])] = f"{self._folder.path}/{name}"
-        return found
+    def versions(self) -> list[int]:
+        """The numbers of the complete versions."""
+        return [int(marker.partition("-")[0][1:]) for marker in self._folder.find("v[0-9]*-*/_SUCCESS")]
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` and return them as stored. A complete version is kept, so a repeated step is harmless."""
         self._schema = rows.schema
-        if version not in self.versions():
-            target = FreshFolder(self._folder, f"v{version:08d}")
+        if self.path_of(version) is None:
+            target = FreshFolder(self._folder, _prefix(version))
             rows.write.option(_WRITE_MARKER, "true").mode("append").parquet(target.path)
             self._written[version] = target
         return self.read(version)
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions, or of the latest."""
-        paths = self.versions()
-        wanted = versions or (max(paths, default=0),)
-        if missing := [version for version in wanted if version not in paths]:
+        paths = {version: self.path_of(version) for version in versions or [max(self.versions(), default=0)]}
+        if missing := [version for version, path in paths.items() if path is None]:
             raise FileNotFoundError(f"{self._folder.path} has no complete version {missing[0]}")
         reader = self._folder.spark.read
         if self._schema:
             reader = reader.schema(self._schema)
-        return reader.parquet(*[paths[version] for version in wanted])
+        return reader.parquet(*paths.values())
+
+    def path_of(self, version: int) -> str | None:
+        """The folder of plain Parquet files that holds a version, if it is complete."""
+        markers = self._folder.find(f"{_prefix(version)}-*/_SUCCESS")
+        return f"{self._folder.path}/{markers[0].removesuffix('/_SUCCESS')}" if markers else None
 
     def discard_before(self, version: int) -> None:
         """Remove the older versions that this object wrote. Those of other runs are never touched."""

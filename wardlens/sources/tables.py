@@ -1,7 +1,8 @@
 """Typed access to the declared tables."""
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,18 @@ Source = Location | Mapping[str, DataFrame]
 _READABLE = {**DECLARED, CHANGE_FEED.name: CHANGE_FEED}
 
 
+@runtime_checkable
+class Fingerprinted(Protocol):
+    """A source that can tell a restarted job whether it still holds the same data."""
+
+    def fingerprint(self) -> str | None: ...
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that its table declares."""
 
 
-def require_columns(rows: DataFrame, table: Table) -> None:
+def _require_columns(rows: DataFrame, table: Table) -> None:
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in table.columns if name not in present]:
         raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(missing)}")
@@ -29,7 +37,7 @@ def require_columns(rows: DataFrame, table: Table) -> None:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the declared columns of ``table``, in their order and with their types."""
-    require_columns(rows, table)
+    _require_columns(rows, table)
     return rows.selectExpr(*[f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields])
 
 
@@ -39,17 +47,26 @@ def extract_path(folder: Location, name: str) -> str:
 
 
 class Tables(Mapping[str, DataFrame]):
-    """The 13 declared tables and the change feed of a source, each opened when first used."""
+    """The 13 declared tables and the change feed of a source, each opened when first used. It is a source itself.
+
+    Files are read with their declared schema, which takes no Spark job but gives nulls for a column that they
+    lack. ``strict`` spends a small job per extract to fail on such a column instead.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, *, strict: bool = False):
         self.spark = spark
         self._source = source
+        self._strict = strict
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(_READABLE[name])
-        return self._opened[name]
+        table = _READABLE[name]
+        if isinstance(self._source, Mapping):
+            return conform(self._source[name], table)
+        if name in CATALOGUE_COLUMNS:
+            entries = self._extract(MASTER_LIST).where(F.col("kind") == name)
+            return entries.select(*CATALOGUE_COLUMNS[name]).toDF(*table.columns)
+        return self._extract(table)
 
     def __iter__(self) -> Iterator[str]:
         return iter(_READABLE)
@@ -57,34 +74,26 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(_READABLE)
 
-    def verify(self, names: Iterable[str] = DECLARED) -> None:
-        """Fail if a table lacks a column. Read with its declared schema, a file would give nulls for it."""
-        if isinstance(self._source, Mapping):
-            for name in names:
-                require_columns(self._source[name], _READABLE[name])
-            return
-        for name in dict.fromkeys(MASTER_LIST.name if name in CATALOGUE_COLUMNS else name for name in names):
-            require_columns(self.spark.read.parquet(extract_path(self._source, name)), EXTRACTS[name])
+    def declared(self) -> dict[str, DataFrame]:
+        """Open all 13 declared tables now."""
+        return {name: self[name] for name in DECLARED}
+
+    def register_views(self) -> None:
+        """Make the declared tables available to ``spark.sql`` under their names."""
+        for name, rows in self.declared().items():
+            rows.createOrReplaceTempView(name)
 
     def fingerprint(self) -> str | None:
         """Text that changes when the extracts do; ``None`` for DataFrames, whose content cannot be vouched for."""
         if isinstance(self._source, Mapping):
-            return None
+            return self._source.fingerprint() if isinstance(self._source, Fingerprinted) else None
         paths = [extract_path(self._source, name) for name in EXTRACTS]
         return repr([(path, Folder(self.spark, path).stamp()) for path in paths])
 
-    def register_views(self) -> None:
-        """Make the declared tables available to ``spark.sql`` under their names."""
-        for name in DECLARED:
-            self[name].createOrReplaceTempView(name)
-
-    def _open(self, table: Table) -> DataFrame:
-        if isinstance(self._source, Mapping):
-            return conform(self._source[table.name], table)
-        if table.name in CATALOGUE_COLUMNS:
-            entries = self._read_extract(MASTER_LIST).where(F.col("kind") == table.name)
-            return entries.select(*CATALOGUE_COLUMNS[table.name]).toDF(*table.columns)
-        return self._read_extract(table)
-
-    def _read_extract(self, extract: Table) -> DataFrame:
-        return self.spark.read.schema(extract.ddl).parquet(extract_path(self._source, extract.name))
+    def _extract(self, extract: Table) -> DataFrame:
+        if extract.name not in self._opened:
+            path = extract_path(self._source, extract.name)
+            if self._strict:
+                _require_columns(self.spark.read.parquet(path), extract)
+            self._opened[extract.name] = self.spark.read.schema(extract.ddl).parquet(path)
+        return self._opened[extract.name]

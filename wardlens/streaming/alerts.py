@@ -14,7 +14,7 @@ from wardlens.sources.schema import ADMISSION, LAB_RESULT
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, run_stream
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, run_stream
 
 
 def abnormal_results(results: DataFrame, tests: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def stream_abnormal_lab_alerts(
     """
     output = output_folder(spark, output_dir, "stream_abnormal_lab_alerts")
     path = (output / "alerts").path
-    alerts = abnormal_results(read_stream(spark, source, LAB_RESULT, pace), Tables(spark, source)["lab_test"])
+    tests = Tables(spark, source, strict=True)["lab_test"]
+    alerts = abnormal_results(read_stream(spark, source, LAB_RESULT, pace), tests)
     run_stream(alerts.writeStream.format("parquet").option("path", path), output, pace)
     return spark.read.schema(alerts.schema).parquet(path)
 
@@ -60,7 +61,7 @@ def stream_readmission_alerts(
     output = output_folder(spark, output_dir, "stream_readmission_alerts")
     stays = LiveTable(output / "stays", ["admission_id"])
     alerts = LiveTable(output / "alerts", ["admission_id"])
-    no_stays = _placed_stays(Tables(spark, source)["admission"].limit(0))
+    no_stays = _placed_stays(no_rows(spark, ADMISSION))
     stays.create(no_stays)
     alerts.create(link_readmissions(no_stays, under_days))
 

@@ -17,7 +17,7 @@ DEFAULT_BATCHES_PER_SNAPSHOT = 20
 
 
 def as_changes(rows: DataFrame, *, sequence: Column | int | None, deleted: Column | bool = False) -> DataFrame:
-    """Mark rows as changes. Of those to one key the highest ``sequence`` wins, and at a tie the one that is no delete."""
+    """Mark rows as changes. For each key the highest ``sequence`` wins; at a tie, an upsert beats a delete."""
     return rows.withColumns({SEQUENCE: F.lit(sequence).cast("bigint"), DELETED: F.lit(deleted)})
 
 

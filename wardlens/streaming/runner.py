@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlens.operators.frames import constant_rows
 from wardlens.sources.folders import Folder
 from wardlens.sources.schema import Table
 from wardlens.sources.scratch import scratch_scope
@@ -36,6 +37,11 @@ def read_stream(spark: SparkSession, source: Location, extract: Table, pace: Pac
     )
 
 
+def no_rows(spark: SparkSession, extract: Table) -> DataFrame:
+    """An extract before anything has arrived, from which a job derives the columns of its tables."""
+    return constant_rows(spark, [], extract.ddl).limit(0)
+
+
 def run_stream(writer: DataStreamWriter, output: Folder, pace: Pace) -> None:
     """Run a stream, with its checkpoint in ``output``, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}

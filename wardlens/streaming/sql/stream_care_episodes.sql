@@ -2,7 +2,8 @@ WITH visit AS (
     SELECT
         patient_id,
         appt_datetime,
-        appt_datetime > lag(appt_datetime) OVER (PARTITION BY patient_id ORDER BY appt_datetime) + INTERVAL 720 HOURS AS opens
+        lag(appt_datetime) OVER (PARTITION BY patient_id ORDER BY appt_datetime) AS previous_visit,
+        appt_datetime > previous_visit + INTERVAL 720 HOURS AS opens
     FROM appointment
     WHERE status = 'Completed' AND patient_id IS NOT NULL AND appt_datetime IS NOT NULL
 )

@@ -11,7 +11,7 @@ from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import ADMISSION, CHANGE_FEED, INVOICE, Table
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import DELETED, SEQUENCE, LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches
 
 
 def _deciding(typed: DataFrame, table: Table) -> DataFrame:
@@ -26,12 +26,12 @@ def stream_invoice_upserts(
 
     Malformed invoice changes go to ``quarantine``, each once.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, strict=True)
     output = output_folder(spark, output_dir, "stream_invoice_upserts")
     invoices = LiveTable(output / "invoice", ["invoice_id"])
     quarantine = LiveTable(output / "quarantine", ["change_id"])
     invoices.create(tables["invoice"])
-    quarantine.create(changes_to(tables["change_feed"], INVOICE).limit(0))
+    quarantine.create(changes_to(no_rows(spark, CHANGE_FEED), INVOICE))
 
     def apply(judged: DataFrame, version: int) -> None:
         quarantine.apply(as_changes(malformed(judged), sequence=version), version)
@@ -49,7 +49,7 @@ def stream_bed_occupancy(
     The job remembers the room and status of each stay that is admitted or has changed. A micro-batch takes
     its stays out of their old rooms and puts them in their new ones, and rewrites only those rooms.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, strict=True)
     output = output_folder(spark, output_dir, "stream_bed_occupancy")
     stays = LiveTable(output / "stays", ["admission_id"])
     occupancy = LiveTable(output / "occupancy", ["room_id"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import CANCELLED, NO_SHOW
-from wardlens.functions.dates import day_of
+from wardlens.functions.dates import day_of, midnight
 from wardlens.operators.frames import stack
 from wardlens.operators.intervals import merge_intervals
 from wardlens.plans.departments import sum_by_department
@@ -14,7 +14,7 @@ from wardlens.sources.schema import APPOINTMENT
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches
 
 # Versions of the daily counts that stay behind for readers who are still at them.
 _KEPT_VERSIONS = 10
@@ -28,7 +28,7 @@ def stream_department_daily_appointments(
     Each micro-batch is counted by doctor before it meets the doctors, and then added to the stored counts. They
     have one row per department and day however many appointments there are, so they are rewritten whole.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, strict=True)
     output = output_folder(spark, output_dir, "stream_department_daily_appointments")
     counts = StoredTable(output / "daily_appointments")
     measures = {
@@ -48,7 +48,7 @@ def stream_department_daily_appointments(
         counts.discard_before(version - _KEPT_VERSIONS)
 
     if not counts.versions():
-        counts.write(counted(tables["appointment"].limit(0)), 0)
+        counts.write(counted(no_rows(spark, APPOINTMENT)), 0)
     dated = read_stream(spark, source, APPOINTMENT, pace).where(F.col("appt_datetime").isNotNull())
     run_batches(dated.select("doctor_id", "appt_datetime", "status"), apply, output, pace)
     return counts.read()
@@ -65,7 +65,7 @@ def stream_care_episodes(
     """Keep each patient's episodes of care current: runs of completed visits at most ``max_gap_days`` apart.
 
     An episode's first and last visit are all that a later visit needs to know of it, so single visits are not
-    kept. A micro-batch merges its visits with its patients' stored episodes; a late visit can join two of them.
+    kept. A micro-batch merges its visits with the stored episodes in their reach; a late one can join two of them.
     """
     output = output_folder(spark, output_dir, "stream_care_episodes")
     episodes = LiveTable(output / "episodes", ["patient_id", "first_visit"])
@@ -76,12 +76,13 @@ def stream_care_episodes(
         )
 
     def apply(visits: DataFrame, version: int) -> None:
-        before = episodes.read(version - 1).join(visits.select("patient_id").distinct(), "patient_id", "left_semi")
+        reach = visits.groupBy("patient_id").agg(midnight(F.min("first_visit"), days=-max_gap_days).alias("since"))
+        before = episodes.read(version - 1).join(reach, "patient_id").where("last_visit >= since").drop("since")
         intervals = stack([visits, before]).toDF("patient_id", "start", "end", "members")
         after = merge_intervals(intervals, ["patient_id"], max_gap_days=max_gap_days).toDF(*visits.columns)
         replacement = stack([as_changes(before, sequence=version, deleted=True), as_changes(after, sequence=version)])
         episodes.apply(replacement, version)
 
-    episodes.create(single_visits(Tables(spark, source)["appointment"].limit(0)))
+    episodes.create(single_visits(no_rows(spark, APPOINTMENT)))
     run_batches(single_visits(read_stream(spark, source, APPOINTMENT, pace)), apply, output, pace)
     return episodes.read()
