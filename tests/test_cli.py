@@ -30,8 +30,9 @@ def test_a_report_is_stored(spark, extracts, tmp_path):
 
 
 def test_sql_runs_on_the_output_of_a_load(spark, extracts, tmp_path):
-    run(spark, "load_tables", extracts(invoice=rows("patient_id", None, 99)), "--output", tmp_path / "out")
-    assert run(spark.newSession(), "sql", tmp_path / "out", "SELECT invoice_id FROM invoice", "--loaded") == [(1,)]
+    source = extracts(invoice=rows("patient_id", None, 99))
+    run(spark, "load_tables", source, "--output", tmp_path / "out")
+    assert run(spark.newSession(), "sql", tmp_path / "out", "SELECT invoice_id FROM invoice", "--published") == [(1,)]
 
 
 def test_a_stream_takes_its_pace(spark, extracts, tmp_path):

@@ -47,8 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="FILES")
             command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
         else:
-            command.add_argument("--loaded", action="store_true", help="the source is the output of load_tables")
-        command.set_defaults(loaded=False)
+            command.add_argument("--published", action="store_true", help="the source is the output folder of a job")
+        command.set_defaults(published=False)
         return command
 
     add_command("sql", "Run a Spark SQL statement over the 13 declared tables.").add_argument("statement")
@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a parsed command and return its result, as stored if it has an output folder."""
-    source: Source = Published(spark, arguments.source) if arguments.loaded else arguments.source
+    source: Source = Published(spark, arguments.source) if arguments.published else arguments.source
     tables = Tables(spark, source, strict=True)
     if arguments.command == "sql":
         options = {"statement": arguments.statement}

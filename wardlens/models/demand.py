@@ -34,7 +34,7 @@ def forecast_department_demand(
         .groupBy("doctor_id", day_of("appt_datetime").alias("day"))
         .agg(F.count("*").alias("demand"))
     )
-    daily = materialize(sum_by_department(per_doctor, tables, "day"))
+    daily = materialize(sum_by_department(per_doctor, tables, "day").drop("name"))
     history = daily.where(F.col("day") < start)
 
     levels = history.groupBy("dept_id").agg(_weekly_level(start).alias("level"), F.sum("demand").alias("all_days"))

@@ -14,17 +14,17 @@ from wardlens.sources.tables import Source, Tables
 
 
 def sum_by_department(per_doctor: DataFrame, tables: Tables, *keys: str) -> DataFrame:
-    """Add up all measures of ``per_doctor`` by ``dept_id`` and ``keys``, which may include the department's ``name``.
+    """Add up all measures of ``per_doctor`` by department (``dept_id`` and ``name``) and ``keys``.
 
-    Going through doctors' totals keeps an account with a large share of the events out of the join.
+    Each join meets totals and not events, so neither a busy account nor a large department is a hot key in it.
     """
     measures = [name for name in per_doctor.columns if name not in ("doctor_id", *keys)]
-    return (
+    totals = (
         per_doctor.join(tables["doctor"].select("doctor_id", "dept_id"), "doctor_id")
-        .join(tables["department"].select("dept_id", "name"), "dept_id")
         .groupBy("dept_id", *keys)
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
+    return tables["department"].select("dept_id", "name").join(totals, "dept_id")
 
 
 def length_of_stay_by_department(spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -40,7 +40,7 @@ def length_of_stay_by_department(spark: SparkSession, source: Source, *, as_of:
         .agg(F.sum(seconds).alias("seconds"), F.count("admit_date").alias("stays"))
     )
     mean_days = F.try_divide(F.col("seconds").cast("double"), "stays") / SECONDS_PER_DAY
-    totals = sum_by_department(per_doctor, tables, "name")
+    totals = sum_by_department(per_doctor, tables)
     return totals.select("dept_id", "name", mean_days.alias("avg_stay")).orderBy("dept_id")
 
 
@@ -59,7 +59,7 @@ def department_daily_pivot(
         .groupBy("doctor_id")
         .agg(*[F.count_if(F.col("day") == day).alias(name) for name, day in columns.items()])
     )
-    totals = sum_by_department(per_doctor, tables, "name")
+    totals = sum_by_department(per_doctor, tables)
     return totals.withColumn("total_appt", sum(F.col(name) for name in columns)).orderBy("dept_id")
 
 
@@ -85,5 +85,5 @@ def department_monthly_scorecard(spark: SparkSession, source: Source) -> DataFra
             monthly(treatments, "doctor_id", "performed_on", treatment_cost=F.sum("unit_cost")),
         ]
     )
-    totals = sum_by_department(per_doctor, tables, "month_start")
+    totals = sum_by_department(per_doctor, tables, "month_start").drop("name")
     return totals.withColumn("treatment_cost", money_or_zero("treatment_cost")).fillna(0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.conventions import DEFAULT_TEST_CODE
 from wardlens.functions.dates import day_of, whole_units
+from wardlens.operators.joins import lookup
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.people import named_patients
 from wardlens.sources.tables import Source, Tables
@@ -54,10 +55,9 @@ def latest_lab_result(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _results_of(tables: Tables, test_code: str) -> DataFrame:
-    tests = tables["lab_test"].where(F.col("test_code") == test_code)
     return (
-        tables["lab_result"]
-        .join(tests, "lab_test_id")
+        lookup(tables["lab_result"], tables["lab_test"], "lab_test_id", row_id="lab_result_id")
+        .where(F.col("test_code") == test_code)
         .select("patient_id", "lab_test_id", "test_code", "result_value", "units", "result_date", "lab_result_id")
     )
 

@@ -121,5 +121,5 @@ def readmission_rates(
         .groupBy("doctor_id", month_of("discharge_date").alias("month_start"))
         .agg(F.count("*").alias("discharges"), F.count("prior_admission_id").alias("readmitted"))
     )
-    totals = sum_by_department(per_doctor, tables, "month_start")
+    totals = sum_by_department(per_doctor, tables, "month_start").drop("name")
     return totals.withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))

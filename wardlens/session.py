@@ -5,21 +5,12 @@ No job depends on this module: each takes whatever session the caller has and le
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Joins from a fact to its parent rely on adaptive execution to split a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These take effect only when Spark starts.
+STARTUP_SETTINGS = {
     # With over 2,000 shuffle partitions Spark records only mean block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Skip the sorts of a merge join when every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Keep a few years of daily sketches in memory instead of sorting the rows that feed them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.parquet.compression.codec": "zstd",
     # Compile each piece of generated code once: the report suite alone needs more than the default 100 entries.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -29,10 +20,21 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to whatever the cluster or ``spark-submit`` has set.
+SQL_DEFAULTS = {
+    # Split a skewed join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a merge join when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` override the recommended ones."""
-    conf = SparkConf().setAppName("wardlens").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` override those of this module."""
+    builder = SparkSession.builder.appName("wardlens").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -40,7 +40,7 @@ def stream_department_daily_appointments(
     def counted(appointments: DataFrame) -> DataFrame:
         by_day = appointments.groupBy("doctor_id", day_of("appt_datetime").alias("appt_date"))
         per_doctor = by_day.agg(*[measure.alias(name) for name, measure in measures.items()])
-        return sum_by_department(per_doctor, tables, "appt_date")
+        return sum_by_department(per_doctor, tables, "appt_date").drop("name")
 
     def apply(appointments: DataFrame, version: int) -> None:
         both = stack([counted(appointments), counts.read(version - 1)]).groupBy("dept_id", "appt_date")
