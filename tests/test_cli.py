@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.building import rows
@@ -19,6 +22,11 @@ def test_the_help_lists_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(QUERIES)
+
+
 def test_a_report_is_printed(spark, extracts, capsys):
     main(["patients_by_age_group", extracts(patient=rows("dob", "2000-01-01")), "--as-of", "2050-01-01"])
     assert "40-60 Yr" in capsys.readouterr().out

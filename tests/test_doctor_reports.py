@@ -98,3 +98,10 @@ def test_the_pivot_shows_zeros_for_a_quiet_department_and_omits_an_unused_one(sp
         (1, None, 1, 0, 0, 0, 0, 0, 1, 2),
         (2, None, 0, 0, 0, 0, 0, 0, 0, 0),
     ]
+
+
+def test_a_doctor_without_appointments_is_inactive_and_not_underused(spark, extracts):
+    source = extracts(doctor=rows("doctor_id", 1, 2, 3), appointment=booked(2, 3, 3, appt_datetime="2024-12-31 23:59"))
+    assert rows_of(doctors.inactive_doctors(spark, source)) == [(1, None)]
+    assert rows_of(doctors.underused_doctors(spark, source, max_appointments=1)) == [(2, None, 2024, 1)]
+    assert rows_of(doctors.underused_doctors(spark, source, max_appointments=0)) == []

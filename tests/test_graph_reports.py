@@ -9,16 +9,16 @@ import pytest
 from tests.brute_force import exact_page_rank, lowest_connected, root_and_depth
 from tests.building import read_extract
 from tests.comparing import assert_same_rows, rows_of
-from wardlens.operators.ordered import HOT_GROUP_SETTING
 from wardlens.plans.flow import doctor_referral_rank
 from wardlens.plans.identity import patient_identity_clusters
 from wardlens.plans.readmissions import readmission_chains
+from wardlens.settings import HOT_GROUP_ROWS
 
 
 @pytest.fixture(params=["small", "odd"])
 def source(request, configure):
     if request.param == "odd":
-        configure({HOT_GROUP_SETTING: 50})
+        configure({HOT_GROUP_ROWS.key: 50})
     return request.getfixturevalue(request.param)
 
 

@@ -15,10 +15,11 @@ from tests.comparing import assert_same_rows, rows_of
 from wardlens.operators.graphs import connected_components, find_roots
 from wardlens.operators.intervals import merge_intervals, sum_in_ranges
 from wardlens.operators.joins import lookup
-from wardlens.operators.ordered import HOT_GROUP_SETTING, OrderedGroups, hot_keys
+from wardlens.operators.ordered import OrderedGroups, hot_keys
 from wardlens.operators.page_rank import page_rank
 from wardlens.operators.ranking import rank_overall
 from wardlens.operators.spelling import pairs_within_one_edit
+from wardlens.settings import HOT_GROUP_ROWS
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -40,7 +41,7 @@ def largest_partition_share(result) -> float:
 
 @pytest.mark.parametrize("hot_from", [10, 1_000_000], ids=["sliced", "whole"])
 def test_ordered_scans(frame, configure, chance, hot_from):
-    configure({HOT_GROUP_SETTING: hot_from})
+    configure({HOT_GROUP_ROWS.key: hot_from})
     keys = [None, *[1] * 10, *[2] * 5, *range(3, 40)]
     data = [(chance.choice(keys), chance.randrange(3), id_, chance.choice([None, -5, 0, id_])) for id_ in range(400)]
     groups = OrderedGroups(frame("key time id value", data), "key", ["time", "id"])
@@ -84,7 +85,7 @@ def test_a_lookup_spreads_null_keys_and_matches_none_of_them(spark, configure):
 
 @pytest.mark.parametrize("hot_from", [10, 1_000_000], ids=["sliced", "whole"])
 def test_sums_in_ranges(frame, configure, chance, hot_from):
-    configure({HOT_GROUP_SETTING: hot_from})
+    configure({HOT_GROUP_ROWS.key: hot_from})
     keys, times = [None, 1, 1, 1, 2, 3], [None, *range(12)]
     points = [(chance.choice(keys), id_, chance.choice(times), chance.choice([None, -2, 5])) for id_ in range(200)]
     spans = [(chance.choice(keys), id_, chance.choice(times), chance.choice(times)) for id_ in range(200)]
@@ -167,8 +168,7 @@ def test_pairs_within_one_edit(frame, chance):
     assert_same_rows(rows_of(pairs_within_one_edit(frame("id block text", data))), expected)
 
 
-def test_the_pairs_of_many_copies_are_written_by_many_tasks(spark, configure):
-    configure(UNCOALESCED)
+def test_the_pairs_of_many_copies_are_written_by_many_tasks(spark):
     pairs = pairs_within_one_edit(spark.range(400).selectExpr("id", "id DIV 1000 AS block", "'copy' AS text"))
     assert pairs.count() == 400 * 399 // 2
     assert largest_partition_share(pairs) < 0.3

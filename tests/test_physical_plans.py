@@ -7,15 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from wardlens.catalog import CHECKS, QUERIES, REPORTS
+from wardlens.jobs.bucketing import bucket_tables
 from wardlens.operators.joins import join_group_values, lookup
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def plan_of(result) -> str:
+def plan_of(result, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 
@@ -59,6 +61,29 @@ def test_a_limit_per_key_applies_before_the_shuffle(spark, tiny, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, tiny)))
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffled_once"),
+    [
+        ("doctor_rank_in_department", "doctor_id"),
+        ("doctor_satisfaction_rank", "doctor_id"),
+        ("near_duplicate_patients", "variant"),
+    ],
+)
+def test_a_result_that_is_needed_twice_is_shuffled_once(spark, tiny, name, shuffled_once):
+    result = QUERIES[name](spark, tiny)
+    result.collect()
+    executed = plan_of(result, "simple").partition("== Initial Plan ==")[0]
+    assert executed.count(f"- Exchange hashpartitioning({shuffled_once}#") == 1
+
+
+def test_a_bucketed_parent_is_joined_without_a_shuffle(spark, configure, tiny):
+    configure(NO_AUTOMATIC_BROADCAST)
+    spark.sql("CREATE DATABASE bucketed")
+    plain, bucketed = [QUERIES["all_patient_risk"](spark, s) for s in (tiny, bucket_tables(spark, tiny, "bucketed"))]
+    assert [plan_of(result).count("hashpartitioning") for result in (plain, bucketed)] == [2, 1]
+    assert sorted(rows_of(bucketed)) == sorted(rows_of(plain))
+
+
 @pytest.mark.parametrize("parents_are", ["stored", "aggregated"])
 def test_spark_splits_the_hot_key_of_a_join(spark, configure, parents_are):
     configure(

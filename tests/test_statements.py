@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_statement, rows_of
 from wardlens.catalog import QUERIES
-from wardlens.operators.ordered import HOT_GROUP_SETTING
+from wardlens.settings import HOT_GROUP_ROWS
 from wardlens.statements import duckdb_statements
 
 STATEMENTS = duckdb_statements()
@@ -40,6 +40,7 @@ def test_query_matches_its_statement(comparisons, name):
     [
         "admission_full_cost",
         "department_patient_flow",
+        "overlapping_stays",
         "patient_timeline",
         "readmissions",
         "readmissions_including_open",
@@ -48,7 +49,7 @@ def test_query_matches_its_statement(comparisons, name):
     ],
 )
 def test_slicing_hot_patients_changes_nothing(spark, configure, odd, name):
-    configure({HOT_GROUP_SETTING: 10})
+    configure({HOT_GROUP_ROWS.key: 10})
     assert_matches_statement(QUERIES[name](spark, odd), STATEMENTS[name], odd)
 
 

@@ -57,6 +57,7 @@ REPORTS = (
     doctors.doctor_satisfaction_rank,
     doctors.doctor_no_show_rate,
     doctors.inactive_doctors,
+    doctors.underused_doctors,
     doctors.doctor_recent_appointments,
     estimates.approx_distinct_patients,
     estimates.approx_rolling_active_patients,

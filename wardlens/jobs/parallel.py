@@ -7,15 +7,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+from wardlens.settings import CONCURRENT_WRITES
 
-CONCURRENT_WRITES_SETTING = "spark.wardlens.concurrentWrites"
-DEFAULT_CONCURRENT_WRITES = 6
+Result = TypeVar("Result")
 
 
 def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
     """Run ``step`` for every name, in the caller's job group. A failure is raised once the others have finished."""
-    workers = int(spark.conf.get(CONCURRENT_WRITES_SETTING, str(DEFAULT_CONCURRENT_WRITES)))
-    with ThreadPoolExecutor(workers) as pool:
+    with ThreadPoolExecutor(CONCURRENT_WRITES.of(spark)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
     return {name: future.result() for name, future in futures.items()}

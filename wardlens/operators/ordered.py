@@ -7,22 +7,16 @@ slices add up to is carried in. Ordinary groups take a plain window. Both ways g
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlens.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 from wardlens.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "spark.wardlens.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
 # How many rows of a group that is just hot the size estimate sees.
 _SAMPLED_ROWS = 100
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys whose groups are too large for one task, by estimate. The estimate affects only speed.
 
@@ -30,11 +24,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     than an average partition.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    threshold = HOT_GROUP_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS / threshold)
     sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), key)
-    return [row[key] for row in largest.take(_shuffle_partitions(spark))]
+    return [row[key] for row in largest.take(SHUFFLE_PARTITIONS.of(spark))]
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -55,7 +49,7 @@ class OrderedGroups:
         self._sliced = None
         if hot := hot_keys(rows if sized_like is None else sized_like, key):
             is_hot = F.col(key).isin(hot)
-            ranges = rows.where(is_hot).repartitionByRange(_shuffle_partitions(rows.sparkSession), key, *order)
+            ranges = rows.where(is_hot).repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), key, *order)
             self._ordinary = rows.where(~is_hot)
             # Range bounds are drawn anew for every evaluation, so the slice numbers have to be written down.
             self._sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
@@ -122,10 +116,10 @@ class OrderedGroups:
         carries = summaries.select(*slice_key, carry(F.col("_summary"), by_key.orderBy("_slice")).alias("_carry"))
         in_slice = scan(value, Window.partitionBy(*slice_key).orderBy(*self._order))
         sliced = (
-            self._sliced.repartitionById(_shuffle_partitions(ordinary.sparkSession), "_slice")
+            self._sliced.repartitionById(SHUFFLE_PARTITIONS.of(ordinary.sparkSession), "_slice")
             .withColumn(name, in_slice)
             # There are fewer than two carries per shuffle partition, whatever the size of the data.
             .join(F.broadcast(carries), slice_key)
-            .withColumn(name, combine(F.col(name), F.col("_carry")).cast(ordinary.schema[name].dataType.simpleString()))
+            .withColumn(name, combine(F.col(name), F.col("_carry")))
         )
         return ordinary.unionByName(sliced.drop("_slice", "_carry"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.settings import SHUFFLE_PARTITIONS
+
 # The rows of one spelling are dealt into this many cells, so that no single task writes all of their pairs.
 _CELLS_PER_SPELLING = 64
 
@@ -18,10 +20,15 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     """
     salt = F.pmod(F.xxhash64("id"), F.lit(_CELLS_PER_SPELLING))
     members = rows.select("id", "block", "text", F.xxhash64("block", "text", salt).alias("cell"))
-    pairs = _matching_cells(members).join(members, "cell").join(_as_other(members), "other_cell")
+    others = members.toDF("other_id", "block", "other_text", "other_cell")
     once = (F.col("cell") != F.col("other_cell")) | (F.col("id") < F.col("other_id"))
     return (
-        pairs.where(once & (F.col("block") == F.col("other_block")))
+        _matching_cells(members)
+        .join(members, "cell")
+        # A fixed number of partitions, or Spark would merge them by the size of the input and not of the pairs.
+        .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "block", "other_cell")
+        .join(others, ["block", "other_cell"])
+        .where(once)
         .select(
             F.least("id", "other_id").alias("id"),
             F.greatest("id", "other_id").alias("other_id"),
@@ -32,10 +39,6 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[f"other_{name}" for name in rows.columns])
-
-
 def _matching_cells(members: DataFrame) -> DataFrame:
     """Each ``cell`` and ``other_cell`` within one edit, once.
 
@@ -54,11 +57,11 @@ def _matching_cells(members: DataFrame) -> DataFrame:
             (F.col("count") > 1).alias("shared"),
         )
     )
-    same_variant = F.col("variant") == F.col("other_variant")
-    one_edit = F.coalesce(F.col("dropped") == F.col("other_dropped"), F.lit(True))
+    same_variant = F.col("a.variant") == F.col("b.variant")
+    one_edit = F.coalesce(F.col("a.dropped") == F.col("b.dropped"), F.lit(True))
     # Both sides use the same columns, so Spark shuffles the variants once for the two.
-    with_itself = (F.col("cell") == F.col("other_cell")) & F.col("shared") & F.col("other_shared")
-    once = (F.col("cell") < F.col("other_cell")) | with_itself
+    with_itself = (F.col("a.cell") == F.col("b.cell")) & F.col("a.shared") & F.col("b.shared")
+    once = (F.col("a.cell") < F.col("b.cell")) | with_itself
     # Spark's size estimate ignores the fan-out into variants, so a broadcast has to be ruled out by hand.
-    matches = variants.hint("merge").join(_as_other(variants), same_variant & one_edit & once)
-    return matches.select("cell", "other_cell").distinct()
+    matches = variants.alias("a").hint("merge").join(variants.alias("b"), same_variant & one_edit & once)
+    return matches.select("a.cell", F.col("b.cell").alias("other_cell")).distinct()

@@ -105,6 +105,24 @@ def inactive_doctors(spark: SparkSession, source: Source, *, as_of: date = EXTRA
     return named_doctors(tables).join(active, "doctor_id", "left_anti").orderBy("doctor_id")
 
 
+def underused_doctors(
+    spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE, max_appointments: int = 12
+) -> DataFrame:
+    """Doctors who had appointments in the previous calendar year, but no more than ``max_appointments``.
+
+    Those who had none are in :func:`inactive_doctors`.
+    """
+    tables = Tables(spark, source)
+    quiet = (
+        tables["appointment"]
+        .where(during_year("appt_datetime", as_of.year - 1))
+        .groupBy("doctor_id", F.year("appt_datetime").alias("year"))
+        .agg(F.count("*").alias("no_of_appt"))
+        .where(F.col("no_of_appt") <= max_appointments)
+    )
+    return named_doctors(tables).join(quiet, "doctor_id").orderBy("doctor_id")
+
+
 def doctor_recent_appointments(spark: SparkSession, source: Source, *, appointments: int = 5) -> DataFrame:
     """Every doctor with the patient ids of their latest appointments, newest first and separated by commas.
 

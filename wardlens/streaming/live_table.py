@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.ranking import latest_per_key
+from wardlens.settings import BATCHES_PER_SNAPSHOT
 from wardlens.sources.folders import Folder
 from wardlens.sources.stored import StoredTable
 
 SEQUENCE = "_sequence"
 DELETED = "_deleted"
 
-COMPACTION_SETTING = "spark.wardlens.batchesPerSnapshot"
-DEFAULT_BATCHES_PER_SNAPSHOT = 20
-
 
 def as_changes(rows: DataFrame, *, sequence: Column | int | None, deleted: Column | bool = False) -> DataFrame:
     """Mark rows as changes. For each key the highest ``sequence`` wins; at a tie, an upsert beats a delete."""
@@ -32,7 +30,7 @@ class LiveTable:
         self._keys = list(keys)
         self._snapshots = StoredTable(folder / "snapshots")
         self._changes = StoredTable(folder / "changes")
-        self._batches_per_snapshot = int(folder.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_BATCHES_PER_SNAPSHOT)))
+        self._batches_per_snapshot = BATCHES_PER_SNAPSHOT.of(folder.spark)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, as version 0, unless it exists. Any change takes precedence over them."""
