@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import READMISSION_DAYS
-from wardlens.functions.dates import midnight
+from wardlens.functions.dates import day_of
 from wardlens.functions.lab_values import abnormal_flag, numeric_value, range_bounds
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import join_group_values
 from wardlens.plans.readmissions import link_readmissions
-from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import ADMISSION, LAB_RESULT
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, run_stream
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, run_stream, stream_folder
 
 
 def abnormal_results(results: DataFrame, tests: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def stream_abnormal_lab_alerts(
 
     The job has no state, and Spark's file sink stores each alert exactly once.
     """
-    output = output_folder(spark, output_dir, "stream_abnormal_lab_alerts")
+    output = stream_folder(spark, output_dir, "stream_abnormal_lab_alerts")
     path = (output / "alerts").path
     tests = Tables(spark, source, strict=True)["lab_test"]
     alerts = abnormal_results(read_stream(spark, source, LAB_RESULT, pace), tests)
@@ -58,8 +57,8 @@ def stream_readmission_alerts(
     offer a more recent discharge. A micro-batch therefore links its patients' stays anew, from each one's earliest
     new admission on, and upserts what it finds.
     """
-    output = output_folder(spark, output_dir, "stream_readmission_alerts")
-    stays = LiveTable(output / "stays", ["admission_id"])
+    output = stream_folder(spark, output_dir, "stream_readmission_alerts", under_days=under_days)
+    stays = LiveTable(output / "stays", ["admission_id"], sorted_by="last_day")
     alerts = LiveTable(output / "alerts", ["admission_id"])
     no_stays = _placed_stays(no_rows(spark, ADMISSION))
     stays.create(no_stays)
@@ -67,10 +66,11 @@ def stream_readmission_alerts(
 
     def apply(arrived: DataFrame, version: int) -> None:
         arrived = stays.apply(as_changes(arrived, sequence=version), version).select(*arrived.columns)
-        earliest = arrived.groupBy("patient_id").agg(F.min("admit_date").alias("since"))
-        known = stack([stays.read(version - 1), arrived])
-        in_reach = F.greatest("admit_date", "discharge_date") >= midnight("since", days=-under_days)
-        relevant = materialize(join_group_values(known, earliest, ["patient_id"]).where(in_reach))
+        reach = F.date_sub(day_of(F.min("admit_date")), under_days).alias("reach")
+        recent = stays.read(version - 1).where(F.col("last_day") >= arrived.agg(reach).scalar())
+        earliest = arrived.groupBy("patient_id").agg(F.min("admit_date").alias("since"), reach)
+        of_these_patients = join_group_values(stack([recent, arrived]), earliest, ["patient_id"])
+        relevant = materialize(of_these_patients.where(F.col("last_day") >= F.col("reach")))
         links = link_readmissions(relevant, under_days, only=F.col("admit_date") >= F.col("since"))
         alerts.apply(as_changes(links, sequence=version), version)
 
@@ -80,4 +80,5 @@ def stream_readmission_alerts(
 
 def _placed_stays(admissions: DataFrame) -> DataFrame:
     placed = admissions.where(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull())
-    return placed.select("admission_id", "patient_id", "admit_date", "discharge_date")
+    last_day = day_of(F.greatest("admit_date", "discharge_date")).alias("last_day")
+    return placed.select("admission_id", "patient_id", "admit_date", "discharge_date", last_day)

@@ -24,10 +24,14 @@ class LiveTable:
 
     A micro-batch writes only its own changes. Every so often they are folded into a new snapshot. Deletes are
     kept as markers, so that an older change that arrives late cannot bring a row back.
+
+    New snapshots are sorted by ``sorted_by``, or else by the keys, so that a filter on that column skips row groups.
+    Spark can do that for a date, but not for a time without a zone.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
+    def __init__(self, folder: Folder, keys: Sequence[str], *, sorted_by: str | None = None):
         self._keys = list(keys)
+        self._file_order = [sorted_by] if sorted_by else self._keys
         self._snapshots = StoredTable(folder / "snapshots")
         self._changes = StoredTable(folder / "changes")
         self._batches_per_snapshot = BATCHES_PER_SNAPSHOT.of(folder.spark)
@@ -42,7 +46,7 @@ class LiveTable:
         stored = self._changes.write(changes, version)
         last_snapshot = max(self._snapshots.versions())
         if version - last_snapshot >= self._batches_per_snapshot:
-            self._snapshots.write(self.read_with_markers(version), version)
+            self._snapshots.write(self.read_with_markers(version).sortWithinPartitions(*self._file_order), version)
             # One generation stays, for running readers and for a repeat of this batch.
             self._snapshots.discard_before(last_snapshot)
             self._changes.discard_before(last_snapshot + 1)
@@ -62,6 +66,8 @@ class LiveTable:
             return snapshot
         changes = self._changes.read(*since)
         changed_keys = changes.select(*self._keys).distinct()
-        contested = snapshot.where(F.col(SEQUENCE).isNotNull()).join(changed_keys, self._keys, "left_semi")
+        # Only a row that is newer than some change can beat one, so this scan skips most of the snapshot.
+        newer = F.col(SEQUENCE) >= changes.agg(F.min(SEQUENCE)).scalar()
+        contested = snapshot.where(newer).join(changed_keys, self._keys, "left_semi")
         decided = latest_per_key(contested.unionByName(changes), self._keys, [SEQUENCE, ~F.col(DELETED)])
         return snapshot.join(changed_keys, self._keys, "left_anti").unionByName(decided).select(*snapshot.columns)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.frames import constant_rows
 from wardlens.sources.folders import Folder
+from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import Table
 from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import Location, extract_path
@@ -24,6 +25,16 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_folder(spark: SparkSession, output_dir: Location | None, job: str, **parameters: int) -> Folder:
+    """The folder for a job's tables and checkpoint. One that was built up under other rules is refused."""
+    folder = output_folder(spark, output_dir, job)
+    label = ".".join(["_job", job, *(f"{name}-{value}" for name, value in sorted(parameters.items()))])
+    if others := [found for found in folder.find("_job.*") if found != label]:
+        raise ValueError(f"{folder.path} is marked {others[0]}, so {label} needs another output folder")
+    folder.mark(label)
+    return folder
+
+
 def read_stream(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
     """The rows of an extract as its files arrive, with the declared schema."""
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

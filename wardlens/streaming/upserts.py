@@ -7,11 +7,10 @@ from wardlens.conventions import ADMITTED
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.beds import room_occupancy
 from wardlens.sources.changes import DELETE, changes_to, malformed, well_formed
-from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import ADMISSION, CHANGE_FEED, INVOICE, Table
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import DELETED, SEQUENCE, LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, stream_folder
 
 
 def _deciding(typed: DataFrame, table: Table) -> DataFrame:
@@ -27,7 +26,7 @@ def stream_invoice_upserts(
     Malformed invoice changes go to ``quarantine``, each once.
     """
     tables = Tables(spark, source, strict=True)
-    output = output_folder(spark, output_dir, "stream_invoice_upserts")
+    output = stream_folder(spark, output_dir, "stream_invoice_upserts")
     invoices = LiveTable(output / "invoice", ["invoice_id"])
     quarantine = LiveTable(output / "quarantine", ["change_id"])
     invoices.create(tables["invoice"])
@@ -50,7 +49,7 @@ def stream_bed_occupancy(
     its stays out of their old rooms and puts them in their new ones, and rewrites only those rooms.
     """
     tables = Tables(spark, source, strict=True)
-    output = output_folder(spark, output_dir, "stream_bed_occupancy")
+    output = stream_folder(spark, output_dir, "stream_bed_occupancy")
     stays = LiveTable(output / "stays", ["admission_id"])
     occupancy = LiveTable(output / "occupancy", ["room_id"])
     tracked = ["admission_id", "room_id", "status"]

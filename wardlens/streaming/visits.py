@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import CANCELLED, NO_SHOW
-from wardlens.functions.dates import day_of, midnight
+from wardlens.functions.dates import day_of
 from wardlens.operators.frames import stack
 from wardlens.operators.intervals import merge_intervals
 from wardlens.plans.departments import sum_by_department
 from wardlens.plans.flow import completed_visits
-from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import APPOINTMENT
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, stream_folder
 
 # Versions of the daily counts that stay behind for readers who are still at them.
 _KEPT_VERSIONS = 10
@@ -29,7 +28,7 @@ def stream_department_daily_appointments(
     have one row per department and day however many appointments there are, so they are rewritten whole.
     """
     tables = Tables(spark, source, strict=True)
-    output = output_folder(spark, output_dir, "stream_department_daily_appointments")
+    output = stream_folder(spark, output_dir, "stream_department_daily_appointments")
     counts = StoredTable(output / "daily_appointments")
     measures = {
         "appointments": F.count("*"),
@@ -67,22 +66,40 @@ def stream_care_episodes(
     An episode's first and last visit are all that a later visit needs to know of it, so single visits are not
     kept. A micro-batch merges its visits with the stored episodes in their reach; a late one can join two of them.
     """
-    output = output_folder(spark, output_dir, "stream_care_episodes")
-    episodes = LiveTable(output / "episodes", ["patient_id", "first_visit"])
-
-    def single_visits(appointments: DataFrame) -> DataFrame:
-        return completed_visits(appointments).selectExpr(
-            "patient_id", "appt_datetime AS first_visit", "appt_datetime AS last_visit", "1L AS visits"
-        )
+    output = stream_folder(spark, output_dir, "stream_care_episodes", max_gap_days=max_gap_days)
+    episodes = LiveTable(output / "episodes", ["patient_id", "first_visit"], sorted_by="last_day")
 
     def apply(visits: DataFrame, version: int) -> None:
-        reach = visits.groupBy("patient_id").agg(midnight(F.min("first_visit"), days=-max_gap_days).alias("since"))
-        before = episodes.read(version - 1).join(reach, "patient_id").where("last_visit >= since").drop("since")
-        intervals = stack([visits, before]).toDF("patient_id", "start", "end", "members")
-        after = merge_intervals(intervals, ["patient_id"], max_gap_days=max_gap_days).toDF(*visits.columns)
+        reach = F.date_sub(F.min("last_day"), max_gap_days).alias("reach")
+        before = (
+            episodes.read(version - 1)
+            .where(F.col("last_day") >= visits.agg(reach).scalar())
+            .join(visits.groupBy("patient_id").agg(reach), "patient_id")
+            .where(F.col("last_day") >= F.col("reach"))
+            .drop("reach")
+        )
+        after = _merge_episodes(stack([visits, before]), max_gap_days)
         replacement = stack([as_changes(before, sequence=version, deleted=True), as_changes(after, sequence=version)])
         episodes.apply(replacement, version)
 
-    episodes.create(single_visits(no_rows(spark, APPOINTMENT)))
-    run_batches(single_visits(read_stream(spark, source, APPOINTMENT, pace)), apply, output, pace)
-    return episodes.read()
+    episodes.create(_single_visits(no_rows(spark, APPOINTMENT)))
+    run_batches(_single_visits(read_stream(spark, source, APPOINTMENT, pace)), apply, output, pace)
+    return episodes.read().drop("last_day")
+
+
+def _as_episodes(intervals: DataFrame) -> DataFrame:
+    named = intervals.withColumnsRenamed({"start": "first_visit", "end": "last_visit", "members": "visits"})
+    return named.withColumn("last_day", day_of("last_visit"))
+
+
+def _single_visits(appointments: DataFrame) -> DataFrame:
+    """Each completed visit as an episode of its own."""
+    visits = completed_visits(appointments)
+    return _as_episodes(
+        visits.selectExpr("patient_id", "appt_datetime AS start", "appt_datetime AS end", "1L AS members")
+    )
+
+
+def _merge_episodes(episodes: DataFrame, max_gap_days: int) -> DataFrame:
+    intervals = episodes.selectExpr("patient_id", "first_visit AS start", "last_visit AS end", "visits AS members")
+    return _as_episodes(merge_intervals(intervals, ["patient_id"], max_gap_days=max_gap_days))
