@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tests.building import rows
 from tests.comparing import rows_of
 from wardlens.plans import beds, labs, prescriptions, readmissions, treatments
@@ -127,3 +129,39 @@ def test_distinct_values_against_the_latest_result(spark, extracts):
     assert [row[4] for row in rows_of(labs.results_for_test(spark, source))] == ["5.0", "5", "7"]
     assert [row[4] for row in rows_of(labs.latest_result_for_test(spark, source))] == ["5"]
     assert [row[2] for row in rows_of(labs.latest_lab_result(spark, source))] == [1]
+
+
+def test_a_stay_that_begins_as_another_ends_does_not_overlap_it(spark, extracts):
+    stays = [("2025-01-01", "2025-01-10"), ("2025-01-02", "2025-01-03"), ("2025-01-05", "2025-01-06")]
+    stays += [("2025-01-10", None), ("2025-06-01", "2025-06-02")]
+    source = extracts(admission=rows("patient_id admit_date discharge_date", *[(7, *stay) for stay in stays]))
+    overlaps = beds.overlapping_stays(spark, source).select("admission_id", "running_admission_id")
+    assert sorted(rows_of(overlaps)) == [(2, 1), (3, 1), (5, 4)]
+
+
+def test_the_readmission_rate_leaves_out_discharges_that_are_too_recent(spark, extracts):
+    stays = [(1, "2025-05-01", "2025-05-02"), (1, "2025-05-10", "2025-05-16"), (2, "2025-05-01", "2025-05-17")]
+    source = extracts(
+        master_list=rows("kind", "department"),
+        doctor=rows("dept_id", 1),
+        admission=rows("doctor_id patient_id admit_date discharge_date", *[(1, *stay) for stay in stays]),
+    )
+    assert rows_of(readmissions.readmission_rates(spark, source)) == [(1, date(2025, 5, 1), 2, 1, 0.5)]
+
+
+def test_adherence_is_the_share_of_days_covered(spark, extracts):
+    spans = [(1, 1, 4), (1, 7, 10), (2, 1, 2), (2, 9, 10), (3, 1, 10)]
+    orders = [(patient, 1, date(2025, 1, start), date(2025, 1, end)) for patient, start, end in spans]
+    source = extracts(
+        master_list=rows("kind", "medication"), prescription=rows("patient_id med_id start_date end_date", *orders)
+    )
+    assert rows_of(prescriptions.medication_adherence(spark, source)) == [(1, None, 2, 1, pytest.approx(0.6))]
+
+
+def test_turnaround_percentiles_are_delays_that_occurred(spark, extracts):
+    released = [None, "2024-12-31", *[f"2025-01-01 {hour:02}:59" for hour in range(1, 11)]]
+    source = extracts(
+        master_list=rows("kind", "lab_test"),
+        lab_result=rows("lab_test_id sample_taken result_date", *[(1, "2025-01-01", time) for time in released]),
+    )
+    assert rows_of(labs.lab_turnaround(spark, source)) == [(1, None, 10, 5, 9)]

@@ -133,6 +133,11 @@ def test_roots_of_a_deep_chain_and_a_wide_star(frame, chance):
     assert_same_rows(rows_of(found), [(node, *root_and_depth(node, parents)) for node in parents])
 
 
+def test_a_cycle_is_an_error_and_not_an_endless_job(frame):
+    with pytest.raises(ValueError, match="3 nodes lead into a cycle"):
+        find_roots(frame("node parent", [(1, 2), (2, 1), (3, 1), (4, 5)]))
+
+
 def test_components_of_a_shuffled_path_a_star_and_random_edges(frame, chance):
     edges = list(itertools.pairwise(chance.sample(range(300), 300)))
     edges += [(1999, leaf) for leaf in range(1000, 1100)] + [(5000, 5000)]

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from tests.building import rows
 from tests.comparing import rows_of
-from wardlens.plans import identity, patients
+from wardlens.plans import flow, identity, patients
 
 
 def test_an_age_band_includes_its_upper_end_and_unknown_ages_count_as_oldest(spark, extracts):
@@ -104,3 +104,10 @@ def test_identity_passes_along_a_chain_but_not_through_placeholders(spark, extra
     source = extracts(patient=rows("first_name last_name phone email dob", *people))
     clusters = sorted(rows_of(identity.patient_identity_clusters(spark, source)))
     assert clusters == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
+
+
+def test_retention_counts_a_patient_once_per_month(spark, extracts):
+    visits = [(1, "2025-02-28"), (2, "2025-02-01"), (1, "2025-04-01"), (1, "2025-04-30")]
+    source = extracts(appointment=rows("status patient_id appt_datetime", *[("Completed", *visit) for visit in visits]))
+    cohort = date(2025, 2, 1)
+    assert sorted(rows_of(flow.patient_retention(spark, source))) == [(cohort, 0, 2, 1.0), (cohort, 2, 1, 0.5)]

@@ -41,7 +41,7 @@ def tick() -> Column:
 
 
 def during(moment: Moment, start: Column, end: Column) -> Column:
-    """From ``start`` up to but excluding ``end``, in a form that reaches the Parquet scan."""
+    """From ``start`` up to but excluding ``end``."""
     return (_column(moment) >= start) & (_column(moment) < end)
 
 

@@ -46,7 +46,7 @@ def load_tables(spark: SparkSession, source: Source, output_dir: Location | None
 
 
 def _load(run: Run, rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> _Loaded:
-    """The rejects are written first. They are few, so taking them out again needs no shuffle of the table."""
+    """The rejects are written first. While they are few enough to broadcast, taking them out needs no shuffle."""
     rejected = run.store(f"{table.name}_quarantine", _rejected(rows, table, parents))
     accepted = rows.join(rejected, table.key, "left_anti")
     # Files sorted by key let a lookup skip most row groups.

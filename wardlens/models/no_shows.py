@@ -36,7 +36,7 @@ def predict_no_shows(spark: SparkSession, source: Source, *, cutoff: date = TRAI
     outcome = F.when(F.col("status") == NO_SHOW, 1).when(F.col("status") == COMPLETED, 0)
     patients = tables["patient"].select("patient_id", "dob", "primary_insurance")
     is_past = F.col("appt_datetime") < midnight(cutoff)
-    used = tables["appointment"].where(~is_past | (is_past & outcome.isNotNull()))
+    used = tables["appointment"].where(F.col("appt_datetime").isNotNull() & (~is_past | outcome.isNotNull()))
     bookings = materialize(
         lookup(used, patients, "patient_id", row_id="appointment_id")
         .withColumns({**traits, "outcome": outcome, "is_past": is_past})

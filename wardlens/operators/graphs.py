@@ -21,6 +21,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.col("parent").alias("next"))
     )
     arrived: list[DataFrame] = []
+    left_before = None
     while True:
         ancestors = stack([climbing, *arrived]).toDF("next", "further_root", "further_depth", "further_next")
         for _ in range(_JUMPS_PER_PASS):
@@ -33,8 +34,12 @@ def find_roots(links: DataFrame) -> DataFrame:
         moved = materialize(climbing)
         arrived.append(moved.where(F.col("next").isNull()))
         climbing = moved.where(F.col("next").isNotNull())
-        if climbing.isEmpty():
+        if not (left := climbing.count()):
             return stack(arrived).drop("next")
+        # In a forest, every pass brings at least the highest of the remaining nodes to its root.
+        if left == left_before:
+            raise ValueError(f"The links of {left} nodes lead into a cycle")
+        left_before = left
 
 
 def with_tree_sizes(rooted: DataFrame) -> DataFrame:

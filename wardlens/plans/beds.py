@@ -107,20 +107,7 @@ def daily_ward_census(
     if since > as_of:
         raise ValueError("since must not be later than as_of")
     tables = Tables(spark, source)
-    first_night = F.greatest(next_midnight_day("admit_date"), F.lit(since))
-    # Null for an open stay. A stay that ends before it begins leaves as it arrives.
-    gone = F.when(F.col("discharge_date").isNotNull(), F.greatest(next_midnight_day("discharge_date"), first_night))
-    steps = [
-        F.struct(first_night.alias("census_date"), F.lit(1).alias("step")),
-        F.struct(gone.alias("census_date"), F.lit(-1).alias("step")),
-    ]
-    movements = (
-        tables["admission"]
-        .where(F.col("admit_date").isNotNull())
-        .join(tables["room"], "room_id")
-        .select("ward", F.inline(F.array(*steps)))
-        .where(F.col("census_date") <= as_of)
-    )
+    movements = _ward_movements(tables, since).where(F.col("census_date") <= as_of)
     calendar = (
         tables["room"]
         .groupBy("ward")
@@ -138,6 +125,23 @@ def daily_ward_census(
     )
 
 
+def _ward_movements(tables: Tables, since: date) -> DataFrame:
+    """Two rows per stay: the ``census_date`` from which it counts in its ``ward``, and that from which it does not."""
+    first_night = F.greatest(next_midnight_day("admit_date"), F.lit(since))
+    # Null for an open stay. A stay that ends before it begins leaves as it arrives.
+    gone = F.when(F.col("discharge_date").isNotNull(), F.greatest(next_midnight_day("discharge_date"), first_night))
+    steps = [
+        F.struct(first_night.alias("census_date"), F.lit(1).alias("step")),
+        F.struct(gone.alias("census_date"), F.lit(-1).alias("step")),
+    ]
+    return (
+        tables["admission"]
+        .where(F.col("admit_date").isNotNull())
+        .join(tables["room"], "room_id")
+        .select("ward", F.inline(F.array(*steps)))
+    )
+
+
 def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
     """Stays that begin while an earlier stay of the patient is still running, and so hold a second bed in the census.
 

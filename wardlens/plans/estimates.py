@@ -42,34 +42,35 @@ def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
 def approx_rolling_active_patients(spark: SparkSession, source: Source, *, days: int = 90) -> DataFrame:
     """For each day with encounters, the estimated number of different patients in the ``days`` days up to it.
 
-    An encounter is a completed appointment or an admission. The calendar is cut into blocks of ``days`` days,
-    which makes every period the end of one block plus the start of the next. Both are running unions, so a day's
-    sketch is merged twice and not once for each period that contains it.
+    An encounter is a completed appointment or an admission.
     """
     tables = Tables(spark, source)
-    visits = completed_visits(tables["appointment"])
-    encounters = stack(
-        [
-            visits.select("patient_id", day_of("appt_datetime").alias("activity_date")),
-            tables["admission"].select("patient_id", day_of("admit_date").alias("activity_date")).dropna(),
-        ]
+    visits = completed_visits(tables["appointment"]).select("patient_id", day_of("appt_datetime").alias("day"))
+    stays = tables["admission"].select("patient_id", day_of("admit_date").alias("day")).dropna()
+    daily = stack([visits, stays]).groupBy("day").agg(F.count("*").alias("encounters"), _patient_sketch())
+    return _with_trailing_sketch(daily, days).select(
+        F.col("day").alias("activity_date"), "encounters", F.hll_sketch_estimate("trailing").alias("active_patients")
     )
-    daily = encounters.groupBy("activity_date").agg(F.count("*").alias("encounters"), _patient_sketch())
 
-    day_number, carried = F.unix_date("activity_date"), F.col("carried")
+
+def _with_trailing_sketch(daily: DataFrame, days: int) -> DataFrame:
+    """Add ``trailing``, the union of the sketches of the ``days`` days up to each ``day``.
+
+    The calendar is cut into blocks of that length, which makes every period the end of one block plus the start
+    of the next. Each day is also carried into the next block, where both parts are running unions. A sketch is
+    thus merged twice, and not once for each period that contains it.
+    """
+    day_number, carried = F.unix_date("day"), F.col("carried")
     placed = daily.withColumn("carried", F.explode(F.lit([False, True]))).withColumns(
         {"block": F.floor(day_number / days) + carried.cast("int"), "offset": F.pmod(day_number, F.lit(days))}
     )
     so_far = Window.partitionBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own_days = F.hll_union_agg(F.when(~carried, F.col("sketch"))).over(so_far.orderBy("offset", "carried"))
-    carried_days = F.hll_union_agg(F.when(carried, F.col("sketch"))).over(so_far.orderBy(F.desc("offset"), "carried"))
-    any_carried = F.bool_or(carried).over(so_far.orderBy(F.desc("offset"), "carried"))
-    period = F.when(any_carried, F.hll_union(own_days, carried_days, True)).otherwise(own_days)
-    return (
-        placed.withColumn("active_patients", F.hll_sketch_estimate(period))
-        .where(~carried)
-        .select("activity_date", "encounters", "active_patients")
-    )
+    forward, backward = so_far.orderBy("offset", "carried"), so_far.orderBy(F.desc("offset"), "carried")
+    this_block = F.hll_union_agg(F.when(~carried, F.col("sketch"))).over(forward)
+    last_block = F.hll_union_agg(F.when(carried, F.col("sketch"))).over(backward)
+    # The union of no sketches has the default size, and so cannot be merged with these.
+    trailing = F.when(F.bool_or(carried).over(backward), F.hll_union(this_block, last_block)).otherwise(this_block)
+    return placed.withColumn("trailing", trailing).where(~carried)
 
 
 def approx_wait_percentiles(spark: SparkSession, source: Source) -> DataFrame:

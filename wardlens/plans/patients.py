@@ -73,11 +73,12 @@ def monthly_encounters(spark: SparkSession, source: Source) -> DataFrame:
 
     These are events, not people. The label, such as ``03-2024``, sorts by month before year.
     """
+    has_both = F.bool_or(F.col("inpatient")) & F.bool_or(~F.col("inpatient"))
     return (
         _encounters(Tables(spark, source))
         .groupBy(month_of("time").alias("month"))
-        .agg(F.count("*").alias("total_patients"), F.count_if("inpatient").alias("stays"))
-        .where(F.col("stays").between(1, F.col("total_patients") - 1))
+        .agg(F.count("*").alias("total_patients"), has_both.alias("has_both"))
+        .where(F.col("has_both"))
         .select(F.date_format("month", "MM-yyyy").alias("month_year"), "total_patients")
         .orderBy("month_year")
     )

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +81,9 @@ def complex_admissions(
     mentions = [F.lower("description").contains(term.lower()) for term in terms]
     complete = (
         tables["treatment"]
-        .where(F.array_max(F.array(*mentions)))
+        .where(reduce(or_, mentions))
         .groupBy("admission_id")
-        .agg(F.array_min(F.array(*map(F.bool_or, mentions))).alias("has_all"))
+        .agg(reduce(and_, map(F.bool_or, mentions)).alias("has_all"))
         .where(F.col("has_all"))
     )
     return (
