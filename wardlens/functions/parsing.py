@@ -22,12 +22,16 @@ _SHAPES = {
 }
 
 
+def convert(text: Column, declared_type: str) -> Column:
+    """The value of a text that is already known to fit; null if it is blank. Strings are kept as they are."""
+    return text if declared_type == TEXT else F.trim(text).try_cast(declared_type)
+
+
 def parse(text: Column, declared_type: str) -> Column:
-    """The value that ``text`` stands for; null if it is blank or does not fit. Strings are kept as they are."""
+    """Like :func:`convert`, for any text: one that does not stand for a value of the type gives null."""
     if declared_type == TEXT:
         return text
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(rf"\A{_SHAPES[declared_type]}\z"), trimmed.try_cast(declared_type))
+    return F.when(F.trim(text).rlike(rf"\A{_SHAPES[declared_type]}\z"), convert(text, declared_type))
 
 
 def fits(text: Column, declared_type: Column, max_length: Column) -> Column:

@@ -1,7 +1,7 @@
 """Submitting independent writes side by side, so that one's last tasks do not leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,11 @@ Result = TypeVar("Result")
 
 def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
     """Run ``step`` for every name, in the caller's job group. A failure is raised once the others have finished."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES.of(spark)) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_WRITES.of(spark))
+    try:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
+        wait(futures.values())
+    finally:
+        # If the caller is interrupted, the steps that have not begun are dropped.
+        pool.shutdown(cancel_futures=True)
     return {name: future.result() for name, future in futures.items()}

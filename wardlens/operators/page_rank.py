@@ -31,7 +31,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tole
     if not (size := nodes.count()):
         return nodes.selectExpr("node", "0.0D AS score")
 
-    links = materialize(_shares(nodes, edges))
+    # Spark infers this filter for all steps but the last. Stating it lets them share one shuffle of the links.
+    links = materialize(_shares(nodes, edges)).where(F.col("target").isNotNull())
     scores = links.where(F.col("bundles").isNotNull()).selectExpr("source AS node", "1.0D AS score", "bundles")
     base = 1 - damping
     while True:

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.parsing import fits, parse
+from wardlens.functions.parsing import convert, fits
 from wardlens.sources.schema import CHANGEABLE, Table
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -61,7 +61,7 @@ def changes_to(feed: DataFrame, table: Table) -> DataFrame:
 def well_formed(judged: DataFrame, table: Table) -> DataFrame:
     """A table's well-formed changes as ``change_id``, ``op`` and its typed columns."""
     values = [
-        parse(F.get("row_values", position), field.type).alias(field.name)
+        convert(F.get("row_values", position), field.type).alias(field.name)
         for position, field in enumerate(table.fields)
     ]
     accepted = judged.where((F.col("target_table") == table.name) & (F.col("verdict") == WELL_FORMED))

@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator, Mapping
 from typing import Protocol, runtime_checkable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,15 @@ def extract_path(folder: Location, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
+def verify_extract(spark: SparkSession, folder: Location, extract: Table) -> None:
+    """Fail if an extract does not exist or lacks a column, going by one file. A folder without files is empty."""
+    try:
+        _require_columns(spark.read.parquet(extract_path(folder, extract.name)), extract)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 class Tables(Mapping[str, DataFrame]):
     """The 13 declared tables and the change feed of a source, each opened when first used. It is a source itself.
 
@@ -92,8 +102,8 @@ class Tables(Mapping[str, DataFrame]):
 
     def _extract(self, extract: Table) -> DataFrame:
         if extract.name not in self._opened:
-            path = extract_path(self._source, extract.name)
             if self._strict:
-                _require_columns(self.spark.read.parquet(path), extract)
+                verify_extract(self.spark, self._source, extract)
+            path = extract_path(self._source, extract.name)
             self._opened[extract.name] = self.spark.read.schema(extract.ddl).parquet(path)
         return self._opened[extract.name]

@@ -11,7 +11,9 @@ from wardlens.sources.folders import Folder
 from wardlens.sources.outputs import output_folder
 from wardlens.sources.schema import Table
 from wardlens.sources.scratch import scratch_scope
-from wardlens.sources.tables import Location, extract_path
+from wardlens.sources.tables import Location, extract_path, verify_extract
+
+_CHECKPOINT = "_checkpoint"
 
 
 @dataclass(frozen=True)
@@ -26,17 +28,23 @@ CATCH_UP = Pace()
 
 
 def stream_folder(spark: SparkSession, output_dir: Location | None, job: str, **parameters: int) -> Folder:
-    """The folder for a job's tables and checkpoint. One that was built up under other rules is refused."""
+    """The folder for a job's tables and checkpoint.
+
+    It must be empty, or hold the checkpoint of this job with these parameters. Going on with tables that were
+    built under other rules, or whose checkpoint is gone, would give wrong results without any sign.
+    """
     folder = output_folder(spark, output_dir, job)
-    label = ".".join(["_job", job, *(f"{name}-{value}" for name, value in sorted(parameters.items()))])
-    if others := [found for found in folder.find("_job.*") if found != label]:
-        raise ValueError(f"{folder.path} is marked {others[0]}, so {label} needs another output folder")
-    folder.mark(label)
+    label = ".".join([job, *(f"{name}-{value}" for name, value in sorted(parameters.items()))])
+    checkpoint = folder / _CHECKPOINT
+    if folder.find("*/*") and not checkpoint.find(label):
+        raise ValueError(f"{folder.path} is in use but has no checkpoint of {label}; choose another output folder")
+    checkpoint.mark(label)
     return folder
 
 
 def read_stream(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
     """The rows of an extract as its files arrive, with the declared schema."""
+    verify_extract(spark, source, extract)
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = extract_path(source, f"{{{extract.name}}}")
     return (
@@ -56,7 +64,7 @@ def no_rows(spark: SparkSession, extract: Table) -> DataFrame:
 def run_stream(writer: DataStreamWriter, output: Folder, pace: Pace) -> None:
     """Run a stream, with its checkpoint in ``output``, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    query = writer.option("checkpointLocation", (output / "_checkpoint").path).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", (output / _CHECKPOINT).path).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
