@@ -146,8 +146,15 @@ def test_components_of_a_shuffled_path_a_star_and_random_edges(frame, chance):
     assert_same_rows(rows_of(connected_components(frame("a b", edges))), expected)
 
 
-def test_page_rank_on_a_slowly_mixing_graph_with_dead_ends(frame):
-    weights = dict.fromkeys(itertools.pairwise(range(25)), 1) | {(24, 23): 3, (30, 31): 1, (30, 0): 9}
+@pytest.mark.parametrize(
+    "weights",
+    [
+        dict.fromkeys(itertools.pairwise(range(25)), 1) | {(24, 23): 3, (30, 31): 1, (30, 0): 9},
+        {(0, 1): 50, (1, 0): 50, (1, 2): 1, (2, 3): 1, (3, 2): 1},
+    ],
+    ids=["long chain and dead ends", "slow leak that moves scores little by little"],
+)
+def test_page_rank_on_slowly_mixing_graphs(frame, weights):
     nodes = list(range(35))
     scores = page_rank(frame("node", nodes), frame("source target weight", [(*edge, n) for edge, n in weights.items()]))
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(nodes, weights), rel=1e-3)

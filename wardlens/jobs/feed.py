@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.parallel import for_each
-from wardlens.operators.frames import constant_rows
+from wardlens.operators.frames import compacted, constant_rows
 from wardlens.operators.ranking import latest_per_key
 from wardlens.sources.changes import DELETE, malformed, well_formed, with_verdict
 from wardlens.sources.outputs import Run
@@ -39,7 +39,7 @@ def conform_change_feed(spark: SparkSession, source: Source, output_dir: Locatio
     with Run("conform_change_feed", tables, output_dir) as run, scratch_scope():
         judged = _judged(_once_each(tables["change_feed"]))
         outputs = {name: well_formed(judged, table) for name, table in CHANGEABLE.items()}
-        outputs["quarantine"] = malformed(judged)
+        outputs["quarantine"] = compacted(malformed(judged))
         outputs["verdicts"] = judged.select("change_id", "target_table", "verdict", "bad_column")
         return for_each(spark, outputs, lambda name: run.store(name, outputs[name]))["verdicts"]
 

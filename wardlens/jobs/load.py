@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.parallel import for_each
-from wardlens.operators.frames import constant_rows
+from wardlens.operators.frames import compacted, constant_rows
 from wardlens.operators.joins import lookup
 from wardlens.quality.constraints import is_overlong, overlong_columns
 from wardlens.sources.outputs import Run
@@ -47,7 +47,7 @@ def load_tables(spark: SparkSession, source: Source, output_dir: Location | None
 
 def _load(run: Run, rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> _Loaded:
     """The rejects are written first. While they are few enough to broadcast, taking them out needs no shuffle."""
-    rejected = run.store(f"{table.name}_quarantine", _rejected(rows, table, parents))
+    rejected = run.store(f"{table.name}_quarantine", compacted(_rejected(rows, table, parents)))
     accepted = rows.join(rejected, table.key, "left_anti")
     # Files sorted by key let a lookup skip most row groups.
     stored = run.store(table.name, accepted.sortWithinPartitions(table.key))

@@ -13,6 +13,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """For writing the few rows that a filter leaves: files of a sensible size, not a tiny one per input partition."""
+    return rows.hint("rebalance")
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few fixed rows, such as a list of rules. Unlike ``createDataFrame``, this starts no Python workers."""
     values = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

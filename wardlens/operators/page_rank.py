@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.frames import stack
 from wardlens.sources.scratch import materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 7
 
 # The edges that leave one node are joined with its score in bundles of about this many.
 _EDGES_PER_BUNDLE = 10_000

@@ -7,7 +7,7 @@ from wardlens.conventions import DEFAULT_TEST_CODE
 from wardlens.functions.dates import day_of, whole_units
 from wardlens.operators.joins import lookup
 from wardlens.operators.ranking import latest_per_key
-from wardlens.plans.people import named_patients
+from wardlens.plans.people import with_patient_name
 from wardlens.sources.tables import Source, Tables
 
 
@@ -39,7 +39,7 @@ def _result_sheet(tables: Tables, results: DataFrame) -> DataFrame:
         "units",
         day_of("result_date").alias("result_date"),
     )
-    return named_patients(tables).join(sheet, "patient_id").orderBy("patient_id", "lab_result_id")
+    return with_patient_name(sheet, tables).orderBy("patient_id", "lab_result_id")
 
 
 def patient_lab_results(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,14 +67,14 @@ def results_for_test(spark: SparkSession, source: Source, *, test_code: str = DE
     tables = Tables(spark, source)
     keys = ["patient_id", "lab_test_id", "test_code", "result_value", "units"]
     values = _results_of(tables, test_code).groupBy(*keys).agg(F.max("result_date").alias("result_date"))
-    return named_patients(tables).join(values, "patient_id").orderBy(F.desc_nulls_first("result_date"), *keys)
+    return with_patient_name(values, tables).orderBy(F.desc_nulls_first("result_date"), *keys)
 
 
 def latest_result_for_test(spark: SparkSession, source: Source, *, test_code: str = DEFAULT_TEST_CODE) -> DataFrame:
     """Each patient's most recent result of the tests with one code."""
     tables = Tables(spark, source)
     latest = _latest_per_patient(_results_of(tables, test_code)).drop("lab_result_id")
-    return named_patients(tables).join(latest, "patient_id").orderBy(F.desc_nulls_last("result_date"), "patient_id")
+    return with_patient_name(latest, tables).orderBy(F.desc_nulls_last("result_date"), "patient_id")
 
 
 def lab_turnaround(spark: SparkSession, source: Source) -> DataFrame:

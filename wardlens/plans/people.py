@@ -11,6 +11,16 @@ def named_patients(tables: Tables, name: Column | None = None) -> DataFrame:
     return tables["patient"].select("patient_id", (full_name() if name is None else name).alias("patient_name"))
 
 
+def with_patient_name(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows of registered patients, led by ``patient_id`` and the full name.
+
+    This is for rows of which one patient can have many. They are the left side of the join, because a merge
+    join holds the right side's rows of a key in memory.
+    """
+    others = [name for name in rows.columns if name != "patient_id"]
+    return rows.join(named_patients(tables), "patient_id").select("patient_id", "patient_name", *others)
+
+
 def named_doctors(tables: Tables, name: Column | None = None) -> DataFrame:
     """``doctor_id`` and ``doctor_name``, which is the full name unless another form is given."""
     return tables["doctor"].select("doctor_id", (full_name() if name is None else name).alias("doctor_name"))

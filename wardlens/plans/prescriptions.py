@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.conventions import EXTRACT_DATE
 from wardlens.functions.dates import calendar_days
 from wardlens.operators.intervals import merge_intervals
-from wardlens.plans.people import named_patients
+from wardlens.plans.people import with_patient_name
 from wardlens.sources.tables import Source, Tables
 
 
@@ -32,7 +32,7 @@ def active_prescriptions(spark: SparkSession, source: Source, *, as_of: date = E
     tables = Tables(spark, source)
     in_force = tables["prescription"].where(F.lit(as_of).between(F.col("start_date"), F.col("end_date")))
     return (
-        in_force.join(named_patients(tables), "patient_id")
+        with_patient_name(in_force, tables)
         .orderBy("patient_id", "prescription_id")
         .select("patient_id", "patient_name", "med_id", "dosage", "freq", "notes")
     )

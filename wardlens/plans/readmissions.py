@@ -10,7 +10,7 @@ from wardlens.functions.dates import calendar_days, day_of, midnight, month_of,
 from wardlens.operators.graphs import find_roots, with_tree_sizes
 from wardlens.operators.ordered import OrderedGroups
 from wardlens.plans.departments import sum_by_department
-from wardlens.plans.people import named_patients
+from wardlens.plans.people import with_patient_name
 from wardlens.sources.tables import Source, Tables
 
 
@@ -46,8 +46,7 @@ def _successive_stays(tables: Tables, admissions: DataFrame, wanted: Column) ->
         )
         .where(wanted)
     )
-    named = named_patients(tables).join(gaps, "patient_id")
-    return named.orderBy("patient_id", "admit_date", "admission_id").drop("admission_id")
+    return with_patient_name(gaps, tables).orderBy("patient_id", "admit_date", "admission_id").drop("admission_id")
 
 
 def link_readmissions(admissions: DataFrame, under_days: int, *, only: Column | bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from wardlens.functions.money import MONEY, money_or_zero
 from wardlens.operators.intervals import sum_in_ranges
 from wardlens.operators.joins import lookup
 from wardlens.operators.ranking import first_n_per_key
-from wardlens.plans.people import named_patients
+from wardlens.plans.people import with_patient_name
 from wardlens.sources.tables import Source, Tables
 
 
@@ -61,7 +61,7 @@ def costliest_admissions(spark: SparkSession, source: Source, *, limit: int = 20
     Stays whose treatments all lack a cost come first.
     """
     tables = Tables(spark, source)
-    stays = named_patients(tables).join(_treated_stays(tables), "patient_id")
+    stays = with_patient_name(_treated_stays(tables), tables)
     return stays.orderBy(F.desc_nulls_first("total_treatment_cost"), "admission_id").limit(limit)
 
 
@@ -70,7 +70,7 @@ def costliest_admission_per_patient(spark: SparkSession, source: Source, *, limi
     tables = Tables(spark, source)
     costliest_first = [F.desc_nulls_last("total_treatment_cost"), F.asc("admission_id")]
     costliest = first_n_per_key(_treated_stays(tables), ["patient_id"], costliest_first, 1).drop("place")
-    return named_patients(tables).join(costliest, "patient_id").orderBy(*costliest_first).limit(limit)
+    return with_patient_name(costliest, tables).orderBy(*costliest_first).limit(limit)
 
 
 def complex_admissions(
@@ -87,9 +87,7 @@ def complex_admissions(
         .where(F.col("has_all"))
     )
     return (
-        tables["admission"]
-        .join(complete, "admission_id", "left_semi")
-        .join(named_patients(tables), "patient_id")
+        with_patient_name(tables["admission"].join(complete, "admission_id", "left_semi"), tables)
         .select("admission_id", "patient_id", "patient_name")
         .orderBy("patient_id", "admission_id")
     )

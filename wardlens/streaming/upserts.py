@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import ADMITTED
+from wardlens.operators.frames import compacted
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.beds import room_occupancy
 from wardlens.sources.changes import DELETE, changes_to, malformed, well_formed
@@ -33,7 +34,7 @@ def stream_invoice_upserts(
     quarantine.create(changes_to(no_rows(spark, CHANGE_FEED), INVOICE))
 
     def apply(judged: DataFrame, version: int) -> None:
-        quarantine.apply(as_changes(malformed(judged), sequence=version), version)
+        quarantine.apply(as_changes(malformed(judged).dropDuplicates(["change_id"]), sequence=version), version)
         invoices.apply(_deciding(well_formed(judged, INVOICE), INVOICE), version)
 
     run_batches(changes_to(read_stream(spark, source, CHANGE_FEED, pace), INVOICE), apply, output, pace)
@@ -53,7 +54,7 @@ def stream_bed_occupancy(
     stays = LiveTable(output / "stays", ["admission_id"])
     occupancy = LiveTable(output / "occupancy", ["room_id"])
     tracked = ["admission_id", "room_id", "status"]
-    stays.create(tables["admission"].where(F.col("status") == ADMITTED).select(*tracked))
+    stays.create(compacted(tables["admission"].where(F.col("status") == ADMITTED).select(*tracked)))
     occupancy.create(room_occupancy(tables))
 
     def apply(typed: DataFrame, version: int) -> None:
