@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.building import rows
-from tests.comparing import rows_of
+from tests.comparing import duckdb_over, rows_of
 from wardlens.catalog import QUERIES
 from wardlens.cli import build_parser, execute, main
 from wardlens.sources.outputs import Published
+from wardlens.statements import duckdb_statements
 
 
 def run(spark, *argv):
@@ -22,9 +23,13 @@ def test_the_help_lists_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
-def test_the_documentation_lists_every_query():
-    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(QUERIES)
+def test_the_documentation_lists_every_query_with_its_columns(empty):
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)`.* \| (.*) \|$", page, re.MULTILINE))
+    assert set(listed) == set(QUERIES)
+    with duckdb_over(empty) as connection:
+        for name, statement in duckdb_statements().items():
+            assert listed[name] == ", ".join(connection.sql(statement).columns), name
 
 
 def test_a_report_is_printed(spark, extracts, capsys):

@@ -25,6 +25,7 @@ def forecast_department_demand(
 
     The forecast knows only the time before those days. It is the department's recent weekly demand, smoothed
     exponentially, times the weekday's share of a week. Small departments borrow that share from the hospital.
+    To look ahead, set ``as_of`` to a future day; ``actual`` then shows what is booked so far.
     """
     tables = Tables(spark, source)
     start, last = as_of - timedelta(days), as_of - timedelta(1)
