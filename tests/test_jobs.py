@@ -61,6 +61,12 @@ def test_a_load_fails_on_a_missing_column(spark, extracts):
         load_tables(spark, source)
 
 
+def test_a_load_does_not_silently_lose_the_good_twin_of_a_rejected_key(spark, extracts, tmp_path):
+    source = extracts(room=rows("room_id ward", (1, "ICU"), (1, "x" * 51)))
+    with pytest.raises(ValueError, match="rows of room do not add up"):
+        load_tables(spark, source, tmp_path / "out")
+
+
 def test_every_stored_report_is_the_report_run_alone(spark, odd, tmp_path):
     counts = dict(rows_of(run_report_suite(spark, odd, tmp_path)))
     stored, statements = Published(spark, tmp_path), duckdb_statements()
