@@ -2,15 +2,17 @@
 
 import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.folders import Folder, FreshFolder
 
 _SCOPE: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", default=None)
+_Arguments = ParamSpec("_Arguments")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -33,9 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     columnar and has a measured size, which Spark then uses to choose joins. It lasts until the application
     ends, or until the enclosing :func:`scratch_scope` does.
     """
+    return _write(rows, _SCOPE.get())
+
+
+def _write(rows: DataFrame, scope: list[FreshFolder] | None) -> DataFrame:
     folder = FreshFolder(shared_folder(rows.sparkSession), "wardlens-scratch")
     folder.remove_on_exit()
-    if (scope := _SCOPE.get()) is not None:
+    if scope is not None:
         scope.append(folder)
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -52,3 +58,15 @@ def scratch_scope() -> Iterator[None]:
         _SCOPE.reset(token)
         for folder in made:
             folder.remove()
+
+
+def settled(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """For a function of many passes: materialize its result, and remove the tables that it made on the way."""
+
+    @functools.wraps(build)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        enclosing = _SCOPE.get()
+        with scratch_scope():
+            return _write(build(*arguments, **options), enclosing)
+
+    return run
