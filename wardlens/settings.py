@@ -29,3 +29,6 @@ CONCURRENT_WRITES = Setting("spark.wardlens.concurrentWrites", 6)
 
 # How many micro-batches a live table collects before it is rewritten.
 BATCHES_PER_SNAPSHOT = Setting("spark.wardlens.batchesPerSnapshot", 20)
+
+# The most rows, of two longs each, that a sieve broadcasts.
+SIEVE_SLOTS = Setting("spark.wardlens.sieveSlots", 1 << 20)
