@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import join_group_values, lookup
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, settled
 
 _JUMPS_PER_PASS = 3
 
 
+@settled
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow the ``node`` to ``parent`` links of a forest to their ends: ``node``, ``root`` and ``depth``.
 
     Each node jumps to its ancestor's ancestor, so the passes grow with the logarithm of the greatest depth.
     Nodes that have reached their root are not written again. Roots have no link and get no row.
     """
+    return _climb(links)
+
+
+def _climb(links: DataFrame) -> DataFrame:
     # ``root`` is the furthest ancestor known so far; ``next`` repeats it until it is known to be the last.
     climbing = materialize(
         links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.col("parent").alias("next"))
@@ -48,6 +53,7 @@ def with_tree_sizes(rooted: DataFrame) -> DataFrame:
     return stack([join_group_values(rooted, sizes, ["root"]), sizes.withColumn("node", F.col("root"))])
 
 
+@settled
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``a`` to ``b`` with the lowest node they connect to: ``node``, ``root``.
 
@@ -58,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("a") != F.col("b")))
     while True:
         links = edges.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("parent"))
-        roots = find_roots(links).drop("depth")
+        roots = _climb(links).drop("depth")
         labels = roots if labels is None else stack([_moved_to_roots(labels, "root", roots), roots])
         shrunk = _moved_to_roots(_moved_to_roots(edges, "a", roots), "b", roots)
         edges = materialize(shrunk.where(F.col("a") != F.col("b")).distinct())

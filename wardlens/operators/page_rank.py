@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.frames import stack
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, settled
 
 _STEPS_PER_PASS = 7
 
@@ -17,6 +17,7 @@ _EDGES_PER_BUNDLE = 10_000
 _FINEST_TOLERANCE = 1e-9
 
 
+@settled
 def page_rank(nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank as ``node`` and ``score``, each score within a relative ``tolerance`` of the exact one.
 
