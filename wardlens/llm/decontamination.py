@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.sieve import Sieve, identity
+from wardlens.llm.documents import identity
+from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, settled
 
 

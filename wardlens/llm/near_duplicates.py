@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.shingles import MINWISE_TOKENS, SUMMARY, Resemblance
-from wardlens.llm.sieve import Sieve
 from wardlens.llm.tasks import map_groups, map_texts, utf8
 from wardlens.operators.frames import stack
 from wardlens.operators.graphs import connected_components
 from wardlens.operators.joins import join_group_values, lookup
+from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, settled
 
 RECALL = 0.9999

@@ -20,11 +20,12 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.sieve import Sieve, identity
+from wardlens.llm.documents import identity
 from wardlens.llm.suffix_array import TEXT_START, bucket_groups, cut_stretches, maximal_groups
 from wardlens.llm.tasks import map_groups, map_texts, utf8
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import join_group_values
+from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, settled
 
 MIN_BYTES = 400

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.deobfuscation import Decoder, fit_decoder, restored_text
-from wardlens.llm.sieve import Sieve
 from wardlens.llm.tasks import map_texts
+from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, scratch_scope
 
 _STEM_LETTERS = range(3, 9)
