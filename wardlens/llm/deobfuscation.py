@@ -39,7 +39,7 @@ LOOKALIKES = {
 
 # Costs are negative natural logarithms of the chance that a writer does this.
 _LOOKALIKE_COST = 2.0
-_STRAY_SYMBOL_COST = 7.0
+_STRAY_SYMBOL_COST = 11.0
 _CLOSING_MARK_COST = 0.5
 _DOUBLING_COST = 7.0
 _STRETCHING_COST = 0.3
@@ -125,13 +125,14 @@ def _readings(piece: str, position: int) -> list[tuple[str, float]]:
     if character in _GAP_READINGS:
         return [*_GAP_READINGS[character]]
     if character in LOOKALIKES:
-        closing = character in "!*" and not following.isalpha()
+        ornament = not character.isdigit() and character * 3 in piece[position - 2 : position + 3]
+        closing = ornament or character in "!*" and not following.isalpha()
         readings = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[character]]
         readings.append((" ", _CLOSING_MARK_COST if closing else _STRAY_SYMBOL_COST))
     else:
         readings = [(character, 0.0)]
     if character == piece[position - 1]:
-        stretched = character in LOOKALIKES or character in (piece[position - 2], following)
+        stretched = character in (piece[position - 2], following)
         readings.append(("", _STRETCHING_COST if stretched else _DOUBLING_COST))
     return readings
 

@@ -22,7 +22,8 @@ _STEM_LETTERS = range(3, 9)
 _LONGEST_TERM = 40
 _MIN_TOXIC_EXAMPLES = 2
 _TERMS_PER_EXAMPLE = 64
-_FITTING_STEPS = 60
+# Stopping early leaves credit with each of several terms that tend to occur together.
+_FITTING_STEPS = 15
 # Imagined clean examples of every term. They wear down the terms that only ever accompany a better explanation.
 _PRIOR_EXAMPLES = 1.0
 _NEGLIGIBLE_CHANCE = 0.05
