@@ -1,12 +1,13 @@
 """Extracting the article of a web page by scoring its tree.
 
-Every paragraph earns points for its length and its commas and passes them to its ancestors, fewer to the farther
-ones. A container's points are discounted by the share of its text that is in links. The best container is kept
-together with those of its siblings that look like a part of the same article.
+Every paragraph earns points for the length and the commas of its text outside links, and passes them to its ancestors,
+fewer to the farther ones. A container's points are discounted by the share of its text that is in links. The best
+container is kept together with those of its siblings that look like a part of the same article.
 """
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,18 +76,30 @@ def _is_furniture(element: Element, in_article: bool, wraps_page: bool) -> bool:
     return not wraps_page and bool(words & _FURNITURE_WORDS or "header" in words and not in_article)
 
 
+def _points(text: str) -> float:
+    """One for being a paragraph, one per comma and one for each of up to three hundreds of characters."""
+    return min(len(text) / _FULL_PARAGRAPH, 1) + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
+
+
+class _Block(NamedTuple):
+    element: int
+    text: str
+    points: float
+
+
 class _ScoredTree:
     """The lists hold one value per element of the page."""
 
     def __init__(self, page: Page):
         self._elements = page.elements
         dropped, linked = self._inherited_marks(page)
-        self._blocks: list[tuple[int, str]] = []
+        self._blocks: list[_Block] = []
         letters, link_letters = [0] * len(dropped), [0] * len(dropped)
         for block in page.blocks:
             shown = [(number, text) for number, text in block if not dropped[number]]
             if joined := tidy("".join(text for _, text in shown)):
-                self._blocks.append((self._elements[shown[0][0]].block, joined))
+                unlinked = tidy("".join(text for number, text in shown if not linked[number]))
+                self._blocks.append(_Block(self._elements[shown[0][0]].block, joined, _points(unlinked)))
                 for number, text in shown:
                     letters[number] += len(text.strip())
                     link_letters[number] += len(text.strip()) * linked[number]
@@ -100,7 +113,7 @@ class _ScoredTree:
         kept = [ROOT in chosen]
         for number, element in enumerate(self._elements[1:], 1):
             kept.append(number in chosen or kept[element.parent] and not self._is_link_list(number))
-        return "\n".join(text for number, text in self._blocks if kept[number])
+        return "\n".join(text for number, text, _ in self._blocks if kept[number])
 
     def _summed_up(self, values: list[int]) -> list[int]:
         """Each element's value together with those of all its descendants."""
@@ -139,9 +152,7 @@ class _ScoredTree:
             containers.append(number if is_container else containers[element.parent])
 
         points: dict[int, float] = {}
-        for number, text in self._blocks:
-            commas = sum(map(text.count, ",，、،"))
-            earned = min(len(text) / _FULL_PARAGRAPH, 1) + commas + min(len(text) / 100, 3)
+        for number, _, earned in self._blocks:
             for share in _SHARES_BY_LEVEL:
                 number = containers[number]
                 points[number] = points.get(number, 0) + share * earned
