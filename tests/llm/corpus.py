@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +49,12 @@ def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_statement(result: DataFrame, statement: str, **tables: DataFrame) -> None:
+    """The columns of ``result`` that a DuckDB statement over ``tables`` has hold the same rows."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
+        expected = connection.sql(statement)
+        assert in_any_order(result.select(*expected.columns).collect()) == in_any_order(expected.fetchall())
