@@ -86,8 +86,9 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(texts, min_length):
 def test_sparse_buckets_cover_what_all_windows_cover(texts, anchor_length, slack):
     window, buckets = anchor_length + slack, defaultdict(list)
     for number, stretches in enumerate(cut_stretches(texts, window, anchor_length)):
-        for start, length, lead, anchor, _ in stretches:
-            buckets[anchor].append((texts[number][start : start + length], lead, number, start + lead))
+        for first, length, lead, anchor, _, times in stretches:
+            for start in itertools.islice(itertools.count(first, length - window + 1), times):
+                buckets[anchor].append((texts[number][start : start + length], lead, number, start + lead))
     marks = [[False] * len(text) for text in texts]
     for bucket in buckets.values():
         for lead, length, members in bucket_groups([entry[:2] for entry in bucket], window):
@@ -102,6 +103,7 @@ def test_cuts_equal_brute_force_also_when_buckets_overflow(spark, bucket_size):
     rows = [*enumerate(patchwork(1, 25)), (30, None), (31, ""), (32, "x" * 25), (33, "y" * 24), (34, "abc" * 40)]
     rows += [(None, prose("no id", 9)), (35, twice), (35, twice), (36, prose("one", 9)), (36, prose("other", 9))]
     rows += [(37, prose("long", 12_000)), (38, "«" + prose("long", 12_000)[31_000:33_500] + "»")]
+    rows += [(39, f"<{'z' * 200_000}>")]
     rows += [(40 + number, f"{prose(number, 3)} {prose('hot', 6)} {prose(-number, 3)}") for number in range(1, 30)]
     result = cut_repeats(with_clashing_columns(documents(spark, rows)), min_bytes=24, bucket_size=bucket_size)
     found = [(row.doc_id, row.n_bytes, len(row.spans), bytes(row.remainder)) for row in result.collect()]
@@ -124,7 +126,14 @@ def test_groups_have_their_full_length_and_all_occurrences(spark):
 def test_cutting_keeps_columns_and_whole_characters_and_drops_emptied_documents(spark):
     passage = prose("passage", 90)
     # Both pairs of letters share a byte, which the repeat takes with it.
-    rows = [(1, f"one é{passage}ä end"), (2, f"two ©{passage}ö stop"), (3, f" {passage}"), (4, None), (5, ""), (6, "ok")]
+    rows = [
+        (1, f"one é{passage}ä end"),
+        (2, f"two ©{passage}ö stop"),
+        (3, f" {passage}"),
+        (4, None),
+        (5, ""),
+        (6, "ok"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     result = drop_repeated_passages(docs)
     kept = result.collect()

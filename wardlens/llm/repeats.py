@@ -32,7 +32,7 @@ MIN_BYTES = 400
 BUCKET_SIZE = 10_000
 
 _SPANS = "array<struct<start: int, end: int>>"
-_STRETCHES = "array<struct<start: int, length: int, lead: int, anchor: bigint, content: bigint>>"
+_STRETCHES = "array<struct<start: int, length: int, lead: int, anchor: bigint, content: bigint, times: int>>"
 
 
 def cut_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -60,10 +60,11 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucke
     """
     touched, untouched = _with_spans(docs, min_bytes, bucket_size)
     was_cut = F.size("spans") > 0
+    text = F.when(was_cut, F.col("left")).otherwise(F.col("row.text"))
     shortened = (
         touched.withColumn("left", map_texts(_joined_characters, "string", "row.text", F.col("spans")))
         .where(~was_cut | F.col("left").rlike(r"\S"))
-        .select(F.col("row").withField("text", F.when(was_cut, F.col("left")).otherwise(F.col("row.text"))).alias("row"))
+        .withColumn("row", F.col("row").withField("text", text))
     )
     return untouched.select("row.*").union(shortened.select("row.*"))
 
@@ -82,20 +83,8 @@ def maximal_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size:
     """
     texts = _texts(docs)
     pieces = materialize(_locate(texts, min_bytes, _anchor_lengths(min_bytes), bucket_size, lambda spans: spans))
-    reach = F.max("end").over(Window.partitionBy("id").orderBy("start"))
-    per_text = _merged(pieces.withColumn("end", reach), F.collect_set("start").alias("starts"))
-    start = F.col("start")
-    end = F.filter("spans", lambda span: span["end"] > start)[0]["end"]
-    before = F.when(start == 0, TEXT_START).otherwise(F.conv(F.hex(_bytes(start - 1, 1)), 16, 10).cast("int"))
-    places = texts.join(per_text, "id").select("id", "data", "spans", F.explode("starts").alias("start"))
-    places = materialize(
-        places.select("id", "start", end.alias("end"), before.alias("before"), F.md5(_bytes(start, min_bytes)).alias("head"))
-    )
-
-    diverse = (F.min("before") != F.max("before")) | (F.min("before") == TEXT_START)
-    heads = places.groupBy("head").agg(diverse.alias("diverse")).where("diverse").select("head")
-    wanted = join_group_values(places, heads, ["head"]).distinct().withColumn("length", F.col("end") - start)
-    suffixes = materialize(_fetch(texts, wanted).withColumn("variant", F.xxhash64("data", "before")))
+    suffixes = _fetch(texts, _left_diverse_starts(texts, pieces, min_bytes))
+    suffixes = materialize(suffixes.withColumn("variant", F.xxhash64("data", "before")))
     variants = suffixes.groupBy("head", "variant", "data", "before").count()
     groups = map_groups(
         variants,
@@ -107,6 +96,23 @@ def maximal_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size:
     return found.select("group_id", "length", "occurrences", "doc_id", "start")
 
 
+def _left_diverse_starts(texts: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """Where pieces start with a window (``head``) that is not always preceded alike, and how far their span runs."""
+    start = F.col("start")
+    length = F.filter("spans", lambda span: span["end"] > start)[0]["end"] - start
+    before = F.when(start == 0, TEXT_START).otherwise(F.conv(F.hex(_bytes(start - 1, 1)), 16, 10).cast("int"))
+    per_text = pieces.groupBy("id").agg(F.collect_set("start").alias("starts")).join(_merged(pieces), "id")
+    places = materialize(
+        texts.join(per_text, "id")
+        .withColumn("start", F.explode("starts"))
+        .withColumns({"length": length, "before": before, "head": F.md5(_bytes(start, window))})
+        .select("id", "start", "length", "before", "head")
+    )
+    diverse = (F.min("before") != F.max("before")) | (F.min("before") == TEXT_START)
+    heads = places.groupBy("head").agg(diverse.alias("diverse")).where("diverse").select("head")
+    return join_group_values(places, heads, ["head"]).distinct()
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("id"), utf8("text").alias("data"), F.lit(1).alias("copies"))
 
@@ -129,7 +135,8 @@ def _locate(
     ``condense`` may shorten the spans found in a stretch before they are handed to all of its copies.
     """
     cut = functools.partial(cut_stretches, window=window, anchor_length=anchor_lengths[0])
-    shared = _recurring(texts.select("id", "copies", F.inline(map_texts(cut, _STRETCHES, "data"))))
+    stretches = texts.select("id", "copies", F.inline(map_texts(cut, _STRETCHES, "data")))
+    shared = _recurring(stretches.withColumn("copies", F.col("copies") * F.col("times")))
     variants = shared.groupBy("anchor", "content").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("id", "start", "length", "lead")).alias("first")
     )
@@ -142,12 +149,15 @@ def _locate(
     found = map_groups(buckets, ["anchor"], scan, f"anchor bigint, content bigint, spans {_SPANS}")
     found = found.select("anchor", "content", F.inline(condense(F.col("spans"))))
     if not variants.where(overfull).isEmpty():
-        crowd = _fetch(texts, variants.where(overfull)).select(F.struct("anchor", "content").alias("id"), "data", "copies")
-        deeper = _locate(materialize(crowd), window, anchor_lengths[1:], bucket_size, condense)
+        crowd = _fetch(texts, variants.where(overfull))
+        crowd = materialize(crowd.select(F.struct("anchor", "content").alias("id"), "data", "copies"))
+        deeper = _locate(crowd, window, anchor_lengths[1:], bucket_size, condense)
         found = found.union(deeper.select("id.*", "start", "end"))
 
-    placed = shared.select("anchor", "content", "id", F.col("start").alias("origin")).join(found, ["anchor", "content"])
-    return placed.select("id", *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    placed = shared.withColumnRenamed("start", "origin").join(found, ["anchor", "content"])
+    turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    origin = F.col("origin") + F.col("turn") * (F.col("length") - window + 1)
+    return turns.select("id", *((origin + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
 @settled
@@ -192,12 +202,18 @@ def _hull(spans: Column) -> Column:
     return F.array(F.struct(F.array_min(spans["start"]).alias("start"), F.array_max(spans["end"]).alias("end")))
 
 
-def _merged(pieces: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per ``id``, the maximal ``spans`` under pieces whose ends rise with their starts."""
-    ordered = pieces.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"), *aggregates)
-    opening = F.filter("spans", lambda span, i: F.coalesce(span["start"] > F.get("spans", i - 1)["end"], F.lit(True)))
-    closing = F.filter("spans", lambda span, i: F.coalesce(span["end"] < F.get("spans", i + 1)["start"], F.lit(True)))
-    return ordered.withColumn("spans", F.zip_with(opening, closing, lambda one, last: one.withField("end", last["end"])))
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Per ``id``, the maximal ``spans`` under its pieces."""
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("id", "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
 
 
 @settled

@@ -14,23 +14,27 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def cut_stretches(texts: list[bytes], window: int, anchor_length: int) -> Iterator[list[tuple]]:
-    """For each text, its stretches as ``(start, length, lead, anchor, content)``.
+    """For each text, its stretches as ``(start, length, lead, anchor, content, times)``.
 
     The anchor of a window of ``window`` bytes is its substring of ``anchor_length`` bytes with the lowest rolling
     hash, so equal windows have equal anchors at equal offsets. A stretch is the text under consecutive windows that
-    share one anchor, which begins ``lead`` bytes into it. ``anchor`` and ``content`` are hashes of the two.
+    share one anchor, which begins ``lead`` bytes into it. ``anchor`` and ``content`` are hashes of the two. In
+    periodic text one stretch follows itself many ``times``, and is listed once.
     """
     powers = np.cumprod(np.full(_BLOCK_WINDOWS + window, _BASE, np.uint64))
     for text in texts:
-        stretches = []
+        stretches, previous = [], None
         for origin in range(0, len(text) - window + 1, _BLOCK_WINDOWS):
             block = text[origin : origin + _BLOCK_WINDOWS + window - 1]
             anchors = _anchor_positions(block, window, anchor_length, powers)
             firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
             for first, stop, at in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
-                content, anchor = block[first : stop + window - 1], block[at : at + anchor_length]
-                stretches.append((origin + first, len(content), at - first, _hash(anchor), _hash(content)))
-        yield stretches
+                if (content := block[first : stop + window - 1]) != previous:
+                    anchor = block[at : at + anchor_length]
+                    stretches.append([origin + first, len(content), at - first, _hash(anchor), _hash(content), 0])
+                stretches[-1][-1] += 1
+                previous = content
+        yield [tuple(stretch) for stretch in stretches]
 
 
 def _hash(data: bytes) -> int:
