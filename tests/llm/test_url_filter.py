@@ -6,12 +6,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_matches_statement, table, with_clashing_columns
+from wardlens.llm.__main__ import main
 from wardlens.llm.globs import NO_MATCH, GlobAutomaton, literal
-from wardlens.llm.queries import SITE_RULES, read_table, url_verdicts
+from wardlens.llm.queries import SITE_RULES, read_table
 from wardlens.llm.statements import URL_VERDICTS
 from wardlens.llm.url_filter import ALLOW, BLOCK, Pattern, SiteRule, judge_urls
 
-AS_REGEX = {"a": "a", "é": "é", "/": "/", "?": "[^/]", "[a-c_]": "[a-c_]", "*b": "[^/]*b", "**?": ".*[^/]", r"\?": r"\?"}
+AS_REGEX = {
+    "a": "a",
+    "é": "é",
+    "/": "/",
+    "?": "[^/]",
+    "[a-c_]": "[a-c_]",
+    "*b": "[^/]*b",
+    "**?": ".*[^/]",
+    r"\?": r"\?",
+}
 
 
 def pages(spark, rows):
@@ -19,7 +29,10 @@ def pages(spark, rows):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(list(AS_REGEX)), max_size=5), max_size=40), st.lists(st.text("abé😀/?", max_size=6)))
+@given(
+    st.lists(st.lists(st.sampled_from(list(AS_REGEX)), max_size=5), max_size=40),
+    st.lists(st.text("abé😀/?", max_size=6)),
+)
 def test_the_automaton_agrees_with_trying_each_pattern(patterns, texts):
     regexes = ["".join(map(AS_REGEX.get, parts)) for parts in patterns]
     expected = [next((i for i, regex in enumerate(regexes) if re.fullmatch(regex, text)), NO_MATCH) for text in texts]
@@ -66,5 +79,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert judge_urls(pages(spark, [])).isEmpty()
 
 
-def test_the_sample_pages_equal_the_statement(spark, medium):
-    assert_matches_statement(url_verdicts(spark, medium), URL_VERDICTS, pages=read_table(spark, medium, "pages"))
+def test_the_command_writes_what_the_statement_says_of_the_sample_pages(spark, medium, tmp_path):
+    main(["url_verdicts", medium, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_statement(written, URL_VERDICTS, pages=read_table(spark, medium, "pages"))

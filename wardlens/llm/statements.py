@@ -30,7 +30,7 @@ SELECT
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 
-# The first five columns of ``url_verdicts``.
+# The result of ``url_verdicts``.
 URL_VERDICTS = r"""
 WITH rules (says, site, prefix) AS (
     VALUES
@@ -45,7 +45,14 @@ parts AS (
         page_id,
         split_part(split_part(if(contains(url, '://'), url[strpos(url, '://') + 3 :], ''), '#', 1), '?', 1) AS rest,
         translate(split_part(rest, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-        rest[length(host) + 1 :] AS path
+        rest[length(host) + 1 :] AS path,
+        [
+            '*[.-]' || word || '[.-]**'
+            FOR word IN string_split('ads adserver adult bets betting casino pills poker porn spam viagra xxx', ' ')
+            IF regexp_matches(host, '(^|[.-])' || word || '[.-]')
+        ] || [
+            '*/**.' || suffix FOR suffix IN ['apk', 'dmg', 'exe', 'iso', 'msi', 'torrent'] IF path LIKE '%.' || suffix
+        ] AS unwanted
     FROM pages
 )
 SELECT
@@ -53,12 +60,8 @@ SELECT
     host,
     path,
     site || prefix AS rule,
-    CASE
-        WHEN says IS NOT NULL THEN says
-        WHEN regexp_matches(host, '(^|[.-])(ads|adserver|adult|bets|betting|casino|pills|poker|porn|spam|viagra|xxx)[.-]')
-            OR regexp_matches(path, '\.(apk|dmg|exe|iso|msi|torrent)$') THEN 'block'
-        ELSE 'allow'
-    END AS verdict
+    coalesce(says, if(len(unwanted) > 0, 'block', 'allow')) AS verdict,
+    if(says IS NULL, unwanted[1], NULL) AS pattern
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

@@ -27,6 +27,8 @@ from wardlens.llm.warc_records import (
     parse_response,
     split_records,
 )
+from wardlens.operators.frames import compacted
+from wardlens.sources.scratch import materialize, scratch_scope
 
 MAX_RECORD_BYTES = 256 << 20
 
@@ -84,8 +86,17 @@ def write_archives(derived: DataFrame, folder: str) -> None:
     rows.write.partitionBy("warc_type").text(folder, compression="gzip", lineSep=RECORD_END)
 
 
+def convert_archives(spark: SparkSession, path: str, folder: str) -> None:
+    """Write the derivatives of WARC files to ``records`` in a new folder, and what could not be read to ``errors``."""
+    with scratch_scope():
+        derived = materialize(derive_records(read_archives(spark, path)))
+        write_archives(derived, f"{folder}/records")
+        errors = derived.select("path", "position", F.coalesce("read_error", "error").alias("error"))
+        compacted(errors.where(F.col("error").isNotNull())).write.parquet(f"{folder}/errors")
+
+
 def _split_files(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    row_type = pa.struct({"path": pa.string(), "position": pa.int64(), "record": pa.binary(), "read_error": pa.string()})
+    row_type = pa.struct(dict(path=pa.string(), position=pa.int64(), record=pa.binary(), read_error=pa.string()))
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
