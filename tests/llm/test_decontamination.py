@@ -56,7 +56,15 @@ def test_any_two_substitutions_in_a_window_are_tolerated_and_three_are_not(spark
 def test_odd_rows_equal_brute_force(spark):
     chance, short = random.Random(1), prose("short", 8)
     items = [(number, prose(number, 40)) for number in range(5)]
-    items += [(5, None), (6, ""), (7, "too few words"), (8, short), (None, prose("no id", 20)), items[0], (9, "ha " * 15)]
+    items += [
+        (5, None),
+        (6, ""),
+        (7, "too few words"),
+        (8, short),
+        (None, prose("no id", 20)),
+        items[0],
+        (9, "ha " * 15),
+    ]
     rows = [(1, None), (2, ""), (3, "too few words"), (4, f"So: {short.upper()}!"), (5, short.rpartition(" ")[0])]
     rows += [(None, prose("no id", 20)), (6, items[1][1]), (6, items[1][1]), (7, "ha " * 30)]
     rows.append((8, f"{prose('long', 30_000)} {items[2][1]}"))
@@ -64,7 +72,9 @@ def test_odd_rows_equal_brute_force(spark):
         start = chance.randrange(25)
         quoted = [word if chance.random() < 0.85 else "x" for word in words(doc_id % 5, 40)[start : start + 22]]
         rows.append((doc_id, f"{prose(doc_id, doc_id % 7)} {', '.join(quoted)} {prose(-doc_id, doc_id % 3)}"))
-    found = benchmark_overlaps(with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark(spark, items)))
+    found = benchmark_overlaps(
+        with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark(spark, items))
+    )
     assert in_any_order(found.collect()) == in_any_order(overlaps_by_brute_force(rows, items))
 
 

@@ -34,7 +34,9 @@ def test_profiles_and_distances_equal_brute_force(spark, profiles):
     expected = {lang: profile_by_brute_force(text, SIZE) for lang, text in TRAINING.items()}
     assert {lang: profiles.profile(lang) for lang in profiles.languages} == expected
 
-    texts = [f"{prose(count, count, syllables).title()}, 42!" for syllables in LANGUAGES.values() for count in (1, 9, 99)]
+    texts = [
+        f"{prose(count, count, syllables).title()}, 42!" for syllables in LANGUAGES.values() for count in (1, 9, 99)
+    ]
     for row in identify_language(documents(spark, enumerate(texts)), profiles, document_size=40).collect():
         own = profile_by_brute_force(texts[row.doc_id], 40)
         distance, lang = min(

@@ -60,7 +60,9 @@ def test_sketches_rule_out_no_link_and_most_other_pairs():
     texts.sort(key=lambda text: len(shingles(text)))
     sets, resemblance = [shingles(text) for text in texts], Resemblance()
     sizes, _, _, sketches = zip(*resemblance.summaries([text.encode() for text in texts]))
-    proposed = {(a, b) for a, partners in resemblance.possible_partners(np.array(sizes), sketches, []) for b in partners}
+    proposed = {
+        (a, b) for a, partners in resemblance.possible_partners(np.array(sizes), sketches, []) for b in partners
+    }
     pairs = itertools.combinations(range(len(texts)), 2)
     links = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
     assert links <= proposed
@@ -81,7 +83,14 @@ def test_more_recall_takes_more_trees():
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     original = words("original", 100)
-    rows = [(3, " ".join(original)), (2, edited(original, 1, 1)), (4, "twice"), (4, "twice"), (5, None), (None, "twice")]
+    rows = [
+        (3, " ".join(original)),
+        (2, edited(original, 1, 1)),
+        (4, "twice"),
+        (4, "twice"),
+        (5, None),
+        (None, "twice"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     result = drop_near_duplicates(docs)
     kept = result.collect()

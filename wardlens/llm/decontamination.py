@@ -90,11 +90,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     texts = docs.select(identity().alias("id"), "text")
     doc_seeds = _seeds(texts.withColumn("words", _words()), "id", overlap.masks)
     hits = Sieve(item_seeds.select("seed"), keys_per_slot=1).suspects(doc_seeds, F.col("seed")).join(item_seeds, "seed")
-    alignments = hits.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"))
-    alignments = materialize(alignments.agg(F.min("item_position").alias("first"), F.max("item_position").alias("last")))
+    lined_up = hits.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"))
+    alignments = materialize(lined_up.agg(F.min("item_position").alias("first"), F.max("item_position").alias("last")))
 
     suspects = Sieve(alignments.select("id")).suspects(texts, F.col("id")).select("id", _words().alias("doc_words"))
-    return _verified(_around_hits(alignments.join(items, "item"), overlap.window).join(suspects, "id"), overlap).distinct()
+    excerpts = _around_hits(alignments.join(items, "item"), overlap.window)
+    return _verified(excerpts.join(suspects, "id"), overlap).distinct()
 
 
 def _around_hits(alignments: DataFrame, window: int) -> DataFrame:

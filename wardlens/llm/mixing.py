@@ -111,4 +111,5 @@ def _with_rate(rows: DataFrame, rates: DataFrame, max_broadcast_bytes: int) -> D
     hot = [hashed for (hashed,) in large.take(partitions)]
     salts = F.sequence(F.lit(0), F.when(F.xxhash64("source").isin(hot), partitions - 1).otherwise(0))
     salt = F.when(F.xxhash64("row.source").isin(hot), F.pmod("draw", F.lit(partitions))).otherwise(0)
-    return rows.join(rates.select("source", "rate", F.explode(salts).alias("salt")), same_source & (salt == F.col("salt")))
+    salted_rates = rates.select("source", "rate", F.explode(salts).alias("salt"))
+    return rows.join(salted_rates, same_source & (salt == F.col("salt")))

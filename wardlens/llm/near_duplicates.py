@@ -75,13 +75,14 @@ def near_duplicate_classes(
     proposals = _propose(_own_blocks(leaves, leaf_size), sets, resemblance, _FIRST_PROPOSALS)
     classes = connected_components(stack([copies.drop("row"), _confirmed(proposals, docs, resemblance)]))
 
-    unfinished = stack([proposals.where("has_more").select("node"), leaves.where(F.col("size") > leaf_size).select("node")])
+    unfinished = stack([proposals.where("has_more"), leaves.where(F.col("size") > leaf_size)]).select("node")
     open_leaves = join_group_values(leaves, unfinished.distinct(), ["node"])
     rest = _propose(_tiles_between_classes(_classified(open_leaves, classes), leaf_size), sets, resemblance, None)
     result = _classified(summaries.select("row", "doc_id", "n_shingles"), classes)
     if not rest.isEmpty():
         bridges = _confirmed(rest, docs, resemblance, "class_a", "class_b").select("class_a", "class_b").toDF("a", "b")
-        merged = lookup(result, connected_components(bridges).toDF("component_id", "root"), "component_id", row_id="row")
+        joined_classes = connected_components(bridges).toDF("component_id", "root")
+        merged = lookup(result, joined_classes, "component_id", row_id="row")
         result = merged.withColumn("component_id", F.coalesce("root", "component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

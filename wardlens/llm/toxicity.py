@@ -54,7 +54,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_terms: int = 10_000
 ) -> ToxicityModel:
-    """Learn the character model from all texts, and the terms from those that ``labels`` marks ``toxic`` (1) or not (0).
+    """Learn the character model from all texts, and the terms from those with a ``toxic`` label of 1 or 0.
 
     At most ``max_examples`` labels are used, picked by a hash of ``doc_id``, and the ``max_terms`` terms that go with
     toxic examples most clearly are fitted. Labels that are null or have no document teach nothing. Copies of a text are
@@ -72,7 +72,8 @@ def fit_toxicity(
         )
         occurrences = examples.select("example", "toxic", F.explode(_terms(F.col("restored"))).alias("term"))
         toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        candidates = materialize(_candidates(occurrences, toxic, clean).orderBy(F.desc("evidence"), "term").limit(max_terms))
+        ranked = _candidates(occurrences, toxic, clean).orderBy(F.desc("evidence"), "term")
+        candidates = materialize(ranked.limit(max_terms))
 
         clearest = F.sort_array(F.collect_list(F.struct("evidence", "term")), asc=False)["term"]
         found = occurrences.where("toxic").join(F.broadcast(candidates), "term").groupBy("example")
@@ -114,7 +115,7 @@ def _candidates(occurrences: DataFrame, toxic: int, clean: int) -> DataFrame:
 def _fit_chances(
     term_lists: list[list[str]], counts: Mapping[str, int], toxic: int, clean: int
 ) -> tuple[dict[str, float], float]:
-    """Expectation maximization: each toxic example is credited to its terms by their chances, which follow the credit."""
+    """Expectation maximization: a toxic example is credited to its terms by their chances, which then follow suit."""
     if not term_lists:
         return {}, toxic / (toxic + clean + _PRIOR_EXAMPLES)
     terms, term_of = np.unique(np.concatenate(term_lists), return_inverse=True)

@@ -129,8 +129,9 @@ def _decompressed(content: bytes, coding: str, max_bytes: int) -> bytes:
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise MalformedRecord(f"unsupported Content-Encoding {coding}")
     has_header = content[0] == 0x1F or int.from_bytes(content[:2]) % 31 == 0 and content[0] & 0x0F == 8
+    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
     try:
-        plain = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS).decompress(content, max_bytes + 1)
+        plain = inflater.decompress(content, max_bytes + 1)
     except zlib.error as error:
         raise MalformedRecord(f"the body is not valid {coding}") from error
     if len(plain) > max_bytes:
