@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import read_extract, rows
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
+from wardlens.models.additive import fit_additive_model
 from wardlens.models.demand import forecast_department_demand
 from wardlens.models.no_shows import predict_no_shows
 from wardlens.models.segments import patient_segments
@@ -34,6 +35,22 @@ def predictions(result) -> dict:
     return {row[0]: row[-1] for row in rows_of(result)}
 
 
+@pytest.mark.parametrize("logistic", [False, True])
+def test_every_one_of_thousands_of_values_is_learned_however_rare(spark, logistic):
+    common = spark.range(500_000).selectExpr("string(id % 5000) AS reason", "id % 2 AS label")
+    examples = common.union(spark.sql("VALUES ('once', 1), (NULL, 0)"))
+    model = fit_additive_model(examples, ["reason"], F.col("label"), logistic=logistic)
+    predicted = predictions(model.predict(examples.distinct().union(spark.sql("VALUES ('unseen', 0)"))))
+    assert all(abs(predicted[str(value)] - value % 2) < 0.1 for value in range(5000))
+    assert predicted[None] < predicted["unseen"] == 0.5 < predicted["once"]
+
+
+def test_traits_that_say_the_same_do_not_count_twice(spark):
+    examples = spark.range(10_000).selectExpr("id % 2 AS one", "id % 2 AS same", "id % 5 AS other")
+    model = fit_additive_model(examples, examples.columns, F.expr("10 * one + other"), logistic=False)
+    assert all(abs(row[3] - 10 * row[0] - row[2]) < 0.05 for row in rows_of(model.predict(examples.distinct())))
+
+
 def test_no_show_probabilities_rank_and_are_calibrated(spark, medium):
     scored = predict_no_shows(spark, medium).toArrow().to_pandas().dropna()
     assert area_under_roc(scored.outcome, scored.no_show_probability) >= 0.70

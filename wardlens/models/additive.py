@@ -1,22 +1,20 @@
-"""A generalized linear model in which each value of each trait, such as ``ward=ICU``, has one effect."""
+"""An additive model in which each value of each trait, such as ``ward=ICU``, has one effect.
+
+Traits are partly free text, so the number of their values has no bound. The effects are therefore tables, which are
+joined to the rows and never collected.
+"""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.sources.scratch import materialize, scratch_scope
-
-# Traits are partly free text. Only the commonest values get an effect; the others are taken to be average.
-_MAX_EFFECTS = 1000
-_MIN_EXAMPLES_PER_EFFECT = 10
+from wardlens.sources.scratch import materialize
 
-# The ridge penalty pulls an effect towards 0 about as hard as this many examples pull it away.
-_PRIOR_EXAMPLES = 50
+# Every value starts with this many average examples, so a rare one gets a small effect.
+_PRIOR_EXAMPLES = 20
+_SWEEPS = 2
 
 
 def decade(years: Column) -> Column:
@@ -29,61 +27,43 @@ def doubling_band(amount: Column) -> Column:
     return F.when(amount >= 0, F.floor(F.log2(amount + 1)))
 
 
-def _value(trait: str) -> Column:
-    """The trait as text. Not knowing it is a value too, written as empty text."""
-    return F.expr(f"coalesce(CAST({trait} AS string), '')")
-
-
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model: the ``effects`` of each trait's values, on the scale of log-odds if ``logistic``."""
+    """Per trait, each value's departure from the ``mean``, on the scale of log-odds if ``logistic``."""
 
-    intercept: float
-    effects: Mapping[str, Mapping[str, float]]
-    logistic: bool = False
+    mean: float
+    effects: Mapping[str, DataFrame]
+    logistic: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, which is never null. Plain lookups are much cheaper than building feature vectors."""
-        score = F.lit(self.intercept)
+        """Add ``prediction``, which is never null. Null is a value like any other, and an unseen value is average."""
+        joined, departure = rows, F.lit(0.0)
         for trait, effects in self.effects.items():
-            table = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            score += F.zeroifnull(F.try_element_at(table, _value(trait)))
-        return rows.withColumn("prediction", 1 / (1 + F.exp(-score)) if self.logistic else score)
+            value, effect = f"_{trait}_value", f"_{trait}_effect"
+            joined = joined.join(effects.toDF(value, effect), F.col(trait).eqNullSafe(F.col(value)), "left")
+            departure += F.zeroifnull(effect)
+        raised = self.mean * F.exp(departure)
+        prediction = raised / (raised + (1 - self.mean)) if self.logistic else self.mean + departure
+        return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
 def fit_additive_model(examples: DataFrame, traits: Sequence[str], label: Column, *, logistic: bool) -> AdditiveModel:
     """Fit to all ``examples``. If they give nothing to tell apart, the model predicts their mean, or 0 without any.
 
-    Examples with equal traits are first reduced to their mean label and their number. That gives the same fit,
-    and the solver's passes read the combinations of traits instead of the rows.
+    This is backfitting: one trait after another explains what the others leave unexplained. Examples with equal
+    traits are reduced to one cell first, so the passes read the combinations of traits instead of the rows.
     """
-    terms = F.array(*[F.concat(F.lit(f"{trait}="), _value(trait)) for trait in traits])
-    with scratch_scope():
-        grouped = examples.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        cells = materialize(grouped.select(terms.alias("terms"), "label", "weight"))
-        overall = cells.selectExpr(
-            "sum(label * weight) / sum(weight) AS mean", "sum(weight) AS examples", "min(label) < max(label) AS varies"
-        ).first()
-        vocabulary = _common_terms(cells) if overall.varies else []
-        if not vocabulary:
-            return AdditiveModel(overall.mean or 0.0, {})
-
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        fitted = GeneralizedLinearRegression(
-            family="binomial" if logistic else "gaussian",
-            weightCol="weight",
-            regParam=_PRIOR_EXAMPLES / overall.examples,
-            tol=1e-3,
-        ).fit(materialize(encoder.transform(cells).drop("terms")))
-
-    effects: dict[str, dict[str, float]] = {}
-    for term, coefficient in zip(vocabulary, fitted.coefficients.toArray().tolist()):
-        trait, _, value = term.partition("=")
-        effects.setdefault(trait, {})[value] = coefficient
-    return AdditiveModel(fitted.intercept, effects, logistic)
-
-
-def _common_terms(cells: DataFrame) -> list[str]:
-    usage = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("uses"))
-    common = usage.where(F.col("uses") >= _MIN_EXAMPLES_PER_EFFECT).orderBy(F.desc("uses"), "term")
-    return [row.term for row in common.take(_MAX_EFFECTS)]
+    cells = materialize(examples.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
+    mean, varies = cells.selectExpr("sum(label * weight) / sum(weight)", "min(label) < max(label)").first()
+
+    def level(column: str) -> Column:
+        total = F.sum(F.col(column) * F.col("weight"))
+        smoothed = (total + _PRIOR_EXAMPLES * mean) / (F.sum("weight") + _PRIOR_EXAMPLES)
+        return F.log(smoothed / (1 - smoothed)) if logistic else smoothed
+
+    effects: dict[str, DataFrame] = {}
+    for trait in list(traits) * _SWEEPS if varies else []:
+        effects.pop(trait, None)
+        by_value = AdditiveModel(mean, effects, logistic).predict(cells).groupBy(trait)
+        effects[trait] = materialize(by_value.agg((level("label") - level("prediction")).alias("effect")))
+    return AdditiveModel(mean or 0.0, effects, logistic)

@@ -10,13 +10,14 @@ from wardlens.functions.dates import calendar_days, completed_years, day_of, mid
 from wardlens.functions.names import folded
 from wardlens.models.additive import decade, doubling_band, fit_additive_model
 from wardlens.operators.joins import lookup
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, settled
 from wardlens.sources.tables import Source, Tables
 
 # Every patient's record starts with this many no-shows, both expected and seen, so a short record says little.
 _PRIOR_NO_SHOWS = 1.5
 
 
+@settled
 def predict_no_shows(spark: SparkSession, source: Source, *, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The probability that each appointment from ``cutoff`` on is missed, learned from those before it.
 

@@ -11,7 +11,7 @@ from wardlens.functions.names import folded
 from wardlens.models.additive import decade, doubling_band, fit_additive_model
 from wardlens.operators.intervals import sum_in_ranges
 from wardlens.operators.joins import lookup
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, settled
 from wardlens.sources.tables import Source, Tables
 
 # An hour, added to every length so that a stay of no length has a logarithm.
@@ -31,6 +31,7 @@ def _days_stayed() -> Column:
     return F.when(F.col("discharge_date") >= F.col("admit_date"), elapsed_days("admit_date", "discharge_date"))
 
 
+@settled
 def predict_length_of_stay(spark: SparkSession, source: Source, *, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The days that each stay begun from ``cutoff`` on will last, learned from the stays finished before it.
 
@@ -50,6 +51,7 @@ def predict_length_of_stay(spark: SparkSession, source: Source, *, cutoff: date
     return begun.select("admission_id", "actual_days", days.alias("predicted_days"))
 
 
+@settled
 def predict_readmissions(
     spark: SparkSession,
     source: Source,
