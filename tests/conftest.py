@@ -49,7 +49,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -10,14 +10,14 @@ import pytest
 from tests.building import add_file, rows
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 from tests.stopping import stopped_while_writing
-from wardlens.jobs.feed import conform_change_feed, merge_appointment_changes
+from wardlens.jobs.feed import conform_change_feed, merge_appointment_changes, merge_change_feed
 from wardlens.jobs.load import load_tables
 from wardlens.jobs.suite import run_report_suite
 from wardlens.jobs.summary import patient_summary
 from wardlens.quality.constraints import check_foreign_keys
 from wardlens.sources.outputs import Published
 from wardlens.sources.schema import CHANGEABLE, DECLARED
-from wardlens.sources.tables import MissingColumnsError
+from wardlens.sources.tables import MissingColumnsError, Tables
 from wardlens.statements import duckdb_statements
 
 
@@ -53,12 +53,26 @@ def test_a_stopped_load_publishes_nothing_and_a_restart_finishes_it(spark, odd,
     assert version_folders(tmp_path / "patient") == ["v00000001"]
 
 
-def test_a_load_fails_on_a_missing_column(spark, extracts):
-    source = extracts()
-    (path,) = (Path(source) / "room.parquet").iterdir()
+@pytest.mark.parametrize("job", [load_tables, merge_change_feed])
+@pytest.mark.parametrize("position", [0, 1, 2])
+def test_a_job_fails_on_a_column_that_any_one_file_lacks(spark, extracts, tmp_path, job, position):
+    source = extracts(room=rows("room_id ward", (1, "ICU")))
+    for room_id in (2, 3):
+        add_file(source, "room", rows("room_id ward", (room_id, "ICU")))
+    path = sorted((Path(source) / "room.parquet").iterdir())[position]
     pq.write_table(pq.read_table(path).drop_columns("ward"), path)
-    with pytest.raises(MissingColumnsError, match="room lacks the columns ward"):
-        load_tables(spark, source)
+    with pytest.raises(MissingColumnsError, match=f"room lacks the columns ward in .*{path.name}"):
+        job(spark, source, tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        Published(spark, tmp_path / "out")
+
+
+def test_a_column_may_be_all_null_or_name_a_folder(spark, tmp_path):
+    path = add_file(tmp_path, "room", rows("room_id ward", (1, "ICU")))
+    pq.write_to_dataset(pq.read_table(path), tmp_path / "with space/room.parquet", partition_cols=["ward"])
+    assert rows_of(
+        Tables(spark, tmp_path / "with space", strict=True)["room"].select("bed_count", "ward")
+    ) == [(None, "ICU")]
 
 
 def test_a_load_does_not_silently_lose_the_good_twin_of_a_rejected_key(spark, extracts, tmp_path):

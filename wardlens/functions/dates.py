@@ -25,6 +25,11 @@ def month_of(moment: Moment) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_number(moment: Moment) -> Column:
+    """Year and month as one number, such as 202506."""
+    return F.year(day_of(moment)) * 100 + F.month(day_of(moment))
+
+
 def midnight(moment: Moment, *, days: int = 0, months: int = 0) -> Column:
     """00:00 of the day, shifted by whole months (clamped to the month's end) and then by days."""
     day = day_of(moment)
@@ -40,13 +45,9 @@ def tick() -> Column:
     return F.expr("INTERVAL 1 MICROSECOND")
 
 
-def during(moment: Moment, start: Column, end: Column) -> Column:
-    """From ``start`` up to but excluding ``end``."""
-    return (_column(moment) >= start) & (_column(moment) < end)
-
-
-def during_year(moment: Moment, year: int) -> Column:
-    return during(moment, midnight(date(year, 1, 1)), midnight(date(year + 1, 1, 1)))
+def calendar_year(year: int) -> tuple[Column, Column]:
+    """The midnights that begin and end a year."""
+    return midnight(date(year, 1, 1)), midnight(date(year + 1, 1, 1))
 
 
 def next_midnight_day(moment: Moment) -> Column:

@@ -8,17 +8,18 @@ from wardlens.operators.frames import compacted, constant_rows
 from wardlens.operators.ranking import latest_per_key
 from wardlens.sources.changes import DELETE, malformed, well_formed, with_verdict
 from wardlens.sources.outputs import Run
-from wardlens.sources.schema import APPOINTMENT, CHANGEABLE, Table
+from wardlens.sources.schema import APPOINTMENT, CHANGEABLE, DECLARED, Table
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 
-def _judged(feed: DataFrame) -> DataFrame:
+def judged_changes(feed: DataFrame) -> DataFrame:
     """The changes with their verdicts, worked out once and sorted so that each reader skips the others' row groups."""
     return materialize(with_verdict(feed).sortWithinPartitions("verdict", "target_table"))
 
 
-def _once_each(changes: DataFrame) -> DataFrame:
+def once_each(changes: DataFrame) -> DataFrame:
+    """The changes without their redeliveries."""
     return changes.dropDuplicates(["change_id"])
 
 
@@ -37,7 +38,7 @@ def conform_change_feed(spark: SparkSession, source: Source, output_dir: Locatio
     """
     tables = Tables(spark, source, strict=True)
     with Run("conform_change_feed", tables, output_dir) as run, scratch_scope():
-        judged = _judged(_once_each(tables["change_feed"]))
+        judged = judged_changes(once_each(tables["change_feed"]))
         outputs = {name: well_formed(judged, table) for name, table in CHANGEABLE.items()}
         outputs["quarantine"] = compacted(malformed(judged))
         outputs["verdicts"] = judged.select("change_id", "target_table", "verdict", "bad_column")
@@ -52,9 +53,9 @@ def merge_appointment_changes(spark: SparkSession, source: Source, output_dir: L
     """
     tables = Tables(spark, source, strict=True)
     with Run("merge_appointment_changes", tables, output_dir) as run, scratch_scope():
-        judged = _judged(tables["change_feed"].where(F.col("target_table") == APPOINTMENT.name))
-        run.store("quarantine", _once_each(malformed(judged)))
-        return run.store(APPOINTMENT.name, _merged(tables["appointment"], judged, APPOINTMENT))
+        judged = judged_changes(tables["change_feed"].where(F.col("target_table") == APPOINTMENT.name))
+        run.store("quarantine", once_each(malformed(judged)))
+        return run.store_declared(APPOINTMENT, _merged(tables["appointment"], judged, APPOINTMENT))
 
 
 def merge_change_feed(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
@@ -66,17 +67,17 @@ def merge_change_feed(spark: SparkSession, source: Source, output_dir: Location
     tables = Tables(spark, source, strict=True)
     before = tables.declared()
     with Run("merge_change_feed", tables, output_dir) as run, scratch_scope():
-        judged = _judged(tables["change_feed"])
+        judged = judged_changes(tables["change_feed"])
         outputs = before | {name: _merged(before[name], judged, table) for name, table in CHANGEABLE.items()}
-        outputs["quarantine"] = _once_each(malformed(judged))
-        after = for_each(spark, outputs, lambda name: run.store(name, outputs[name]))
+        quarantine = run.store("quarantine", once_each(malformed(judged)))
+        after = for_each(spark, outputs, lambda name: run.store_declared(DECLARED[name], outputs[name]))
 
         def counts(name: str) -> dict[str, object]:
             return {
                 "table_name": name,
                 "rows_before": before[name].count(),
                 "rows_after": after[name].count(),
-                "quarantined": after["quarantine"].where(F.col("target_table") == name).count(),
+                "quarantined": quarantine.where(F.col("target_table") == name).count(),
             }
 
         summary = list(for_each(spark, CHANGEABLE, counts).values())

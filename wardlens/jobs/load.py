@@ -12,6 +12,7 @@ from wardlens.operators.joins import lookup
 from wardlens.quality.constraints import is_overlong, overlong_columns
 from wardlens.sources.outputs import Run
 from wardlens.sources.schema import DECLARED, Table
+from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 TOO_LONG = "too_long"
@@ -47,10 +48,9 @@ def load_tables(spark: SparkSession, source: Source, output_dir: Location | None
 
 def _load(run: Run, rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> _Loaded:
     """The rejects are written first. While they are few enough to broadcast, taking them out needs no shuffle."""
-    rejected = run.store(f"{table.name}_quarantine", compacted(_rejected(rows, table, parents)))
-    accepted = rows.join(rejected, table.key, "left_anti")
-    # Files sorted by key let a lookup skip most row groups.
-    stored = run.store(table.name, accepted.sortWithinPartitions(table.key))
+    with scratch_scope():
+        rejected = run.store(f"{table.name}_quarantine", compacted(_rejected(rows, table, parents)))
+    stored = run.store_declared(table, rows.join(rejected, table.key, "left_anti"))
 
     reasons = rejected.agg(*[F.count_if(F.col("rejected_as") == name).alias(name) for name in (TOO_LONG, ORPHANED)])
     counts = {"rows_read": rows.count(), "rows_stored": stored.count(), **reasons.first().asDict()}
@@ -64,12 +64,12 @@ def _rejected(rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> Dat
         return F.struct(F.lit(reason).alias("rejected_as"), column.alias("rejected_column"))
 
     first_fault = F.when(is_overlong(table), fault(TOO_LONG, F.get(overlong_columns(table), 0)))
+    marked = rows
     for field in table.foreign_keys:
-        found = f"{field.name}_found"
-        parent_key = DECLARED[field.parent].key
-        keys = parents[field.parent].rows.selectExpr(f"{parent_key} AS {field.name}", f"true AS {found}")
-        rows = lookup(rows, keys, field.name, row_id=table.key)
-        orphaned = F.col(field.name).isNotNull() & F.col(found).isNull()
-        first_fault = first_fault.when(orphaned, fault(ORPHANED, F.lit(field.name)))
-    faulty = rows.withColumn("fault", first_fault).where(F.col("fault").isNotNull())
+        # Only the distinct values meet the parent. The rows meet the few that it lacks, which Spark can broadcast.
+        keys = parents[field.parent].rows.select(F.col(DECLARED[field.parent].key).alias(field.name))
+        orphans = materialize(rows.select(field.name).dropna().distinct().join(keys, field.name, "left_anti"))
+        marked = lookup(marked, orphans.withColumn(f"{field.name}_orphaned", F.lit(True)), field.name, row_id=table.key)
+        first_fault = first_fault.when(F.col(f"{field.name}_orphaned"), fault(ORPHANED, F.lit(field.name)))
+    faulty = marked.withColumn("fault", first_fault).where(F.col("fault").isNotNull())
     return faulty.select(*table.columns, "fault.*")

@@ -2,35 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.conventions import EXTRACT_DATE
-from wardlens.functions.dates import calendar_days, day_of, during, midnight
+from wardlens.functions.dates import calendar_days, day_of, midnight
 from wardlens.functions.money import rounded_quotient
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.people import named_doctors
 from wardlens.sources.tables import Source, Tables
 
 
-def _bookings(tables: Tables) -> DataFrame:
-    return tables["appointment"].select("patient_id", "appointment_id", "appt_datetime", "reason", "status")
+def _bookings(tables: Tables, start: Column, end: Column | None = None) -> DataFrame:
+    due = tables.during("appointment", start, end)
+    return due.select("patient_id", "appointment_id", "appt_datetime", "reason", "status")
 
 
 def future_appointments(
     spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE, days: int = 30
 ) -> DataFrame:
     """Every appointment that is due ``days`` or more days after ``as_of``."""
-    far_ahead = F.col("appt_datetime") >= midnight(as_of, days=days)
-    return _bookings(Tables(spark, source)).where(far_ahead).orderBy("appt_datetime", "appointment_id")
+    return _bookings(Tables(spark, source), midnight(as_of, days=days)).orderBy("appt_datetime", "appointment_id")
 
 
 def upcoming_appointment_per_patient(
     spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE, days: int = 30
 ) -> DataFrame:
     """Each patient's last appointment in the ``days`` days that start with ``as_of``."""
-    upcoming = during("appt_datetime", midnight(as_of), midnight(as_of, days=days))
-    bookings = _bookings(Tables(spark, source)).where(upcoming & F.col("patient_id").isNotNull())
+    upcoming = _bookings(Tables(spark, source), midnight(as_of), midnight(as_of, days=days))
+    bookings = upcoming.where(F.col("patient_id").isNotNull())
     in_time_order = ["appt_datetime", "appointment_id"]
     return latest_per_key(bookings, ["patient_id"], in_time_order).orderBy(*in_time_order)
 

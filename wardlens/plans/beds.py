@@ -17,7 +17,7 @@ from wardlens.sources.tables import Source, Tables
 
 
 def _recent_stays(tables: Tables, as_of: date, months: int) -> DataFrame:
-    recent = tables["admission"].where(F.col("admit_date") >= midnight(as_of, months=-months))
+    recent = tables.during("admission", midnight(as_of, months=-months))
     return recent.withColumn("days_admitted", calendar_days("admit_date", as_of))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import CANCELLED, COMPLETED, EXTRACT_DATE, NO_SHOW
-from wardlens.functions.dates import during, during_year, midnight
+from wardlens.functions.dates import calendar_year, midnight
 from wardlens.functions.names import known_name, spaced_name
 from wardlens.operators.ranking import first_n_per_key, rank_overall, rank_within
 from wardlens.plans.people import named_doctors
@@ -24,8 +24,8 @@ def top_doctors_recent(
 ) -> DataFrame:
     """The doctors with the most appointments from ``months`` ago to the end of ``as_of``."""
     tables = Tables(spark, source)
-    recent = during("appt_datetime", midnight(as_of, months=-months), midnight(as_of, days=1))
-    return _busiest(tables["doctor"], tables["appointment"].where(recent), limit)
+    recent = tables.during("appointment", midnight(as_of, months=-months), midnight(as_of, days=1))
+    return _busiest(tables["doctor"], recent, limit)
 
 
 def _busiest(doctors: DataFrame, appointments: DataFrame, limit: int) -> DataFrame:
@@ -89,8 +89,7 @@ def doctor_no_show_rate(
     """The share of no-shows among each doctor's appointments from ``months`` ago onward, future ones included."""
     tables = Tables(spark, source)
     attendance = (
-        tables["appointment"]
-        .where(F.col("appt_datetime") >= midnight(as_of, months=-months))
+        tables.during("appointment", midnight(as_of, months=-months))
         .groupBy("doctor_id")
         .agg(F.count_if(F.col("status") == NO_SHOW).alias("no_show"), F.count("*").alias("total_app"))
         .withColumn("no_show_rate", F.col("no_show") / F.col("total_app"))
@@ -101,7 +100,7 @@ def doctor_no_show_rate(
 def inactive_doctors(spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Doctors without any appointment in the previous calendar year, including those hired since."""
     tables = Tables(spark, source)
-    active = tables["appointment"].where(during_year("appt_datetime", as_of.year - 1)).select("doctor_id").distinct()
+    active = tables.during("appointment", *calendar_year(as_of.year - 1)).select("doctor_id").distinct()
     return named_doctors(tables).join(active, "doctor_id", "left_anti").orderBy("doctor_id")
 
 
@@ -114,8 +113,7 @@ def underused_doctors(
     """
     tables = Tables(spark, source)
     quiet = (
-        tables["appointment"]
-        .where(during_year("appt_datetime", as_of.year - 1))
+        tables.during("appointment", *calendar_year(as_of.year - 1))
         .groupBy("doctor_id", F.year("appt_datetime").alias("year"))
         .agg(F.count("*").alias("no_of_appt"))
         .where(F.col("no_of_appt") <= max_appointments)

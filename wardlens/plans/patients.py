@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import EXTRACT_DATE
-from wardlens.functions.dates import completed_years, during_year, midnight, month_of
+from wardlens.functions.dates import calendar_year, completed_years, midnight, month_of, tick
 from wardlens.functions.money import amount_due, money_or_zero
 from wardlens.functions.names import full_name, known_name
 from wardlens.operators.frames import stack
@@ -37,10 +37,10 @@ def patients_by_age_group(spark: SparkSession, source: Source, *, as_of: date =
     return ages.groupBy(band.alias("age_group")).count().orderBy("age_group")
 
 
-def _encounters(tables: Tables) -> DataFrame:
-    """All dated appointments and admissions: ``patient_id``, ``time`` and ``inpatient``."""
-    visits = tables["appointment"].selectExpr("patient_id", "appt_datetime AS time", "false AS inpatient")
-    stays = tables["admission"].selectExpr("patient_id", "admit_date AS time", "true AS inpatient")
+def _encounters(appointments: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The dated appointments and admissions: ``patient_id``, ``time`` and ``inpatient``."""
+    visits = appointments.selectExpr("patient_id", "appt_datetime AS time", "false AS inpatient")
+    stays = admissions.selectExpr("patient_id", "admit_date AS time", "true AS inpatient")
     return stack([visits, stays]).where(F.col("time").isNotNull())
 
 
@@ -52,10 +52,9 @@ def frequent_visitors(
     The period includes the midnight that ends it.
     """
     tables = Tables(spark, source)
-    last_year = F.col("time").between(midnight(date(as_of.year - 1, 1, 1)), midnight(date(as_of.year, 1, 1)))
+    start, end = calendar_year(as_of.year - 1)
     visits = (
-        _encounters(tables)
-        .where(last_year)
+        _encounters(*(tables.during(name, start, end + tick()) for name in ("appointment", "admission")))
         .groupBy("patient_id")
         .agg(
             F.count_if(~F.col("inpatient")).alias("no_of_appointments"),
@@ -73,9 +72,10 @@ def monthly_encounters(spark: SparkSession, source: Source) -> DataFrame:
 
     These are events, not people. The label, such as ``03-2024``, sorts by month before year.
     """
+    tables = Tables(spark, source)
     has_both = F.bool_or(F.col("inpatient")) & F.bool_or(~F.col("inpatient"))
     return (
-        _encounters(Tables(spark, source))
+        _encounters(tables["appointment"], tables["admission"])
         .groupBy(month_of("time").alias("month"))
         .agg(F.count("*").alias("total_patients"), has_both.alias("has_both"))
         .where(F.col("has_both"))
@@ -86,8 +86,9 @@ def monthly_encounters(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_new_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Patients, registered or not, by the month of their first appointment or admission."""
+    tables = Tables(spark, source)
     return (
-        _encounters(Tables(spark, source))
+        _encounters(tables["appointment"], tables["admission"])
         .where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
         .agg(F.min("time").alias("first_contact"))
@@ -105,8 +106,7 @@ def distinct_doctors_seen(
     """
     tables = Tables(spark, source)
     seen = (
-        tables["appointment"]
-        .where(during_year("appt_datetime", as_of.year - 1))
+        tables.during("appointment", *calendar_year(as_of.year - 1))
         .groupBy("patient_id")
         .agg(F.count_distinct("doctor_id").alias("dist_dr"))
     )
@@ -186,12 +186,10 @@ def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
     discharge, and then by id. Undated events are left out.
     """
     tables = Tables(spark, source)
-    # Written down because the search for hot patients would otherwise repeat two joins of large tables.
-    treatments = materialize(treatments_with(tables, "patient_id").select("treatment_id", "patient_id", "performed_on"))
     kinds = {
         "appointment": (tables["appointment"], "appointment_id", "appt_datetime"),
         "admission": (tables["admission"], "admission_id", "admit_date"),
-        "treatment": (treatments, "treatment_id", "performed_on"),
+        "treatment": (treatments_with(tables, "patient_id"), "treatment_id", "performed_on"),
         "lab_result": (tables["lab_result"], "lab_result_id", "sample_taken"),
         "prescription": (tables["prescription"], "prescription_id", "start_date"),
         "discharge": (tables["admission"], "admission_id", "discharge_date"),
@@ -206,6 +204,8 @@ def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
         for position, (rows, key, time) in enumerate(kinds.values())
     ).where(F.col("event_time").isNotNull())
 
+    # Written down once, because finding and slicing hot patients would otherwise read five tables several times.
+    events = materialize(events)
     registered = events.join(tables["patient"], "patient_id", "left_semi")
     in_order = OrderedGroups(registered, "patient_id", ["event_time", "kind", "source_id"], sized_like=events)
     event_type = F.get(F.lit(list(kinds)), "kind").alias("event_type")

@@ -57,9 +57,11 @@ def top_line_values(spark: SparkSession, source: Source, *, limit: int = 10) ->
 def invoice_summary(spark: SparkSession, source: Source, *, invoice_id: int = DEFAULT_INVOICE_ID) -> DataFrame:
     """One invoice with its patient and the amount that remains; no row if either is unknown."""
     tables = Tables(spark, source)
-    # A primary key selects at most one row. Spark cannot know that, and would shuffle all patients to meet it.
-    invoice = F.broadcast(tables["invoice"].where(F.col("invoice_id") == invoice_id))
-    return invoice.join(named_patients(tables, known_name()), "patient_id").select(
+    invoice = tables["invoice"].where(F.col("invoice_id") == invoice_id)
+    # Unlike a join, a subquery hands the patient's id to the scan, which then skips the other row groups.
+    patient = named_patients(tables, known_name()).where(F.col("patient_id") == invoice.select("patient_id").scalar())
+    # A primary key selects at most one row, which Spark cannot know.
+    return F.broadcast(invoice).join(patient, "patient_id").select(
         "invoice_id",
         "patient_id",
         "patient_name",

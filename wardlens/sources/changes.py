@@ -58,14 +58,14 @@ def changes_to(feed: DataFrame, table: Table) -> DataFrame:
     return with_verdict(feed.where(F.col("target_table") == table.name))
 
 
-def well_formed(judged: DataFrame, table: Table) -> DataFrame:
-    """A table's well-formed changes as ``change_id``, ``op`` and its typed columns."""
+def well_formed(judged: DataFrame, table: Table, *carried: str) -> DataFrame:
+    """A table's well-formed changes as ``change_id``, ``op``, any ``carried`` columns and its typed columns."""
     values = [
         convert(F.get("row_values", position), field.type).alias(field.name)
         for position, field in enumerate(table.fields)
     ]
     accepted = judged.where((F.col("target_table") == table.name) & (F.col("verdict") == WELL_FORMED))
-    return accepted.select("change_id", "op", *values)
+    return accepted.select("change_id", "op", *carried, *values)
 
 
 def malformed(judged: DataFrame) -> DataFrame:

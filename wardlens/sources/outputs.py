@@ -5,9 +5,12 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlens.functions.dates import month_number, tick
 from wardlens.sources.folders import Folder, FreshFolder
+from wardlens.sources.schema import DECLARED, EVENT_TIMES, Table
 from wardlens.sources.scratch import shared_folder
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import Location, Tables
@@ -16,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 _RUN_LOG = "_runs"
 _FINISHED = "finished"
+_MONTH = "event_month"
 
 
 def output_folder(spark: SparkSession, output_dir: Location | None, job: str) -> Folder:
@@ -58,6 +62,16 @@ class Run:
         """Write one table of the run and return it as stored."""
         return StoredTable(self._folder / name).write(rows, self.number)
 
+    def store_declared(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a declared table as the reports want it: each file sorted by key, and events in a folder per month.
+
+        A lookup then skips most row groups, and a report on a period most folders.
+        """
+        if table.name not in EVENT_TIMES:
+            return self.store(table.name, rows.sortWithinPartitions(table.key))
+        monthly = rows.withColumn(_MONTH, month_number(EVENT_TIMES[table.name])).sortWithinPartitions(_MONTH, table.key)
+        return StoredTable(self._folder / table.name).write(monthly, self.number, partition_by=_MONTH).drop(_MONTH)
+
     def _record(self, event: str) -> None:
         (self._folder / _RUN_LOG).mark(f"{self.number:08d}.{event}")
 
@@ -76,7 +90,7 @@ class Published(Mapping[str, DataFrame]):
         self.paths = {name: path for name, path in paths.items() if path}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self.paths[name])
+        return self._as_stored(name).drop(_MONTH)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.paths)
@@ -87,3 +101,18 @@ class Published(Mapping[str, DataFrame]):
     def fingerprint(self) -> str:
         """A published folder never changes, so its path stands for its content."""
         return repr(self.paths)
+
+    def during(self, name: str, start: Column, end: Column | None = None) -> DataFrame:
+        """A table without the stored months that end before ``start`` or begin at or after any ``end``."""
+        rows = self._as_stored(name)
+        if _MONTH not in rows.columns:
+            return rows
+        rows = rows.where(F.col(_MONTH) >= month_number(start))
+        return (rows if end is None else rows.where(F.col(_MONTH) <= month_number(end - tick()))).drop(_MONTH)
+
+    def _as_stored(self, name: str) -> DataFrame:
+        reader = self._spark.read
+        if name in EVENT_TIMES and not Folder(self._spark, self.paths[name]).find("*.parquet"):
+            # Stored by month. If it is empty, there is no file to take the columns from.
+            reader = reader.schema(f"{DECLARED[name].ddl}, {_MONTH} int")
+        return reader.parquet(self.paths[name])

@@ -232,7 +232,23 @@ CHANGE_FEED = _table(
     Field("row_values", "array<string>"),
 )
 
+REGISTRATION_FEED = _table(
+    "registration_feed",
+    Field("change_id", ID),
+    Field("op", TEXT),
+    Field("changed_at", TIME),
+    Field("patient_id", ID),
+    Field("first_name", TEXT),
+    Field("last_name", TEXT),
+    Field("dob", DATE),
+    Field("phone", TEXT),
+    Field("email", TEXT),
+)
+
+# The tables that reports read by period, each with the time that places a row. Jobs store them by month.
+EVENT_TIMES = {"appointment": "appt_datetime", "admission": "admit_date"}
+
 # The ten tables that have an extract of their own, which are also the ones the feed can change.
 CHANGEABLE = {name: table for name, table in DECLARED.items() if name not in CATALOGUE_COLUMNS}
 
-EXTRACTS = {table.name: table for table in (MASTER_LIST, *CHANGEABLE.values(), CHANGE_FEED)}
+EXTRACTS = {table.name: table for table in (MASTER_LIST, *CHANGEABLE.values(), CHANGE_FEED, REGISTRATION_FEED)}

@@ -28,12 +28,13 @@ class StoredTable:
         """The numbers of the complete versions."""
         return [int(marker.partition("-")[0][1:]) for marker in self._folder.find("v[0-9]*-*/_SUCCESS")]
 
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
+    def write(self, rows: DataFrame, version: int, *, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` and return them as stored. A complete version is kept, so a repeated step is harmless."""
         self._schema = rows.schema
         if self.path_of(version) is None:
             target = FreshFolder(self._folder, _prefix(version))
-            rows.write.option(_WRITE_MARKER, "true").mode("append").parquet(target.path)
+            writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+            writer.option(_WRITE_MARKER, "true").mode("append").parquet(target.path)
             self._written[version] = target
         return self.read(version)
 
@@ -52,7 +53,12 @@ class StoredTable:
         markers = self._folder.find(f"{_prefix(version)}-*/_SUCCESS")
         return f"{self._folder.path}/{markers[0].removesuffix('/_SUCCESS')}" if markers else None
 
-    def discard_before(self, version: int) -> None:
-        """Remove the older versions that this object wrote. Those of other runs are never touched."""
-        for number in [number for number in self._written if number < version]:
-            self._written.pop(number).remove()
+    def bytes_of(self, version: int) -> int:
+        """The size of a complete version."""
+        _, _, size = Folder(self._folder.spark, self.path_of(version)).stamp()
+        return size
+
+    def discard(self, version: int) -> None:
+        """Remove a version if this object wrote it. Those of other runs are never touched."""
+        if version in self._written:
+            self._written.pop(version).remove()

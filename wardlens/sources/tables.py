@@ -1,15 +1,16 @@
 """Typed access to the declared tables."""
 
 import os
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Set
 from typing import Protocol, runtime_checkable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.sources.folders import Folder
-from wardlens.sources.schema import CATALOGUE_COLUMNS, CHANGE_FEED, DECLARED, EXTRACTS, MASTER_LIST, Table
+from wardlens.sources.footers import columns_by_file
+from wardlens.sources.schema import CATALOGUE_COLUMNS, CHANGE_FEED, DECLARED, EVENT_TIMES, EXTRACTS, MASTER_LIST, Table
 
 Location = str | os.PathLike
 
@@ -26,19 +27,26 @@ class Fingerprinted(Protocol):
     def fingerprint(self) -> str | None: ...
 
 
+@runtime_checkable
+class ReadableByPeriod(Protocol):
+    """A source that can leave out most of the rows outside a period without reading them."""
+
+    def during(self, name: str, start: Column, end: Column | None = None) -> DataFrame: ...
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that its table declares."""
 
 
-def _require_columns(rows: DataFrame, table: Table) -> None:
-    present = {name.lower() for name in rows.columns}
+def _require_columns(columns: Iterable[str], table: Table, place: str = "") -> None:
+    present = {name.lower() for name in columns}
     if missing := [name for name in table.columns if name not in present]:
-        raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(missing)}{place}")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the declared columns of ``table``, in their order and with their types."""
-    _require_columns(rows, table)
+    _require_columns(rows.columns, table)
     return rows.selectExpr(*[f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields])
 
 
@@ -47,20 +55,23 @@ def extract_path(folder: Location, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def verify_extract(spark: SparkSession, folder: Location, extract: Table) -> None:
-    """Fail if an extract does not exist or lacks a column, going by one file. A folder without files is empty."""
-    try:
-        _require_columns(spark.read.parquet(extract_path(folder, extract.name)), extract)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+def verify_extract(spark: SparkSession, folder: Location, extract: Table, verified: Set[str] = frozenset()) -> set[str]:
+    """Fail if an extract does not exist, or if any of its files lacks a column. A folder without files is empty.
+
+    Returns the files, which a later call can pass over as ``verified``.
+    """
+    files = set(spark.read.schema(extract.ddl).parquet(extract_path(folder, extract.name)).inputFiles())
+    for file, columns in columns_by_file(spark, sorted(files - verified)).items():
+        partition_columns = re.findall(r"(\w+)=[^/]*/", file.rpartition(f"/{extract.name}.parquet/")[2])
+        _require_columns([*columns, *partition_columns], extract, f" in {file}")
+    return files
 
 
 class Tables(Mapping[str, DataFrame]):
     """The 13 declared tables and the change feed of a source, each opened when first used. It is a source itself.
 
     Files are read with their declared schema, which takes no Spark job but gives nulls for a column that they
-    lack. ``strict`` spends a small job per extract to fail on such a column instead.
+    lack. ``strict`` reads the footer of every file first, to fail on such a column instead.
     """
 
     def __init__(self, spark: SparkSession, source: Source, *, strict: bool = False):
@@ -84,6 +95,16 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(_READABLE)
 
+    def during(self, name: str, start: Column, end: Column | None = None) -> DataFrame:
+        """The appointments due, or the stays begun, from ``start`` on and before any ``end``.
+
+        Of a table that a job has stored, only the months of the period are read.
+        """
+        by_period = isinstance(self._source, ReadableByPeriod)
+        rows = conform(self._source.during(name, start, end), DECLARED[name]) if by_period else self[name]
+        time = F.col(EVENT_TIMES[name])
+        return rows.where(time >= start if end is None else (time >= start) & (time < end))
+
     def declared(self) -> dict[str, DataFrame]:
         """Open all 13 declared tables now."""
         return {name: self[name] for name in DECLARED}
