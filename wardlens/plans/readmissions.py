@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.conventions import EXTRACT_DATE, READMISSION_DAYS
 from wardlens.functions.dates import calendar_days, day_of, midnight, month_of, tick
 from wardlens.operators.graphs import find_roots, with_tree_sizes
+from wardlens.operators.intervals import sum_in_ranges
 from wardlens.operators.ordered import OrderedGroups
 from wardlens.plans.departments import sum_by_department
 from wardlens.plans.people import with_patient_name
@@ -107,18 +108,23 @@ def readmission_rates(
 ) -> DataFrame:
     """The share of discharges that a readmission followed, per department and month of discharge.
 
-    A readmission is charged to its prior stay alone (see :func:`link_readmissions`). Discharges too recent to
-    have been followed for the whole time are left out, since they would flatter the rate.
+    A discharge was followed if any stay of the patient that began later than this one began at or after the discharge,
+    and fewer than ``under_days`` calendar days after it. Double entries and overlapping stays are each judged by
+    themselves. Discharges too recent to have been followed for the whole time are left out, since they would
+    flatter the rate.
     """
     tables = Tables(spark, source)
-    followed = link_readmissions(tables["admission"], under_days).select("prior_admission_id").distinct()
-    per_doctor = (
-        tables["admission"]
-        .where(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull())
-        .where(F.col("discharge_date") < midnight(as_of, days=1 - under_days))
-        .join(followed, F.col("admission_id") == F.col("prior_admission_id"), "left")
-        .groupBy("doctor_id", month_of("discharge_date").alias("month_start"))
-        .agg(F.count("*").alias("discharges"), F.count("prior_admission_id").alias("readmitted"))
+    stays = tables["admission"].where(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull())
+    earliest = F.greatest("discharge_date", F.col("admit_date") + tick())
+    discharges = sum_in_ranges(
+        stays.where(F.col("discharge_date") < midnight(as_of, days=1 - under_days)),
+        stays.selectExpr("patient_id", "admission_id AS id", "admit_date AS time", "1 AS value"),
+        key="patient_id",
+        row_id="admission_id",
+        ranges={"returns": (earliest, midnight("discharge_date", days=under_days) - tick())},
+    )
+    per_doctor = discharges.groupBy("doctor_id", month_of("discharge_date").alias("month_start")).agg(
+        F.count("*").alias("discharges"), F.count_if(F.col("returns") > 0).alias("readmitted")
     )
     totals = sum_by_department(per_doctor, tables, "month_start").drop("name")
     return totals.withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))
