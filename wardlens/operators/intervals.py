@@ -11,6 +11,9 @@ from wardlens.operators.ordered import OrderedGroups
 # At one instant a range opens before the points and closes after them. The values double as signs.
 _OPENS, _POINT, _CLOSES = -1, 0, 1
 
+# The calendar is cut into blocks of these many days. An interval uses the finest cut that gives it few blocks.
+_BLOCK_DAYS = (32, 2048, 131_072)
+
 
 def sum_in_ranges(
     rows: DataFrame, points: DataFrame, *, key: str, row_id: str, ranges: Mapping[str, tuple[Column, Column]]
@@ -69,3 +72,31 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], *, max_gap_days:
         .agg(*extent)
         .drop("run")
     )
+
+
+def overlapping_pairs(intervals: DataFrame, key: str, label: str) -> DataFrame:
+    """The days that two intervals of one ``key`` share, as ``start`` and ``end``, both included.
+
+    The lower of their labels is ``label`` and the higher ``other_<label>``; intervals of one label must not overlap.
+    Of two overlapping intervals, one starts within the other. Each start therefore meets only the intervals that
+    cover its block of days, and never all those of its key.
+    """
+    start, end, width = F.unix_date("start"), F.unix_date("end"), F.col("width")
+    own_width = F.lit(_BLOCK_DAYS[0])
+    for days in _BLOCK_DAYS[1:]:
+        own_width = F.when(end - start >= days, days).otherwise(own_width)
+    blocks = F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
+    covering = intervals.withColumn("width", own_width).withColumn("block", blocks).alias("earlier")
+    in_every_cut = intervals.withColumn("width", F.explode(F.lit(list(_BLOCK_DAYS))))
+    starting = in_every_cut.withColumn("block", F.floor(start / width)).alias("later")
+    return (
+        covering.join(starting, [key, "width", "block"])
+        .where(f"(earlier.start, earlier.{label}) < (later.start, later.{label}) AND later.start <= earlier.end")
+        .selectExpr(
+            key,
+            f"least(earlier.{label}, later.{label}) AS {label}",
+            f"greatest(earlier.{label}, later.{label}) AS other_{label}",
+            "later.start AS start",
+            "least(earlier.end, later.end) AS end",
+        )
+    )

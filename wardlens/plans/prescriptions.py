@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlens.conventions import EXTRACT_DATE
 from wardlens.functions.dates import calendar_days
-from wardlens.operators.intervals import merge_intervals
+from wardlens.operators.intervals import merge_intervals, overlapping_pairs
 from wardlens.plans.people import with_patient_name
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Source, Tables
 
 
@@ -38,18 +39,24 @@ def active_prescriptions(spark: SparkSession, source: Source, *, as_of: date = E
     )
 
 
+def _orders(tables: Tables) -> DataFrame:
+    """The prescriptions that name a patient, a medication and at least one day."""
+    usable = F.col("patient_id").isNotNull() & F.col("med_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
+    orders = tables["prescription"].where(usable)
+    return orders.selectExpr("patient_id", "med_id", "start_date AS start", "end_date AS end")
+
+
+def _episodes(orders: DataFrame, grace_days: int = 0) -> DataFrame:
+    singles = orders.withColumn("members", F.lit(1))
+    return merge_intervals(singles, ["patient_id", "med_id"], max_gap_days=1 + grace_days)
+
+
 def medication_episodes(spark: SparkSession, source: Source, *, grace_days: int = 0) -> DataFrame:
     """A patient's overlapping or back-to-back prescriptions of one drug, joined into continuous periods of use.
 
     Up to ``grace_days`` uncovered days between two orders are bridged and count as part of the period.
     """
-    usable = F.col("patient_id").isNotNull() & F.col("med_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
-    orders = (
-        Tables(spark, source)["prescription"]
-        .where(usable)
-        .selectExpr("patient_id", "med_id", "start_date AS start", "end_date AS end", "1 AS members")
-    )
-    return merge_intervals(orders, ["patient_id", "med_id"], max_gap_days=1 + grace_days).select(
+    return _episodes(_orders(Tables(spark, source)), grace_days).select(
         "patient_id",
         "med_id",
         F.col("start").alias("episode_start"),
@@ -60,20 +67,20 @@ def medication_episodes(spark: SparkSession, source: Source, *, grace_days: int
 
 
 def medication_adherence(spark: SparkSession, source: Source, *, adherent_percent: int = 80) -> DataFrame:
-    """Per medication, how much of the time from first to last order its patients were covered by a prescription.
+    """Per medication, the share of days from a patient's first to their last covered day that a prescription covered.
 
-    Only patients with two or more orders count, since one order always covers itself. A patient is adherent if
-    at least ``adherent_percent`` of their days are covered.
+    Only patients with two or more different orders count, since one order always covers itself. Orders with the same
+    dates are one. A patient is adherent if at least ``adherent_percent`` of their days are covered.
     """
     tables = Tables(spark, source)
     covered, days = F.col("covered"), F.col("days")
     coverage = (
-        medication_episodes(spark, tables)
+        _episodes(_orders(tables).distinct())
         .groupBy("patient_id", "med_id")
         .agg(
-            F.sum("days_covered").alias("covered"),
-            (calendar_days(F.min("episode_start"), F.max("episode_end")) + 1).alias("days"),
-            F.sum("prescriptions").alias("orders"),
+            F.sum(calendar_days("start", "end") + 1).alias("covered"),
+            (calendar_days(F.min("start"), F.max("end")) + 1).alias("days"),
+            F.sum("members").alias("orders"),
         )
         .where(F.col("orders") >= 2)
         .groupBy("med_id")
@@ -84,3 +91,19 @@ def medication_adherence(spark: SparkSession, source: Source, *, adherent_percen
         )
     )
     return tables["medication"].select("med_id", "name").join(coverage, "med_id")
+
+
+def concurrent_medications(spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Pairs of medications that patients have on the same day: for how many patients, patient-days and on ``as_of``.
+
+    This is the basis of an interaction review. Orders are joined into episodes first, so no day counts twice.
+    """
+    episodes = materialize(_episodes(_orders(Tables(spark, source))).drop("members"))
+    shared = overlapping_pairs(episodes, "patient_id", "med_id")
+    per_patient = shared.groupBy("med_id", "other_med_id", "patient_id").agg(
+        F.sum(calendar_days("start", "end") + 1).alias("days"),
+        F.bool_or(F.lit(as_of).between(F.col("start"), F.col("end"))).alias("today"),
+    )
+    return per_patient.groupBy("med_id", "other_med_id").agg(
+        F.count("*").alias("patients"), F.sum("days").alias("patient_days"), F.count_if("today").alias("patients_today")
+    )

@@ -7,8 +7,14 @@ SELECT
 FROM (
     SELECT med_id, sum(days_covered) AS covered, max(episode_end) - min(episode_start) + 1 AS days
     FROM (${medication_episodes})
+    SEMI JOIN (
+        SELECT patient_id, med_id
+        FROM prescription
+        WHERE start_date <= end_date
+        GROUP BY ALL
+        HAVING min(start_date) < max(start_date) OR min(end_date) < max(end_date)
+    ) USING (patient_id, med_id)
     GROUP BY patient_id, med_id
-    HAVING sum(prescriptions) > 1
 ), master_list
 WHERE kind = 'medication' AND entry_id = med_id
 GROUP BY ALL
