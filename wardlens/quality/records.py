@@ -2,22 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import ADMITTED, DISCHARGED, EXTRACT_DATE
 from wardlens.operators.frames import stack
+from wardlens.operators.sieve import Sieve
 from wardlens.quality.constraints import every_rule
 from wardlens.sources.schema import DECLARED
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Source, Tables
 
 _EVENT_TABLES = ("appointment", "admission", "treatment", "prescription", "lab_result", "invoice", "invoice_line")
 
 
 def check_plausibility(spark: SparkSession, source: Source, *, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """The rows whose own columns contradict each other or the calendar, counted per rule."""
+    """The rows whose own columns contradict each other or the calendar, counted per rule.
+
+    A credit note, whose total is negative, is not overpaid unless something was paid on it.
+    """
     tables = Tables(spark, source)
-    status, discharge = F.col("status"), F.col("discharge_date")
+    status, discharge, paid = F.col("status"), F.col("discharge_date"), F.col("paid_amount")
     rules = {
         ("patient", "dob", "in_the_future"): F.col("dob") > as_of,
         ("appointment", "created_at", "after_the_visit"): F.col("created_at") > F.col("appt_datetime"),
@@ -26,7 +31,7 @@ def check_plausibility(spark: SparkSession, source: Source, *, as_of: date = EXT
         ("admission", "status", "discharged_without_date"): (status == DISCHARGED) & discharge.isNull(),
         ("prescription", "end_date", "before_start"): F.col("end_date") < F.col("start_date"),
         ("lab_result", "result_date", "before_sample"): F.col("result_date") < F.col("sample_taken"),
-        ("invoice", "paid_amount", "above_total"): F.col("paid_amount") > F.col("total_amount"),
+        ("invoice", "paid_amount", "above_total"): (paid > F.col("total_amount")) & (paid > 0),
     }
     breaches = stack(
         tables[table].where(breaks).select(F.lit(number).alias("number"))
@@ -36,13 +41,28 @@ def check_plausibility(spark: SparkSession, source: Source, *, as_of: date = EXT
 
 
 def double_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """Groups of event rows that are equal in everything but their id, each of which the reports count in full."""
+    """Groups of event rows that are equal in everything but their id, each of which the reports count in full.
+
+    Few rows are entered twice, so 64-bit hashes are counted first. Only the rows whose hash may recur are shuffled
+    whole and compared, which also tells apart rows that merely share a hash.
+    """
     tables = Tables(spark, source)
+    hashes = stack(
+        tables[name].select(F.lit(name).alias("table_name"), _content_hash(name).alias("hash"))
+        for name in _EVENT_TABLES
+    )
+    recurring = materialize(hashes.groupBy("table_name", "hash").count().where(F.col("count") > 1))
 
     def repeated(name: str) -> DataFrame:
         key, *content = DECLARED[name].columns
+        sieve = Sieve(recurring.where(F.col("table_name") == name).select("hash"))
         extent = [F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count("*").alias("entries")]
-        groups = tables[name].groupBy(*content).agg(*extent).where(F.col("entries") > 1)
+        candidates = sieve.suspects(tables[name], _content_hash(name))
+        groups = candidates.groupBy(*content).agg(*extent).where(F.col("entries") > 1)
         return groups.select(F.lit(name).alias("table_name"), "first_id", "last_id", "entries")
 
     return stack(map(repeated, _EVENT_TABLES))
+
+
+def _content_hash(name: str) -> Column:
+    return F.xxhash64(*DECLARED[name].columns[1:])

@@ -14,5 +14,5 @@ SELECT * FROM (
     UNION ALL SELECT 'lab_result', 'result_date', 'before_sample', count(*)
     FROM lab_result WHERE sample_taken > result_date
     UNION ALL SELECT 'invoice', 'paid_amount', 'above_total', count(*)
-    FROM invoice WHERE total_amount < paid_amount
+    FROM invoice WHERE total_amount < paid_amount AND paid_amount > 0
 ) AS checked (table_name, column_name, rule, violations)
