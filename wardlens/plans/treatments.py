@@ -5,16 +5,19 @@ from datetime import date
 from functools import reduce
 from operator import and_, or_
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import EXTRACT_DATE
 from wardlens.functions.dates import calendar_days, midnight
 from wardlens.functions.money import MONEY, money_or_zero
+from wardlens.operators.frames import stack
 from wardlens.operators.intervals import sum_in_ranges
 from wardlens.operators.joins import lookup
 from wardlens.operators.ranking import first_n_per_key
 from wardlens.plans.people import with_patient_name
+from wardlens.sources.scratch import materialize, settled
 from wardlens.sources.tables import Source, Tables
 
 
@@ -22,8 +25,10 @@ def treatments_with(tables: Tables, column: str) -> DataFrame:
     """Treatments with ``patient_id`` or ``doctor_id``, taken from their stay or, failing that, their visit."""
     stays = tables["admission"].select("admission_id", F.col(column).alias("of_stay"))
     visits = tables["appointment"].select("appointment_id", F.col(column).alias("of_visit"))
-    with_stay = lookup(tables["treatment"], stays, "admission_id", row_id="treatment_id")
-    with_both = lookup(with_stay, visits, "appointment_id", row_id="treatment_id")
+    # Most treatments name no visit, and are kept out of the join with the largest table.
+    treatments, in_visit = tables["treatment"], F.isnotnull("appointment_id")
+    with_visit = stack([treatments.where(~in_visit), treatments.where(in_visit).join(visits, "appointment_id", "left")])
+    with_both = lookup(with_visit, stays, "admission_id", row_id="treatment_id")
     return with_both.withColumn(column, F.coalesce("of_stay", "of_visit")).drop("of_stay", "of_visit")
 
 
@@ -125,3 +130,38 @@ def admission_full_cost(spark: SparkSession, source: Source, *, as_of: date = EX
         .select("admission_id", "nights", *[money_or_zero(cost).alias(name) for name, cost in parts.items()])
         .withColumn("total_cost", sum(F.col(name) for name in parts).cast(MONEY))
     )
+
+
+@settled
+def treatment_bundles(spark: SparkSession, source: Source, *, min_stays: int = 5, one_in: int = 1000) -> DataFrame:
+    """Every set of two or more treatments that at least ``min_stays`` stays, and one in ``one_in``, have in common.
+
+    Treatments are told apart by their exact description, and only stays with a described treatment count. ``support``
+    is the share of these stays, and ``lift`` how many times more that is than if the treatments were independent. The
+    sets are mined by FP-growth, which never lists the subsets of a stay.
+    """
+    tables = Tables(spark, source)
+    described = tables["treatment"].where(F.col("description").isNotNull())
+    items = described.select("admission_id", "description").distinct()
+    items = materialize(items.join(tables["admission"], "admission_id", "left_semi"))
+    stays = items.select("admission_id").distinct().count()
+    needed = max(min_stays, -(-stays // one_in))
+
+    # Rare treatments can be in no bundle. Without them, the number of common ones bounds the list of even a hot stay.
+    common = materialize(items.groupBy("description").count().where(F.col("count") >= needed))
+    lists = items.join(common, "description", "left_semi").groupBy("admission_id")
+    baskets = materialize(lists.agg(F.collect_list("description").alias("items")))
+    # The miner rounds a share up to a count; half a stay less keeps that clear of floating-point error.
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    bundles = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.size("items") > 1)
+
+    members = bundles.selectExpr("sort_array(items) AS descriptions", "freq", "explode(items) AS description")
+    by_chance = F.product(F.col("count") / stays).alias("by_chance")
+    support = F.col("freq") / stays
+    return (
+        members.join(common, "description")
+        .groupBy("descriptions", "freq")
+        .agg(by_chance)
+        .select("descriptions", "freq", support, support / F.col("by_chance"))
+        .toDF("descriptions", "stays", "support", "lift")
+    )
