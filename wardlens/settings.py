@@ -27,8 +27,11 @@ HOT_GROUP_ROWS = Setting("spark.wardlens.hotGroupRows", 100_000)
 # How many tables a batch job writes at a time.
 CONCURRENT_WRITES = Setting("spark.wardlens.concurrentWrites", 6)
 
-# How many micro-batches a live table collects before it is rewritten.
-BATCHES_PER_SNAPSHOT = Setting("spark.wardlens.batchesPerSnapshot", 20)
+# How many micro-batches a live table collects before it folds their changes together.
+BATCHES_PER_COMPACTION = Setting("spark.wardlens.batchesPerCompaction", 20)
+
+# A live table is rewritten once its changes take this share of its bytes.
+SNAPSHOT_PERCENT = Setting("spark.wardlens.snapshotPercent", 10)
 
 # The most rows, of two longs each, that a sieve broadcasts.
 SIEVE_SLOTS = Setting("spark.wardlens.sieveSlots", 1 << 20)

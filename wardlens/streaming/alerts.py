@@ -13,6 +13,7 @@ from wardlens.sources.schema import ADMISSION, LAB_RESULT
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
+from wardlens.streaming.reach import by_quarter_and_patient, within_reach
 from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, run_stream, stream_folder
 
 
@@ -58,7 +59,7 @@ def stream_readmission_alerts(
     new admission on, and upserts what it finds.
     """
     output = stream_folder(spark, output_dir, "stream_readmission_alerts", under_days=under_days)
-    stays = LiveTable(output / "stays", ["admission_id"], sorted_by="last_day")
+    stays = LiveTable(output / "stays", ["admission_id"], sorted_by=by_quarter_and_patient())
     alerts = LiveTable(output / "alerts", ["admission_id"])
     no_stays = _placed_stays(no_rows(spark, ADMISSION))
     stays.create(no_stays)
@@ -67,14 +68,14 @@ def stream_readmission_alerts(
     def apply(arrived: DataFrame, version: int) -> None:
         arrived = stays.apply(as_changes(arrived, sequence=version), version).select(*arrived.columns)
         reach = F.date_sub(day_of(F.min("admit_date")), under_days).alias("reach")
-        recent = stays.read(version - 1).where(F.col("last_day") >= arrived.agg(reach).scalar())
         earliest = arrived.groupBy("patient_id").agg(F.min("admit_date").alias("since"), reach)
+        recent = stays.read(version - 1).where(within_reach(earliest, "patient_id", "last_day"))
         of_these_patients = join_group_values(stack([recent, arrived]), earliest, ["patient_id"])
         relevant = materialize(of_these_patients.where(F.col("last_day") >= F.col("reach")))
         links = link_readmissions(relevant, under_days, only=F.col("admit_date") >= F.col("since"))
         alerts.apply(as_changes(links, sequence=version), version)
 
-    run_batches(_placed_stays(read_stream(spark, source, ADMISSION, pace)), apply, output, pace)
+    run_batches(source, ADMISSION, _placed_stays, apply, output, pace)
     return alerts.read()
 
 

@@ -1,12 +1,14 @@
 """A stored table that takes upserts and deletes without being rewritten each time."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.frames import stack
 from wardlens.operators.ranking import latest_per_key
-from wardlens.settings import BATCHES_PER_SNAPSHOT
+from wardlens.settings import BATCHES_PER_COMPACTION, SNAPSHOT_PERCENT
 from wardlens.sources.folders import Folder
 from wardlens.sources.stored import StoredTable
 
@@ -19,37 +21,51 @@ def as_changes(rows: DataFrame, *, sequence: Column | int | None, deleted: Colum
     return rows.withColumns({SEQUENCE: F.lit(sequence).cast("bigint"), DELETED: F.lit(deleted)})
 
 
+class _Part(NamedTuple):
+    """Stored rows that lead from the version ``after`` to ``version``. A snapshot leads there from nothing."""
+
+    after: int
+    version: int
+    store: StoredTable
+
+
 class LiveTable:
     """A snapshot plus the changes of the micro-batches since, merged when the table is read.
 
-    A micro-batch writes only its own changes. Every so often they are folded into a new snapshot. Deletes are
-    kept as markers, so that an older change that arrives late cannot bring a row back.
+    A micro-batch writes only its own changes. Every so often they are folded together, and only once they have grown
+    to a share of the snapshot is that rewritten. What is written thus follows what changed, not the size of the table.
 
-    New snapshots are sorted by ``sorted_by``, or else by the keys, so that a filter on that column skips row groups.
-    Spark can do that for a date, but not for a time without a zone.
+    With ``late_changes``, deletes are kept as markers, so that an older change cannot bring a row back. With
+    ``sorted_by``, snapshots are sorted across their files, so that a filter on those columns skips most of them.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], *, sorted_by: str | None = None):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], *, sorted_by: Sequence[Column | str] = (), late_changes: bool = True
+    ):
+        self._folder = folder
         self._keys = list(keys)
-        self._file_order = [sorted_by] if sorted_by else self._keys
+        self._sorted_by = list(sorted_by)
+        self._late_changes = late_changes
         self._snapshots = StoredTable(folder / "snapshots")
         self._changes = StoredTable(folder / "changes")
-        self._batches_per_snapshot = BATCHES_PER_SNAPSHOT.of(folder.spark)
+        self._folds: dict[int, StoredTable] = {}
+        self._replaced: list[_Part] = []
+
+    def exists(self) -> bool:
+        return bool(self._snapshots.versions())
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, as version 0, unless it exists. Any change takes precedence over them."""
-        if not self._snapshots.versions():
-            self._snapshots.write(as_changes(rows, sequence=None), 0)
+        if not self.exists():
+            self._write_snapshot(as_changes(rows, sequence=None), 0)
 
     def apply(self, changes: DataFrame, version: int) -> DataFrame:
         """Store and return the changes (see :func:`as_changes`) that lead to ``version``. A repeat has no effect."""
         stored = self._changes.write(changes, version)
-        last_snapshot = max(self._snapshots.versions())
-        if version - last_snapshot >= self._batches_per_snapshot:
-            self._snapshots.write(self.read_with_markers(version).sortWithinPartitions(*self._file_order), version)
-            # One generation stays, for running readers and for a repeat of this batch.
-            self._snapshots.discard_before(last_snapshot)
-            self._changes.discard_before(last_snapshot + 1)
+        parts = self._parts(version)
+        loose = sum(part.store is self._changes for part in parts)
+        if loose >= BATCHES_PER_COMPACTION.of(self._folder.spark):
+            self._compact(parts, loose)
         return stored
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -58,16 +74,74 @@ class LiveTable:
 
     def read_with_markers(self, version: int | None = None) -> DataFrame:
         """The deciding row of every key, with its sequence and including deletes."""
-        limit = float("inf") if version is None else version
-        base = max((number for number in self._snapshots.versions() if number <= limit), default=0)
-        snapshot = self._snapshots.read(base)
-        since = [number for number in self._changes.versions() if base < number <= limit]
+        base, *since = self._parts(version)
+        snapshot = self._snapshots.read(base.version)
         if not since:
             return snapshot
-        changes = self._changes.read(*since)
+        changes = self._rows_of(since)
         changed_keys = changes.select(*self._keys).distinct()
         # Only a row that is newer than some change can beat one, so this scan skips most of the snapshot.
         newer = F.col(SEQUENCE) >= changes.agg(F.min(SEQUENCE)).scalar()
         contested = snapshot.where(newer).join(changed_keys, self._keys, "left_semi")
-        decided = latest_per_key(contested.unionByName(changes), self._keys, [SEQUENCE, ~F.col(DELETED)])
+        decided = self._deciding(contested.unionByName(changes))
         return snapshot.join(changed_keys, self._keys, "left_anti").unionByName(decided).select(*snapshot.columns)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the current version nor the one before it needs, for housekeeping.
+
+        A running job removes those that it wrote itself, but never the ones that an earlier run left behind.
+        """
+        needed = self._parts(None)
+        needed += self._parts(max(needed[-1].version - 1, 0))
+        return [part.store.path_of(part.version) for part in self._all_parts() if part not in needed]
+
+    def _fold(self, after: int) -> StoredTable:
+        if after not in self._folds:
+            self._folds[after] = StoredTable(self._folder / f"folded-after-{after}")
+        return self._folds[after]
+
+    def _all_parts(self) -> list[_Part]:
+        starts = [int(name.rpartition("-")[2]) for name in self._folder.find("folded-after-*")]
+        return [
+            *(_Part(-1, number, self._snapshots) for number in self._snapshots.versions()),
+            *(_Part(after, number, self._fold(after)) for after in starts for number in self._fold(after).versions()),
+            *(_Part(number - 1, number, self._changes) for number in self._changes.versions()),
+        ]
+
+    def _parts(self, version: int | None) -> list[_Part]:
+        """The fewest parts that add up to a version, the snapshot first."""
+        parts = [_Part(-1, 0, self._snapshots)]
+        for part in sorted(self._all_parts(), key=lambda part: (part.after, -part.version)):
+            if part.version > parts[-1].version and (version is None or part.version <= version):
+                parts = [part] if part.store is self._snapshots else [*parts, part]
+        return parts
+
+    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
+        stores = dict.fromkeys(part.store for part in parts)
+        return stack(store.read(*(part.version for part in parts if part.store is store)) for store in stores)
+
+    def _deciding(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self._keys, [SEQUENCE, ~F.col(DELETED)])
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        if not self._late_changes:
+            rows = rows.where(~F.col(DELETED))
+        if self._sorted_by:
+            rows = rows.orderBy(*self._sorted_by)
+        self._snapshots.write(rows, version)
+
+    def _compact(self, parts: list[_Part], loose: int) -> None:
+        version, sizes = parts[-1].version, [part.store.bytes_of(part.version) for part in parts]
+        if 100 * sum(sizes[1:]) >= SNAPSHOT_PERCENT.of(self._folder.spark) * sizes[0]:
+            first = 0
+            self._write_snapshot(self.read_with_markers(version), version)
+        else:
+            # An earlier fold is taken in only when the later changes rival it, so a row is seldom rewritten.
+            first = len(parts) - loose
+            while first > 1 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self._fold(parts[first].after).write(self._deciding(self._rows_of(parts[first:])), version)
+        # One generation stays, for running readers and for a repeat of this batch.
+        for part in self._replaced:
+            part.store.discard(part.version)
+        self._replaced = parts[first:]

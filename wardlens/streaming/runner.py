@@ -43,8 +43,12 @@ def stream_folder(spark: SparkSession, output_dir: Location | None, job: str, **
 
 
 def read_stream(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
-    """The rows of an extract as its files arrive, with the declared schema."""
+    """The rows of an extract as its files arrive, with the declared schema. The files that are there are verified."""
     verify_extract(spark, source, extract)
+    return _arriving(spark, source, extract, pace)
+
+
+def _arriving(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = extract_path(source, f"{{{extract.name}}}")
     return (
@@ -71,15 +75,27 @@ def run_stream(writer: DataStreamWriter, output: Folder, pace: Pace) -> None:
         query.stop()
 
 
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: Folder, pace: Pace) -> None:
-    """Call ``apply(rows, version)`` for each micro-batch, with versions from 1.
+def run_batches(
+    source: Location,
+    extract: Table,
+    prepare: Callable[[DataFrame], DataFrame],
+    apply: Callable[[DataFrame, int], None],
+    output: Folder,
+    pace: Pace,
+) -> None:
+    """Call ``apply(rows, version)`` for each micro-batch of an extract, as ``prepare`` shapes it, with versions from 1.
 
     After a stop, Spark repeats the unfinished batch with the same rows and version. ``apply`` must therefore
-    read its tables as of the version before, and write them as this version.
+    read its tables as of the version before, and write them as this version. A file that lacks a column stops
+    the job before any of its rows is applied.
     """
+    verified = verify_extract(output.spark, source, extract)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        if pace.poll_every:
+            verified.update(verify_extract(output.spark, source, extract, verified))
         with scratch_scope():
             apply(rows, batch_id + 1)
 
+    stream = prepare(_arriving(output.spark, source, extract, pace))
     run_stream(stream.writeStream.foreachBatch(apply_batch), output, pace)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.conventions import ADMITTED
-from wardlens.operators.frames import compacted
 from wardlens.operators.ranking import latest_per_key
 from wardlens.plans.beds import room_occupancy
 from wardlens.sources.changes import DELETE, changes_to, malformed, well_formed
 from wardlens.sources.schema import ADMISSION, CHANGE_FEED, INVOICE, Table
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import DELETED, SEQUENCE, LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, stream_folder
+from wardlens.streaming.reach import within_reach
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, run_batches, stream_folder
 
 
 def _deciding(typed: DataFrame, table: Table) -> DataFrame:
@@ -34,10 +35,11 @@ def stream_invoice_upserts(
     quarantine.create(changes_to(no_rows(spark, CHANGE_FEED), INVOICE))
 
     def apply(judged: DataFrame, version: int) -> None:
+        judged = materialize(judged)
         quarantine.apply(as_changes(malformed(judged).dropDuplicates(["change_id"]), sequence=version), version)
         invoices.apply(_deciding(well_formed(judged, INVOICE), INVOICE), version)
 
-    run_batches(changes_to(read_stream(spark, source, CHANGE_FEED, pace), INVOICE), apply, output, pace)
+    run_batches(source, CHANGE_FEED, lambda feed: changes_to(feed, INVOICE), apply, output, pace)
     return invoices.read()
 
 
@@ -51,21 +53,24 @@ def stream_bed_occupancy(
     """
     tables = Tables(spark, source, strict=True)
     output = stream_folder(spark, output_dir, "stream_bed_occupancy")
-    stays = LiveTable(output / "stays", ["admission_id"])
+    stays = LiveTable(output / "stays", ["admission_id"], sorted_by=["admission_id"])
     occupancy = LiveTable(output / "occupancy", ["room_id"])
     tracked = ["admission_id", "room_id", "status"]
-    stays.create(compacted(tables["admission"].where(F.col("status") == ADMITTED).select(*tracked)))
+    stays.create(tables["admission"].where(F.col("status") == ADMITTED).select(*tracked))
     occupancy.create(room_occupancy(tables))
 
     def apply(typed: DataFrame, version: int) -> None:
         changes = stays.apply(_deciding(typed, ADMISSION), version)
-        arrivals = _net_arrivals(changes, stays.read_with_markers(version - 1))
+        concerned = within_reach(changes.withColumn("reach", F.col("admission_id")), "admission_id", "admission_id")
+        arrivals = _net_arrivals(changes, stays.read_with_markers(version - 1).where(concerned))
         rooms = occupancy.read(version - 1).join(arrivals, "room_id")
         recounted = rooms.withColumn("admitted_bed", F.col("admitted_bed") + F.col("arrivals")).drop("arrivals")
         occupancy.apply(as_changes(recounted, sequence=version), version)
 
-    feed = well_formed(changes_to(read_stream(spark, source, CHANGE_FEED, pace), ADMISSION), ADMISSION)
-    run_batches(feed.select("change_id", "op", *tracked), apply, output, pace)
+    def typed_changes(feed: DataFrame) -> DataFrame:
+        return well_formed(changes_to(feed, ADMISSION), ADMISSION).select("change_id", "op", *tracked)
+
+    run_batches(source, CHANGE_FEED, typed_changes, apply, output, pace)
     return occupancy.read()
 
 

@@ -10,10 +10,12 @@ from wardlens.operators.intervals import merge_intervals
 from wardlens.plans.departments import sum_by_department
 from wardlens.plans.flow import completed_visits
 from wardlens.sources.schema import APPOINTMENT
+from wardlens.sources.scratch import materialize
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, stream_folder
+from wardlens.streaming.reach import by_quarter_and_patient, within_reach
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, run_batches, stream_folder
 
 # Versions of the daily counts that stay behind for readers who are still at them.
 _KEPT_VERSIONS = 10
@@ -44,15 +46,18 @@ def stream_department_daily_appointments(
     def apply(appointments: DataFrame, version: int) -> None:
         both = stack([counted(appointments), counts.read(version - 1)]).groupBy("dept_id", "appt_date")
         counts.write(both.agg(*[F.sum(name).alias(name) for name in measures]), version)
-        counts.discard_before(version - _KEPT_VERSIONS)
+        counts.discard(version - _KEPT_VERSIONS - 1)
 
     if not counts.versions():
         counts.write(counted(no_rows(spark, APPOINTMENT)), 0)
-    dated = read_stream(spark, source, APPOINTMENT, pace).where(F.col("appt_datetime").isNotNull())
-    run_batches(dated.select("doctor_id", "appt_datetime", "status"), apply, output, pace)
+    run_batches(source, APPOINTMENT, _dated, apply, output, pace)
     return counts.read()
 
 
+def _dated(appointments: DataFrame) -> DataFrame:
+    return appointments.where(F.col("appt_datetime").isNotNull()).select("doctor_id", "appt_datetime", "status")
+
+
 def stream_care_episodes(
     spark: SparkSession,
     source: Location,
@@ -67,14 +72,16 @@ def stream_care_episodes(
     kept. A micro-batch merges its visits with the stored episodes in their reach; a late one can join two of them.
     """
     output = stream_folder(spark, output_dir, "stream_care_episodes", max_gap_days=max_gap_days)
-    episodes = LiveTable(output / "episodes", ["patient_id", "first_visit"], sorted_by="last_day")
+    keys = ["patient_id", "first_visit"]
+    episodes = LiveTable(output / "episodes", keys, sorted_by=by_quarter_and_patient(), late_changes=False)
 
     def apply(visits: DataFrame, version: int) -> None:
-        reach = F.date_sub(F.min("last_day"), max_gap_days).alias("reach")
+        visits = materialize(visits)
+        reaches = visits.groupBy("patient_id").agg(F.date_sub(F.min("last_day"), max_gap_days).alias("reach"))
         before = (
             episodes.read(version - 1)
-            .where(F.col("last_day") >= visits.agg(reach).scalar())
-            .join(visits.groupBy("patient_id").agg(reach), "patient_id")
+            .where(within_reach(reaches, "patient_id", "last_day"))
+            .join(reaches, "patient_id")
             .where(F.col("last_day") >= F.col("reach"))
             .drop("reach")
         )
@@ -83,7 +90,7 @@ def stream_care_episodes(
         episodes.apply(replacement, version)
 
     episodes.create(_single_visits(no_rows(spark, APPOINTMENT)))
-    run_batches(_single_visits(read_stream(spark, source, APPOINTMENT, pace)), apply, output, pace)
+    run_batches(source, APPOINTMENT, _single_visits, apply, output, pace)
     return episodes.read().drop("last_day")
 
 
