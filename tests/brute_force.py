@@ -1,5 +1,8 @@
 """Slow and obvious versions of the algorithms, in plain Python."""
 
+import itertools
+import string
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 import numpy as np
@@ -15,6 +18,27 @@ def lowest_connected(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     return lowest
 
 
+def identity_masters(people: list[dict]) -> dict[int, int]:
+    """For every registration the lowest one that it is linked to, by comparing all pairs with one birth date."""
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+    def agree(a: dict, b: dict, column: str) -> bool:
+        left, right = [(person[column] or "").strip(" ").translate(lower) for person in (a, b)]
+        return left == right != "" and (column, left) != ("phone", "+999-0000-000000")
+
+    by_birth = defaultdict(list)
+    for person in people:
+        by_birth[person["dob"]].append(person)
+    by_birth.pop(None, None)
+    lowest = lowest_connected(
+        (a["patient_id"], b["patient_id"])
+        for born_together in by_birth.values()
+        for a, b in itertools.combinations(born_together, 2)
+        if agree(a, b, "phone") or agree(a, b, "email") or (agree(a, b, "first_name") and agree(a, b, "last_name"))
+    )
+    return {person["patient_id"]: lowest.get(person["patient_id"], person["patient_id"]) for person in people}
+
+
 def root_and_depth(node: int, parents: Mapping[int, int]) -> tuple[int, int]:
     depth = 0
     while node in parents:

@@ -1,12 +1,11 @@
 """The reports that follow links of any length, against brute force."""
 
 import itertools
-import string
 from collections import Counter, defaultdict
 
 import pytest
 
-from tests.brute_force import exact_page_rank, lowest_connected, root_and_depth
+from tests.brute_force import exact_page_rank, identity_masters, root_and_depth
 from tests.building import read_extract
 from tests.comparing import assert_same_rows, rows_of
 from wardlens.plans.flow import doctor_referral_rank
@@ -31,19 +30,7 @@ def grouped(records: list[dict], column: str) -> list[list[dict]]:
 
 
 def test_identity_clusters(spark, source):
-    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-    def agree(a: dict, b: dict, column: str) -> bool:
-        left, right = [(person[column] or "").strip(" ").translate(lower) for person in (a, b)]
-        return left == right != "" and (column, left) != ("phone", "+999-0000-000000")
-
-    people = read_extract(source, "patient")
-    masters = {person["patient_id"]: person["patient_id"] for person in people} | lowest_connected(
-        (a["patient_id"], b["patient_id"])
-        for born_together in grouped(people, "dob")
-        for a, b in itertools.combinations(born_together, 2)
-        if agree(a, b, "phone") or agree(a, b, "email") or (agree(a, b, "first_name") and agree(a, b, "last_name"))
-    )
+    masters = identity_masters(read_extract(source, "patient"))
     sizes = Counter(masters.values())
 
     result = patient_identity_clusters(spark, source)

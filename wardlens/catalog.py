@@ -1,6 +1,6 @@
 """Everything that can be run by name. Each is a function of a session and a source that returns a DataFrame."""
 
-from wardlens.jobs import feed, load, suite, summary
+from wardlens.jobs import feed, history, load, merge_patients, suite, summary
 from wardlens.models import demand, no_shows, segments, stays
 from wardlens.plans import (
     accounts,
@@ -20,7 +20,7 @@ from wardlens.plans import (
     treatments,
 )
 from wardlens.quality import constraints, profile, records
-from wardlens.streaming import alerts, upserts, visits
+from wardlens.streaming import alerts, registrations, upserts, visits
 
 REPORTS = (
     accounts.largest_bills,
@@ -87,6 +87,7 @@ REPORTS = (
     prescriptions.active_prescriptions,
     prescriptions.medication_episodes,
     prescriptions.medication_adherence,
+    prescriptions.concurrent_medications,
     readmissions.readmissions,
     readmissions.readmissions_including_open,
     readmissions.readmission_chains,
@@ -103,6 +104,7 @@ REPORTS = (
     treatments.costliest_admission_per_patient,
     treatments.complex_admissions,
     treatments.admission_full_cost,
+    treatments.treatment_bundles,
 )
 
 CHECKS = (
@@ -119,7 +121,9 @@ BATCH_JOBS = (
     feed.conform_change_feed,
     feed.merge_appointment_changes,
     feed.merge_change_feed,
+    history.build_row_history,
     load.load_tables,
+    merge_patients.merge_duplicate_patients,
     suite.run_report_suite,
     summary.patient_summary,
 )
@@ -135,6 +139,7 @@ MODELS = (
 STREAMING_JOBS = (
     alerts.stream_abnormal_lab_alerts,
     alerts.stream_readmission_alerts,
+    registrations.stream_patient_identity,
     upserts.stream_invoice_upserts,
     upserts.stream_bed_occupancy,
     visits.stream_department_daily_appointments,

@@ -10,6 +10,8 @@ from wardlens.operators.joins import join_group_values
 from wardlens.operators.spelling import pairs_within_one_edit
 from wardlens.sources.tables import Source, Tables
 
+CLAIM = ["dob", "trait", "parts"]
+
 
 def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Full names and birth dates that two or more registrations share.
@@ -47,30 +49,39 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     Two registrations are linked if they share a birth date and a phone, an email or both names. The master is
     the lowest id of its cluster.
     """
-    patients = Tables(spark, source)["patient"]
-    clustered = with_tree_sizes(connected_components(_identity_links(patients))).withColumnRenamed("node", "patient_id")
-    return patients.join(clustered, "patient_id", "left").select(
-        "patient_id",
+    clustered = with_identity_cluster(Tables(spark, source)["patient"])
+    return clustered.select("patient_id", "master_patient_id", "cluster_size")
+
+
+def with_identity_cluster(patients: DataFrame) -> DataFrame:
+    """Add ``master_patient_id`` and ``cluster_size`` to registrations, going by the links among them."""
+    clusters = with_tree_sizes(connected_components(_identity_links(patients))).withColumnRenamed("node", "patient_id")
+    return patients.join(clusters, "patient_id", "left").select(
+        *patients.columns,
         F.coalesce("root", "patient_id").alias("master_patient_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def _identity_links(patients: DataFrame) -> DataFrame:
-    """Edges from each registration to the lowest one with the same trait: n - 1 for a group of n, not all pairs."""
+def identity_claims(patients: DataFrame, carried: str) -> DataFrame:
+    """The ``carried`` column with each ``CLAIM`` of a registration. Registrations that share a claim are linked."""
     traits = {
         "phone": [F.nullif(folded("phone"), F.lit(PLACEHOLDER_PHONE))],
         "email": [folded("email")],
         "name": [folded("first_name"), folded("last_name")],
     }
     entries = [F.struct(F.lit(trait).alias("trait"), F.array(*parts).alias("parts")) for trait, parts in traits.items()]
-    claims = (
+    return (
         patients.where(F.col("dob").isNotNull())
-        .select("patient_id", "dob", F.inline(F.array(*entries)))
+        .select(carried, "dob", F.inline(F.array(*entries)))
         # The test is null if a part is null, which drops the trait just as an empty part does.
         .where(~F.array_contains("parts", ""))
     )
-    keys = ["dob", "trait", "parts"]
-    shared = claims.groupBy(*keys).agg(F.min("patient_id").alias("lowest"), F.count("*").alias("holders"))
-    links = join_group_values(claims, shared.where(F.col("holders") > 1), keys)
+
+
+def _identity_links(patients: DataFrame) -> DataFrame:
+    """Edges from each registration to the lowest one with the same claim: n - 1 for a group of n, not all pairs."""
+    claims = identity_claims(patients, "patient_id")
+    shared = claims.groupBy(*CLAIM).agg(F.min("patient_id").alias("lowest"), F.count("*").alias("holders"))
+    links = join_group_values(claims, shared.where(F.col("holders") > 1), CLAIM)
     return links.select(F.col("patient_id").alias("a"), F.col("lowest").alias("b"))
