@@ -78,8 +78,9 @@ def maximal_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size:
     repeat give no rows.
 
     The buckets report a long repeat in overlapping pieces, which is all that cutting needs. Here the suffixes at the
-    pieces' starts are followed to the end of their span and scanned once more. The result itself is large for a
-    periodic text: a line written n times in a row has about n * n / 2 such occurrences.
+    pieces' starts are followed to the end of their span, and the different ones with one first window are scanned in
+    one task. The result itself is large for a periodic text: a line written n times in a row has about n * n / 2 such
+    occurrences.
     """
     texts = _texts(docs)
     pieces = materialize(_locate(texts, min_bytes, _anchor_lengths(min_bytes), bucket_size, lambda spans: spans))
