@@ -74,16 +74,15 @@ def near_duplicate_classes(
     leaves = _leaves(sets, Sieve(copies.select("row")), *forest_shape(resemblance.threshold, recall), leaf_size)
     proposals = _propose(_own_blocks(leaves, leaf_size), sets, resemblance, _FIRST_PROPOSALS)
     classes = connected_components(stack([copies.drop("row"), _confirmed(proposals, docs, resemblance)]))
+    result = _classified(summaries.select("row", "doc_id", "n_shingles"), classes)
 
     unfinished = stack([proposals.where("has_more"), leaves.where(F.col("size") > leaf_size)]).select("node")
-    open_leaves = join_group_values(leaves, unfinished.distinct(), ["node"])
-    rest = _propose(_tiles_between_classes(_classified(open_leaves, classes), leaf_size), sets, resemblance, None)
-    result = _classified(summaries.select("row", "doc_id", "n_shingles"), classes)
-    if not rest.isEmpty():
-        bridges = _confirmed(rest, docs, resemblance, "class_a", "class_b").select("class_a", "class_b").toDF("a", "b")
-        joined_classes = connected_components(bridges).toDF("component_id", "root")
-        merged = lookup(result, joined_classes, "component_id", row_id="row")
-        result = merged.withColumn("component_id", F.coalesce("root", "component_id"))
+    if not unfinished.isEmpty():
+        open_leaves = leaves.join(materialize(unfinished.distinct()), "node", "left_semi")
+        tiles = _tiles_between_classes(materialize(_classified(open_leaves, classes)), leaf_size)
+        if not (rest := _propose(tiles, sets, resemblance, None)).isEmpty():
+            bridges = _confirmed(rest, docs, resemblance, "class_a", "class_b").drop("a", "b").toDF("a", "b")
+            result = _classified(result, connected_components(bridges), by="component_id")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return result.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -114,6 +113,7 @@ def _with_summary(members: DataFrame, sets: DataFrame, *columns: str) -> DataFra
     return members.join(Sieve(members.select("row")).suspects(sets.select("row", *columns), F.col("row")), "row")
 
 
+@settled
 def _leaves(sets: DataFrame, copies: Sieve, branches: int, trees: int, leaf_size: int) -> DataFrame:
     """The documents of every leaf with two or more: ``node``, ``size``, ``row`` and ``doc_id``."""
     first_steps = [F.xxhash64(F.lit(step), _token(F.lit(step))) for step in range(trees * branches)]
@@ -163,9 +163,10 @@ def _own_blocks(leaves: DataFrame, leaf_size: int) -> DataFrame:
     )
 
 
-def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    rooted = lookup(rows, classes.toDF("doc_id", "root"), "doc_id", row_id="row")
-    return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+def _classified(rows: DataFrame, roots: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Set ``component_id`` to the root of the column ``by``, which is its own root if it has no other."""
+    rooted = lookup(rows, roots.toDF(by, "root"), by, row_id="row")
+    return rooted.withColumn("component_id", F.coalesce("root", by)).drop("root")
 
 
 def _tiles_between_classes(members: DataFrame, leaf_size: int) -> DataFrame:
@@ -178,7 +179,7 @@ def _tiles_between_classes(members: DataFrame, leaf_size: int) -> DataFrame:
     )
     outer, inner, block, other = map(F.col, ["outer_blocks", "inner_blocks", "block", "other"])
     inside = F.col("component_id") == F.col("largest")
-    dealt = materialize(join_group_values(members, nodes.where(outer > 0), ["node"]))
+    dealt = members.join(materialize(nodes.where(outer > 0)), "node")
     dealt = dealt.withColumn("block", F.when(inside, outer + _block(inner)).otherwise(_block(outer)))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
     tile = F.least(block, other) * (outer + inner) + F.greatest(block, other)
