@@ -77,7 +77,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, *, document_s
 
     One row per input row, whatever its ``doc_id``: ``lang_pred``, ``score`` (by what share it is nearer than the next
     language) and ``distance``. A tie goes to the first language by name, with a score of 0. A text that is null or has
-    no letter is ``und`` with a score of 0, and so is every text if there is no profile. Other columns are ignored.
+    no letter is ``und`` with a score of 0, and so is every text if there is no profile. Other columns are ignored,
+    and an empty table gives no rows.
     """
     nearest = map_texts(
         lambda texts: profiles.nearest(texts, document_size), "lang_pred string, score double, distance double", "text"

@@ -46,7 +46,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are in page order, one per line, with each run of white space as one space. The text is empty if the html is
     null, is empty or holds no article. Of containers with equal scores the first wins. There is one row per input row,
-    whatever its id and url, and no shuffle. Other columns are ignored.
+    whatever its id and url, and no shuffle. Other columns are ignored, and an empty table gives no rows.
     """
     extracted = pages.select("page_id", "url", map_texts(_articles, "string", "html").alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))

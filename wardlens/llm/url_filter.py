@@ -56,7 +56,7 @@ def judge_urls(
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered, and the path follows it up to
     ``?`` or ``#``. Both are empty if the url is null or has no ``://``. There is one row per input row, whatever its
-    id. Other columns are ignored.
+    id. Other columns are ignored, and an empty table gives no rows.
     """
     if not {default, *(entry.verdict for entry in [*rules, *patterns])} <= {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is either {ALLOW!r} or {BLOCK!r}")

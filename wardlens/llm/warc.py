@@ -70,7 +70,8 @@ def derive_records(records: DataFrame, *, max_bytes: int = MAX_RECORD_BYTES) ->
     there is none to check. Nothing is shuffled.
 
     Other kinds of record give no row. A null, empty or malformed record, or one that expands past ``max_bytes``, gives
-    one row with an ``error`` and no record. Other input columns are kept, unless they are named like one of the result.
+    one row with an ``error`` and no record. Any other record is converted whole. Other input columns are kept, unless
+    they are named like one of the result, and an empty table gives no rows.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in _COLUMNS.items())
     derived = map_texts(lambda some: [_derive(one, max_bytes) for one in some], f"array<struct<{fields}>>", "record")
