@@ -14,7 +14,6 @@ from wardlens.sources.scratch import materialize
 
 # Every value starts with this many average examples, so a rare one gets a small effect.
 _PRIOR_EXAMPLES = 20
-_SWEEPS = 2
 
 
 def decade(years: Column) -> Column:
@@ -47,11 +46,14 @@ class AdditiveModel:
         return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
-def fit_additive_model(examples: DataFrame, traits: Sequence[str], label: Column, *, logistic: bool) -> AdditiveModel:
+def fit_additive_model(
+    examples: DataFrame, traits: Sequence[str], label: Column, *, logistic: bool, sweeps: int = 1
+) -> AdditiveModel:
     """Fit to all ``examples``. If they give nothing to tell apart, the model predicts their mean, or 0 without any.
 
-    This is backfitting: one trait after another explains what the others leave unexplained. Examples with equal
-    traits are reduced to one cell first, so the passes read the combinations of traits instead of the rows.
+    This is backfitting: one trait after another explains what the others leave unexplained. Further ``sweeps`` over
+    the traits pay only where these depend on each other. Examples with equal traits are reduced to one cell first, so
+    the passes read the combinations of traits instead of the rows.
     """
     cells = materialize(examples.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
     mean, varies = cells.selectExpr("sum(label * weight) / sum(weight)", "min(label) < max(label)").first()
@@ -62,7 +64,7 @@ def fit_additive_model(examples: DataFrame, traits: Sequence[str], label: Column
         return F.log(smoothed / (1 - smoothed)) if logistic else smoothed
 
     effects: dict[str, DataFrame] = {}
-    for trait in list(traits) * _SWEEPS if varies else []:
+    for trait in list(traits) * sweeps if varies else []:
         effects.pop(trait, None)
         by_value = AdditiveModel(mean, effects, logistic).predict(cells).groupBy(trait)
         effects[trait] = materialize(by_value.agg((level("label") - level("prediction")).alias("effect")))

@@ -44,7 +44,8 @@ def predict_length_of_stay(spark: SparkSession, source: Source, *, cutoff: date
 
     finished = stays.where((F.col("discharge_date") < midnight(cutoff)) & F.col("actual_days").isNotNull())
     log_days = F.log(F.col("actual_days") + _LENGTH_OFFSET_DAYS)
-    model = fit_additive_model(finished, list(traits), log_days, logistic=False)
+    # The ward depends on the reason.
+    model = fit_additive_model(finished, list(traits), log_days, logistic=False, sweeps=2)
 
     days = F.greatest(F.exp("prediction") - _LENGTH_OFFSET_DAYS, F.lit(0.0))
     begun = model.predict(stays.where(F.col("admit_date") >= midnight(cutoff)))
