@@ -150,7 +150,7 @@ def treatment_bundles(spark: SparkSession, source: Source, *, min_stays: int = 5
     # Rare treatments can be in no bundle. Without them, the number of common ones bounds the list of even a hot stay.
     common = materialize(items.groupBy("description").count().where(F.col("count") >= needed))
     lists = items.join(common, "description", "left_semi").groupBy("admission_id")
-    baskets = materialize(lists.agg(F.collect_list("description").alias("items")))
+    baskets = materialize(lists.agg(F.collect_list("description").alias("items")).where(F.size("items") > 1))
     # The miner rounds a share up to a count; half a stay less keeps that clear of floating-point error.
     share = (needed - 0.5) / max(baskets.count(), needed)
     bundles = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.size("items") > 1)
