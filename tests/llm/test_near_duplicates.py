@@ -91,7 +91,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
         (5, None),
         (None, "twice"),
     ]
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "map('has', 'no order') AS tags")
     result = drop_near_duplicates(docs)
     kept = result.collect()
     assert in_any_order(row[:1] for row in kept) == in_any_order([(2,), (4,), (5,), (None,)])

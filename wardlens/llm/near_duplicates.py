@@ -92,7 +92,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns.
 
-    Of several rows with one ``doc_id`` the least stays, comparing column by column.
+    Of several rows with one ``doc_id`` the one stays that comes first when written out as text.
     """
     classes = near_duplicate_classes(docs, resemblance, recall=recall, leaf_size=leaf_size)
     counted = classes.where(F.col("doc_id").isNotNull()).groupBy("doc_id", "kept").count()
@@ -102,7 +102,8 @@ def drop_near_duplicates(
     if repeated_ids.isEmpty():
         return survivors
     repeated = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_ids, "doc_id", "left_semi")
-    return survivors.union(repeated.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*"))
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return survivors.union(repeated.groupBy("doc_id").agg(first).select("row.*"))
 
 
 def _token(position: Column) -> Column:
