@@ -109,7 +109,9 @@ def _around_hits(alignments: DataFrame, window: int) -> DataFrame:
 
 def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
     facing = F.slice("doc_words", F.col("start") + F.col("shift") + 1, F.size("near"))
-    agreeing = F.zip_with("near", facing, lambda one, other: one == other)
+    # As a step of its own, this leaves a long document behind at the join instead of copying it for every alignment.
+    aligned = aligned.withColumn("facing", F.explode(F.array(facing)))
+    agreeing = F.zip_with("near", "facing", lambda one, other: one == other)
     equal = F.array_compact(F.transform(agreeing, lambda same, offset: F.when(same, F.col("start") + offset)))
     needed = F.least("item_words", F.lit(overlap.window - overlap.substitutions))
 
