@@ -48,6 +48,7 @@ _STRETCHING_COST = 0.3
 _TIGHT_GAP, _SPACED_GAP = "-", "_"
 _GAP_READINGS = {_TIGHT_GAP: ((" ", 0.0), ("", 3.0)), _SPACED_GAP: ((" ", 1.0), ("", 0.0))}
 
+_LONGEST_RUN = 3
 _CONTEXT = 2
 _BACK_OFF = 0.01
 _UNSEEN_CHANCE = 1e-4
@@ -137,8 +138,17 @@ def _readings(piece: str, position: int) -> list[tuple[str, float]]:
     return readings
 
 
+def _without_overlong_runs(codes: np.ndarray, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Past the longest run that a word can have, a repeated character has only one reading, which is nothing."""
+    repeats = np.flatnonzero(codes[1:] == codes[:-1]) + 1
+    later, earlier = repeats[_LONGEST_RUN - 1 :], repeats[: 1 - _LONGEST_RUN]
+    surplus = later[later - earlier == _LONGEST_RUN - 1]
+    return (np.delete(codes, surplus), np.delete(is_letter, surplus)) if len(surplus) else (codes, is_letter)
+
+
 def _lattice(codes: np.ndarray, is_letter: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
     """A text with each gap reduced to one mark of its kind, and the ranges in it that have several readings."""
+    codes, is_letter = _without_overlong_runs(codes, is_letter)
     in_word = is_letter | _IS_LOOKALIKE.take(codes, mode="clip")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     if not len(edges):
