@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import assert_columns_untouched, documents, in_any_order, prose, with_clashing_columns
 from wardlens.llm.queries import read_table, repeated_bytes
 from wardlens.llm.repeats import cut_repeats, drop_repeated_passages, maximal_repeats
-from wardlens.llm.suffix_array import TEXT_START, bucket_groups, cut_stretches, maximal_groups
+from wardlens.llm.suffix_array import NO_BYTE, bucket_groups, cut_stretches, maximal_groups
 
 
 def covered_bytes(texts: list[bytes], width: int) -> list[list[bool]]:
@@ -71,7 +71,7 @@ two_letter_texts = st.lists(st.text("ab", max_size=30).map(str.encode), max_size
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(texts, min_length):
     places = [(number, start) for number, text in enumerate(texts) for start in range(len(text))]
     suffixes = [
-        (texts[number][start:], texts[number][start - 1] if start else TEXT_START, label)
+        (texts[number][start:], texts[number][start - 1] if start else NO_BYTE, label)
         for label, (number, start) in enumerate(places)
     ]
     found = {
@@ -110,7 +110,8 @@ def test_cuts_equal_brute_force_also_when_buckets_overflow(spark, bucket_size):
     assert in_any_order(found) == in_any_order(cut_by_brute_force(rows, 24))
 
 
-def test_groups_have_their_full_length_and_all_occurrences(spark):
+@pytest.mark.parametrize("bucket_size", [10_000, 2])
+def test_groups_have_their_full_length_and_all_occurrences(spark, bucket_size):
     shared = prose("shared", 25)
     texts = [*patchwork(2, 10), f"<{shared}>", f"[{shared}]", shared[40:90], "z" * 20, "0123456789ABCDEFG"]
     texts.append(texts[-1])
@@ -119,7 +120,7 @@ def test_groups_have_their_full_length_and_all_occurrences(spark):
         for repeat, places in maximal_by_brute_force([text.encode() for text in texts], 16).items()
         for place in places
     ]
-    found = maximal_repeats(documents(spark, [*enumerate(texts), (99, None)]), min_bytes=16)
+    found = maximal_repeats(documents(spark, [*enumerate(texts), (99, None)]), min_bytes=16, bucket_size=bucket_size)
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 

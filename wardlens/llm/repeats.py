@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.documents import identity
-from wardlens.llm.suffix_array import TEXT_START, bucket_groups, cut_stretches, maximal_groups
+from wardlens.llm.suffix_array import NO_BYTE, bucket_groups, common_prefix, cut_stretches, maximal_groups
 from wardlens.llm.tasks import map_groups, map_texts, utf8
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import join_group_values
+from wardlens.operators.ordered import OrderedGroups
 from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, settled
 
@@ -78,39 +79,67 @@ def maximal_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size:
     repeat give no rows.
 
     The buckets report a long repeat in overlapping pieces, which is all that cutting needs. Here the suffixes at the
-    pieces' starts are followed to the end of their span, and the different ones with one first window are scanned in
-    one task. The result itself is large for a periodic text: a line written n times in a row has about n * n / 2 such
-    occurrences.
+    pieces' starts are followed to the end of their span and scanned once more. The result itself is large for a
+    periodic text: a line written n times in a row has about n * n / 2 such occurrences.
     """
     texts = _texts(docs)
     pieces = materialize(_locate(texts, min_bytes, _anchor_lengths(min_bytes), bucket_size, lambda spans: spans))
     suffixes = _fetch(texts, _left_diverse_starts(texts, pieces, min_bytes))
     suffixes = materialize(suffixes.withColumn("variant", F.xxhash64("data", "before")))
-    variants = suffixes.groupBy("head", "variant", "data", "before").count()
+    variants = materialize(suffixes.groupBy("head", "variant", "data", "before").count())
+    overfull = materialize(variants.groupBy("head").count().where(F.col("count") > bucket_size))
     groups = map_groups(
-        variants,
+        variants.join(overfull, "head", "left_anti"),
         ["head"],
         functools.partial(_scan_suffixes, min_bytes=min_bytes),
         "head string, variant bigint, group_id string, length int, occurrences bigint",
     )
+    if not overfull.isEmpty():
+        crowd = materialize(variants.join(overfull, "head", "left_semi"))
+        groups = groups.union(_groups_across_tasks(crowd, min_bytes).select(*groups.columns))
     found = suffixes.select("head", "variant", "id.doc_id", "start").join(groups, ["head", "variant"])
     return found.select("group_id", "length", "occurrences", "doc_id", "start")
 
 
+def _groups_across_tasks(variants: DataFrame, min_bytes: int) -> DataFrame:
+    """The intervals of a suffix array that is too large for one task: each has the depth of two neighbours in it."""
+    neighbours = OrderedGroups(variants, "head", ["data", "before"]).with_previous(["data"], "previous")
+    shared = map_texts(functools.partial(map, common_prefix), "int", "data", utf8("previous.data"))
+    depth = F.explode(F.array("shared", F.when(F.col("count") > 1, F.length("data")))).alias("length")
+    length = F.col("length")
+    depths = neighbours.withColumn("shared", shared).select("head", depth).where(length >= min_bytes).distinct()
+    prefixes = materialize(
+        variants.join(materialize(depths), "head")
+        .where(length <= F.length("data"))
+        .withColumns({"group_id": F.sha2(_bytes(F.lit(0), length), 256), "after": _byte_at(length)})
+        .drop("data")
+    )
+    maximal = _diverse("before") & _diverse("after") & (F.sum("count") > 1)
+    groups = prefixes.groupBy("group_id").agg(F.sum("count").alias("occurrences"), maximal.alias("maximal"))
+    return join_group_values(prefixes, groups.where("maximal"), ["group_id"])
+
+
+def _byte_at(position: Column) -> Column:
+    inside = position.between(0, F.length("data") - 1)
+    return F.when(inside, F.conv(F.hex(_bytes(position, 1)), 16, 10).cast("int")).otherwise(NO_BYTE)
+
+
+def _diverse(byte: str) -> Column:
+    return (F.min(byte) != F.max(byte)) | (F.min(byte) == NO_BYTE)
+
+
 def _left_diverse_starts(texts: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
     """Where pieces start with a window (``head``) that is not always preceded alike, and how far their span runs."""
     start = F.col("start")
     length = F.filter("spans", lambda span: span["end"] > start)[0]["end"] - start
-    before = F.when(start == 0, TEXT_START).otherwise(F.conv(F.hex(_bytes(start - 1, 1)), 16, 10).cast("int"))
     per_text = pieces.groupBy("id").agg(F.collect_set("start").alias("starts")).join(_merged(pieces), "id")
     places = materialize(
         texts.join(per_text, "id")
         .withColumn("start", F.explode("starts"))
-        .withColumns({"length": length, "before": before, "head": F.md5(_bytes(start, window))})
+        .withColumns({"length": length, "before": _byte_at(start - 1), "head": F.md5(_bytes(start, window))})
         .select("id", "start", "length", "before", "head")
     )
-    diverse = (F.min("before") != F.max("before")) | (F.min("before") == TEXT_START)
-    heads = places.groupBy("head").agg(diverse.alias("diverse")).where("diverse").select("head")
+    heads = places.groupBy("head").agg(_diverse("before").alias("diverse")).where("diverse").select("head")
     return join_group_values(places, heads, ["head"]).distinct()
 
 

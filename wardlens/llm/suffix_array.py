@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-TEXT_START = -1
+# What lies beyond either end of a text.
+NO_BYTE = -1
 
 _BLOCK_WINDOWS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
@@ -57,7 +58,8 @@ def _anchor_positions(block: bytes, window: int, anchor_length: int, powers: np.
     return ranked & _LOW_HALF
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
+    """How many leading bytes two strings share."""
     if other.startswith(one):
         return len(one)
     length = min(len(one), len(other))
@@ -66,7 +68,7 @@ def _common_prefix(one: bytes, other: bytes) -> int:
 
 def _prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """The common-prefix interval tree of sorted strings, children first: ``(depth, first, stop)``."""
-    depths = [*itertools.starmap(_common_prefix, itertools.pairwise(ordered)), -1]
+    depths = [*itertools.starmap(common_prefix, itertools.pairwise(ordered)), -1]
     stack = [(-1, 0)]
     for stop, depth in enumerate(depths, 1):
         first = stop - 1
@@ -81,12 +83,12 @@ def maximal_groups(suffixes: Sequence[tuple[bytes, int, int]], min_length: int)
     """The maximal repeats that begin the given ``(suffix, preceding byte, label)``: length and all their labels.
 
     An interval of the suffix array cannot be extended to the right. It cannot be extended to the left either if its
-    suffixes are preceded by different bytes, where ``TEXT_START`` differs even from itself.
+    suffixes are preceded by different bytes, where ``NO_BYTE`` differs even from itself.
     """
     if len(suffixes) < 2:
         return
     ordered, preceding, labels = zip(*sorted(suffixes))
-    differing = (one != other or one == TEXT_START for one, other in itertools.pairwise(preceding))
+    differing = (one != other or one == NO_BYTE for one, other in itertools.pairwise(preceding))
     changes = list(itertools.accumulate(differing, initial=0))
     for depth, first, stop in _prefix_intervals(ordered):
         if depth >= min_length and changes[stop - 1] > changes[first]:
@@ -106,6 +108,6 @@ def bucket_groups(stretches: Sequence[tuple[bytes, int]], min_length: int) -> It
             data, lead = stretches[number]
             start = lead - shared_lead
             if len(data) - start >= min_length:
-                suffixes.append((data[start:], data[start - 1] if start else TEXT_START, number))
+                suffixes.append((data[start:], data[start - 1] if start else NO_BYTE, number))
         for length, members in maximal_groups(suffixes, min_length):
             yield shared_lead, length, members
