@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.parallel import for_each
-from wardlens.operators.frames import compacted, constant_rows
+from wardlens.operators.frames import compacted, constant_rows, stack
 from wardlens.operators.joins import lookup
 from wardlens.quality.constraints import is_overlong, overlong_columns
 from wardlens.sources.outputs import Run
-from wardlens.sources.schema import DECLARED, Table
+from wardlens.sources.schema import DECLARED, Field, Table
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
@@ -64,12 +64,23 @@ def _rejected(rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> Dat
         return F.struct(F.lit(reason).alias("rejected_as"), column.alias("rejected_column"))
 
     first_fault = F.when(is_overlong(table), fault(TOO_LONG, F.get(overlong_columns(table), 0)))
-    marked = rows
+    marked, orphans = rows, _orphans(rows, table, parents) if table.foreign_keys else None
     for field in table.foreign_keys:
-        # Only the distinct values meet the parent. The rows meet the few that it lacks, which Spark can broadcast.
-        keys = parents[field.parent].rows.select(F.col(DECLARED[field.parent].key).alias(field.name))
-        orphans = materialize(rows.select(field.name).dropna().distinct().join(keys, field.name, "left_anti"))
-        marked = lookup(marked, orphans.withColumn(f"{field.name}_orphaned", F.lit(True)), field.name, row_id=table.key)
+        own = orphans.select(field.name).dropna().withColumn(f"{field.name}_orphaned", F.lit(True))
+        marked = lookup(marked, own, field.name, row_id=table.key)
         first_fault = first_fault.when(F.col(f"{field.name}_orphaned"), fault(ORPHANED, F.lit(field.name)))
     faulty = marked.withColumn("fault", first_fault).where(F.col("fault").isNotNull())
     return faulty.select(*table.columns, "fault.*")
+
+
+def _orphans(rows: DataFrame, table: Table, parents: dict[str, _Loaded]) -> DataFrame:
+    """The values without a parent, each in the column of its foreign key.
+
+    Only distinct values meet the parents. Whole rows then meet just these orphans, which Spark broadcasts while few.
+    """
+
+    def unmatched(field: Field) -> DataFrame:
+        keys = parents[field.parent].rows.select(F.col(DECLARED[field.parent].key).alias(field.name))
+        return rows.select(field.name).dropna().distinct().join(keys, field.name, "left_anti")
+
+    return materialize(stack(map(unmatched, table.foreign_keys)))

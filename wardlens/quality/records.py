@@ -47,15 +47,11 @@ def double_entries(spark: SparkSession, source: Source) -> DataFrame:
     whole and compared, which also tells apart rows that merely share a hash.
     """
     tables = Tables(spark, source)
-    hashes = stack(
-        tables[name].select(F.lit(name).alias("table_name"), _content_hash(name).alias("hash"))
-        for name in _EVENT_TABLES
-    )
-    recurring = materialize(hashes.groupBy("table_name", "hash").count().where(F.col("count") > 1))
+    hashes = stack(tables[name].select(_content_hash(name).alias("hash")) for name in _EVENT_TABLES)
+    sieve = Sieve(materialize(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")))
 
     def repeated(name: str) -> DataFrame:
         key, *content = DECLARED[name].columns
-        sieve = Sieve(recurring.where(F.col("table_name") == name).select("hash"))
         extent = [F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count("*").alias("entries")]
         candidates = sieve.suspects(tables[name], _content_hash(name))
         groups = candidates.groupBy(*content).agg(*extent).where(F.col("entries") > 1)
@@ -65,4 +61,4 @@ def double_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _content_hash(name: str) -> Column:
-    return F.xxhash64(*DECLARED[name].columns[1:])
+    return F.xxhash64(F.lit(name), *DECLARED[name].columns[1:])
