@@ -46,6 +46,11 @@ def test_profiles_and_distances_equal_brute_force(spark, profiles):
         assert (row.lang_pred, row.distance) == (lang, pytest.approx(distance / SIZE / len(own)))
 
 
+def test_a_profile_is_exact_where_each_lot_has_more_ngrams_than_it_holds(spark):
+    text = prose("ideographs", 5000, [chr(0x4E00 + number) for number in range(60)])
+    assert fitted(spark, [(1, text, "dd")], size=SIZE).profile("dd") == profile_by_brute_force(text, SIZE)
+
+
 def test_odd_rows(spark, profiles):
     mostly_later = f"{prose(1, 20_000, LANGUAGES['aa'])} {prose(2, 100_000, LANGUAGES['bb'])}"
     rows = [(1, None), (2, ""), (3, "12 ?! 😀 \u0301"), (None, "kalo"), (4, "шала"), (4, "шала"), (5, mostly_later)]

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.letters import count_ngrams, ngram_text, ngrams, spell, tally
 from wardlens.llm.tasks import map_texts
+from wardlens.settings import SHUFFLE_PARTITIONS
 
 UNDETERMINED = "und"
 
@@ -58,10 +59,11 @@ def fit_language_profiles(docs: DataFrame, *, size: int = 2000, max_languages: i
     by length and then by code point. An empty table gives no language. More than ``max_languages`` is an error, which
     bounds the model that is collected and sent to the tasks.
     """
-    order = Window.partitionBy("label").orderBy(F.desc("count"), "ngram")
-    ranked = count_ngrams(docs, F.col("lang")).withColumn("rank", F.row_number().over(order))
+    # A script of thousands of letters has too many n-grams for one task, so only the best of each lot meet.
+    lot = F.pmod(F.xxhash64("ngram"), F.lit(SHUFFLE_PARTITIONS.of(docs.sparkSession)))
+    ranked = _most_frequent(_most_frequent(count_ngrams(docs, F.col("lang")), size, "label", lot), size, "label")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "ngram")))["ngram"]
-    profiles = dict(sorted(ranked.where(F.col("rank") <= size).groupBy("label").agg(in_order).take(max_languages + 1)))
+    profiles = dict(sorted(ranked.groupBy("label").agg(in_order).take(max_languages + 1)))
     if len(profiles) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} values of lang")
 
@@ -72,6 +74,11 @@ def fit_language_profiles(docs: DataFrame, *, size: int = 2000, max_languages: i
     return LanguageProfiles(tuple(profiles), known, ranks, size)
 
 
+def _most_frequent(counts: DataFrame, size: int, *keys: Column | str) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(F.desc("count"), "ngram")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+
+
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, *, document_size: int = 300) -> DataFrame:
     """Compare the ``document_size`` most frequent n-grams of each whole text with the profiles, without a shuffle.
 
