@@ -4,17 +4,23 @@ Each character of a text has one or more readings, each with the cost of the dis
 algorithm finds the path through this lattice that is cheapest together with a character trigram model of the corpus.
 Two plain characters in a row fix the model's state, so the lattice falls apart exactly into short pieces around the
 doubtful characters, and most of a text is never decoded.
+
+The model counts classes of characters. The space and a to z have one each, and all other letters share a hundred by
+their code point, which keeps the letters of one alphabet apart. So every n-gram of a corpus counts, in whatever
+script, and the model still has no more than 128 ** 3 cells.
 """
 
+import bisect
+import itertools
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.letters import SPACE, count_ngrams, ngram_text, spell
+from wardlens.llm.letters import SPACE, count_ngrams, ngram_codes, spell
 from wardlens.llm.tasks import map_texts
 
 # The letters that a digit or symbol commonly stands in for.
@@ -53,17 +59,22 @@ _CONTEXT = 2
 _BACK_OFF = 0.01
 _UNSEEN_CHANCE = 1e-4
 _REMEMBERED = 200_000
+# Class 0 stands for no character, 1 for the space and 2 to 27 for a to z.
+_OWN_CLASSES = 28
+_CLASSES = 128
 _IS_LOOKALIKE = np.array([chr(code) in LOOKALIKES for code in range(128)])
 
 
 class Decoder:
-    """Restores texts under the trigram model given by ``counts`` of one, two and three characters."""
+    """Restores texts under a trigram model with the given ``counts``.
+
+    Each of the ``cells`` is the number whose digits are the classes of one, two or three characters.
+    """
 
-    def __init__(self, counts: Mapping[str, int]):
-        self._counts = dict(counts)
-        self._totals = Counter()
-        for ngram, count in counts.items():
-            self._totals[ngram[:-1]] += count
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        order = np.argsort(cells)
+        self._cells = array("i", cells[order].tolist())
+        self._counts_before = array("q", itertools.accumulate(counts[order].tolist(), initial=0))
         self._surprises: dict[str, float] = {}
         self._decoded: dict[str, str] = {}
 
@@ -87,13 +98,18 @@ class Decoder:
     def surprise(self, ngram: str) -> float:
         """The cost of an n-gram's last character after the others, interpolated with the shorter contexts."""
         if ngram not in self._surprises:
-            chance = _UNSEEN_CHANCE
-            for start in reversed(range(len(ngram))):
-                if total := self._totals.get(ngram[start:-1]):
-                    chance = (1 - _BACK_OFF) * self._counts.get(ngram[start:], 0) / total + _BACK_OFF * chance
+            chance, cell = _UNSEEN_CHANCE, 0
+            for place, character in enumerate(reversed(ngram)):
+                cell += _class_of(ord(character)) * _CLASSES**place
+                if total := self._count(cell - cell % _CLASSES, _CLASSES):
+                    chance = (1 - _BACK_OFF) * self._count(cell, 1) / total + _BACK_OFF * chance
             self._surprises[ngram] = -math.log(chance)
         return self._surprises[ngram]
 
+    def _count(self, first: int, cells: int) -> int:
+        start, stop = bisect.bisect_left(self._cells, first), bisect.bisect_left(self._cells, first + cells)
+        return self._counts_before[stop] - self._counts_before[start]
+
     def _cheapest_path(self, piece: str) -> str:
         """The best reading of a piece, without the plain characters at its ends."""
         # Per state of the model, the least cost and its readings as a chain of (earlier readings, last reading).
@@ -116,6 +132,21 @@ class Decoder:
         return "".join(reversed(backwards[_CONTEXT:]))
 
 
+def _class_of(code: int) -> int:
+    if code > ord("z"):
+        return _OWN_CLASSES + code % (_CLASSES - _OWN_CLASSES)
+    return code - ord("a") + 2 if code >= ord("a") else int(code > 0)
+
+
+def _cell(ngram: Column) -> Column:
+    """The cell of a packed n-gram, by the classes of :func:`_class_of`."""
+    cell = F.lit(0)
+    for code in ngram_codes(ngram):
+        shared = F.when(code > ord("z"), _OWN_CLASSES + code % (_CLASSES - _OWN_CLASSES))
+        cell = cell * _CLASSES + shared.when(code >= ord("a"), code - ord("a") + 2).otherwise((code > 0).cast("long"))
+    return cell
+
+
 def _state(emitted: str) -> str:
     return " " if emitted[-1] == " " else emitted[-_CONTEXT:]
 
@@ -179,10 +210,10 @@ def _lattice(codes: np.ndarray, is_letter: np.ndarray) -> tuple[str, list[tuple[
     return observed, list(zip(firsts.tolist(), (lasts + 1).tolist()))
 
 
-def fit_decoder(docs: DataFrame, *, max_ngrams: int = 100_000) -> Decoder:
-    """Count the n-grams of every whole ``text``. The model keeps the ``max_ngrams`` most frequent, and backs off."""
-    counts = count_ngrams(docs, F.lit("")).orderBy(F.desc("count"), "ngram").select("ngram", "count").take(max_ngrams)
-    return Decoder({ngram_text(ngram): count for ngram, count in counts})
+def fit_decoder(docs: DataFrame) -> Decoder:
+    """Count every n-gram of every whole ``text``, however rare. Without any, all characters are equally likely."""
+    counts = count_ngrams(docs, F.lit(""), counted_as=_cell).select("ngram", "count").toArrow()
+    return Decoder(counts["ngram"].to_numpy(), counts["count"].to_numpy())
 
 
 def restored_text(decoder: Decoder, text: Column | str = "text") -> Column:

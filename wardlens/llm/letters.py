@@ -2,7 +2,7 @@
 
 import itertools
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from wardlens.llm.tasks import slices, utf8
 SPACE = ord(" ")
 
 _CODE_BITS = 21
+_CODE_MASK = (1 << _CODE_BITS) - 1
+_CODE_SHIFTS = (2 * _CODE_BITS, _CODE_BITS, 0)
 
 
 def spell(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -40,10 +42,15 @@ def ngrams(codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
 
 def ngram_text(ngram: int) -> str:
     """The characters of a packed n-gram."""
-    codes = (ngram >> shift & ((1 << _CODE_BITS) - 1) for shift in (2 * _CODE_BITS, _CODE_BITS, 0))
+    codes = (ngram >> shift & _CODE_MASK for shift in _CODE_SHIFTS)
     return "".join(chr(code) for code in codes if code)
 
 
+def ngram_codes(ngram: Column) -> list[Column]:
+    """The three code points of a packed n-gram. A shorter one begins with zeros."""
+    return [F.shiftright(ngram, shift).bitwiseAND(_CODE_MASK) for shift in _CODE_SHIFTS]
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a non-empty array in rising order, and their counts."""
     values = np.sort(values)
@@ -51,14 +58,17 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
-def count_ngrams(docs: DataFrame, label: Column) -> DataFrame:
+def count_ngrams(
+    docs: DataFrame, label: Column, counted_as: Callable[[Column], Column] = lambda ngram: ngram
+) -> DataFrame:
     """``label``, ``ngram`` and ``count`` over the whole text of every document whose label is not null.
 
-    Each batch is counted before the shuffle, and the shuffle is by n-gram, so no label is too large.
+    ``counted_as`` may map several n-grams to one. Each batch is counted before the shuffle, and the shuffle is by
+    n-gram, so no label is too large.
     """
     labelled = docs.where(label.isNotNull()).select(label.cast("string").alias("label"), utf8("text").alias("text"))
     counted = labelled.mapInArrow(_count_batches, "label string, ngram bigint, count bigint")
-    return counted.groupBy("label", "ngram").agg(F.sum("count").alias("count"))
+    return counted.groupBy("label", counted_as(F.col("ngram")).alias("ngram")).agg(F.sum("count").alias("count"))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ chance of making a document toxic by itself. A term is a whole word or its begin
 about a word over to its inflections.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,9 +19,6 @@ from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, scratch_scope
 
 _STEM_LETTERS = range(3, 9)
-_LONGEST_TERM = 40
-_MIN_TOXIC_EXAMPLES = 2
-_TERMS_PER_EXAMPLE = 64
 # Stopping early leaves credit with each of several terms that tend to occur together.
 _FITTING_STEPS = 15
 # Imagined clean examples of every term. They wear down the terms that only ever accompany a better explanation.
@@ -52,13 +49,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_terms: int = 10_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, min_evidence: float = 3.3
 ) -> ToxicityModel:
     """Learn the character model from all texts, and the terms from those with a ``toxic`` label of 1 or 0.
 
-    At most ``max_examples`` labels are used, picked by a hash of ``doc_id``, and the ``max_terms`` terms that go with
-    toxic examples most clearly are fitted. Labels that are null or have no document teach nothing. Copies of a text are
-    one example, toxic if any of them is. Without examples there are no terms, and every score is 0.
+    The classifier is fitted on a sample of at most ``max_examples`` labels, picked by a hash of ``doc_id``. Every term
+    of the sample takes part that is commoner in toxic examples by a log-likelihood ratio over ``min_evidence``, whose
+    default is significance at one percent. Labels that are null or have no document teach nothing. Copies of a text
+    are one example, toxic if any of them is. Without examples there are no terms, and every score is 0.
     """
     decoder = fit_decoder(docs)
     doc_id = F.col("doc_id").cast("long")
@@ -72,14 +70,12 @@ def fit_toxicity(
         )
         occurrences = examples.select("example", "toxic", F.explode(_terms(F.col("restored"))).alias("term"))
         toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        ranked = _candidates(occurrences, toxic, clean).orderBy(F.desc("evidence"), "term")
-        candidates = materialize(ranked.limit(max_terms))
+        candidates = materialize(_candidates(occurrences, toxic, clean).where(F.col("evidence") > max(min_evidence, 0)))
 
-        clearest = F.sort_array(F.collect_list(F.struct("evidence", "term")), asc=False)["term"]
-        found = occurrences.where("toxic").join(F.broadcast(candidates), "term").groupBy("example")
-        term_lists = found.agg(F.slice(clearest, 1, _TERMS_PER_EXAMPLE)).drop("example").collect()
-        counts = dict(candidates.select("term", "examples").collect())
-    return ToxicityModel(decoder, *_fit_chances(sorted(terms for (terms,) in term_lists), counts, toxic, clean))
+        found = Sieve(candidates.select("term")).suspects(occurrences.where("toxic"), F.col("term"))
+        holders = found.groupBy("term").agg(F.sort_array(F.collect_list("example")).alias("holders"))
+        terms = candidates.join(holders, "term").select("term", "evidence", "examples", "holders").collect()
+    return ToxicityModel(decoder, *_fit_chances(sorted(terms), toxic, clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -95,9 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _terms(restored: Column) -> Column:
     words = F.transform(F.array_distinct(F.split(restored, " ")), lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
-    lengths = [*_STEM_LETTERS, _LONGEST_TERM]
-    beginnings = F.transform(words, lambda word: F.array(*(F.substring(word, 1, 1 + length) for length in lengths)))
-    return F.when(restored != "", F.array_distinct(F.flatten(beginnings)))
+    terms = F.transform(words, lambda word: F.array(word, *(F.substring(word, 1, 1 + size) for size in _STEM_LETTERS)))
+    return F.when(restored != "", F.array_distinct(F.flatten(terms)))
 
 
 def _candidates(occurrences: DataFrame, toxic: int, clean: int) -> DataFrame:
@@ -108,23 +103,31 @@ def _candidates(occurrences: DataFrame, toxic: int, clean: int) -> DataFrame:
     def divergence(observed: Column, in_all: int) -> Column:
         return F.when(observed > 0, observed * F.log(observed * (toxic + clean) / (examples * in_all))).otherwise(0)
 
-    leaning = counts.where((hits >= _MIN_TOXIC_EXAMPLES) & (hits * (toxic + clean) > examples * toxic))
+    leaning = counts.where(hits * (toxic + clean) > examples * toxic)
     return leaning.withColumn("evidence", divergence(hits, toxic) + divergence(examples - hits, clean))
 
 
 def _fit_chances(
-    term_lists: list[list[str]], counts: Mapping[str, int], toxic: int, clean: int
+    candidates: Sequence[tuple[str, float, int, list[int]]], toxic: int, clean: int
 ) -> tuple[dict[str, float], float]:
-    """Expectation maximization: a toxic example is credited to its terms by their chances, which then follow suit."""
-    if not term_lists:
+    """Expectation maximization: a toxic example is credited to its terms by their chances, which then follow suit.
+
+    A candidate is a term, its evidence, the number of examples that hold it, and the toxic ones among them.
+    """
+    if not candidates:
         return {}, toxic / (toxic + clean + _PRIOR_EXAMPLES)
-    terms, term_of = np.unique(np.concatenate(term_lists), return_inverse=True)
-    example_of = np.repeat(np.arange(len(term_lists)), [len(found) for found in term_lists])
-    exposure = np.array([counts[term] for term in terms]) + _PRIOR_EXAMPLES
-    chances, base = np.bincount(term_of) / exposure, toxic / (toxic + clean)
+    terms, evidence, examples, holders = zip(*candidates)
+    _, example_of = np.unique(np.concatenate(holders), return_inverse=True)
+    term_of = np.repeat(np.arange(len(terms)), [len(found) for found in holders])
+    exposure = np.array(examples) + _PRIOR_EXAMPLES
+    # At first a term is credited by how clear it is beside the clearest of the example. Otherwise the rare words of a
+    # much copied toxic text would start out level with its insult.
+    clarity, clearest = np.sqrt(evidence)[term_of], np.zeros(toxic)
+    np.maximum.at(clearest, example_of, clarity)
+    chances, base = np.bincount(term_of, clarity / clearest[example_of]) / exposure, toxic / (toxic + clean)
     for _ in range(_FITTING_STEPS):
         harmless = (1 - base) * np.exp(np.bincount(example_of, np.log1p(-chances)[term_of], minlength=toxic))
         chances *= np.bincount(term_of, 1 / (1 - harmless[example_of])) / exposure
         base = (np.sum(base / (1 - harmless)) + _PRIOR_EXAMPLES) / (toxic + clean + 2 * _PRIOR_EXAMPLES)
-    fitted = zip(terms.tolist(), chances.tolist())
+    fitted = zip(terms, chances.tolist())
     return {term: chance for term, chance in fitted if chance >= _NEGLIGIBLE_CHANCE}, float(base)
