@@ -13,10 +13,12 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import rows_scanned, rows_shuffled
 from wardlens.catalog import QUERIES
 from wardlens.jobs.load import load_tables
+from wardlens.jobs.suite import run_report_suite
 from wardlens.operators.sieve import Sieve
 from wardlens.settings import BATCHES_PER_COMPACTION, SIEVE_SLOTS
 from wardlens.sources.folders import Folder
 from wardlens.sources.outputs import Published, Run
+from wardlens.sources.scratch import materialize
 from wardlens.streaming.live_table import LiveTable, as_changes
 from wardlens.streaming.reach import by_quarter_and_patient, within_reach
 
@@ -78,6 +80,33 @@ def test_a_report_on_stored_tables_scans_only_its_months_or_pages(spark, loaded,
     assert_same_rows(rows_of(result), rows_of(QUERIES[name](spark, unpruned)))
 
 
+def test_the_suite_scans_only_the_months_of_a_report(spark, loaded, tmp_path):
+    store, scanned = Run.store, {}
+
+    def measured_store(run, name, result):
+        scanned[name] = rows_scanned(result, "appt_datetime")
+        return store(run, name, result)
+
+    with mock.patch.object(Run, "store", measured_store):
+        run_report_suite(spark, loaded[0], tmp_path, only=["distinct_doctors_seen"])
+    assert 0 < scanned["distinct_doctors_seen"] <= 12.2 / 36 * ROWS
+
+
+def test_the_suite_computes_shared_totals_once_and_stores_the_same_rows(spark, odd, tmp_path):
+    per_doctor = ["top_doctors", "doctor_rank_in_department", "doctor_cancellation_ratio", "average_appointment_gap"]
+    names = [*per_doctor, "average_admission_cost", "costliest_admissions"]
+    with mock.patch("wardlens.jobs.suite.materialize", wraps=materialize) as written:
+        run_report_suite(spark, odd, tmp_path, only=names)
+    assert written.call_count == 2
+    stored = Published(spark, tmp_path)
+    for name in names:
+        assert_same_rows(rows_of(stored[name]), rows_of(QUERIES[name](spark, odd)))
+
+
+def test_a_report_by_itself_reads_only_its_part_of_the_shared_totals(spark, three_years):
+    assert rows_scanned(QUERIES["top_doctors"](spark, three_years), "appt_datetime") == 0
+
+
 def test_double_entries_shuffle_whole_only_their_candidates(spark, three_years):
     assert 0 < rows_shuffled(QUERIES["double_entries"](spark, three_years), "reason") < ROWS / 100
 

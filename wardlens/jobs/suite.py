@@ -1,6 +1,8 @@
 """The standard set of reports, run for one day and stored."""
 
+import contextvars
 import inspect
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -25,7 +27,7 @@ from wardlens.plans import (
     treatments,
 )
 from wardlens.sources.outputs import Run
-from wardlens.sources.scratch import scratch_scope
+from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 STANDARD_REPORTS = (
@@ -74,6 +76,23 @@ STANDARD_REPORTS = (
 )
 
 
+class _SuiteTables(Tables):
+    """Writes a shared aggregate when the first report asks for it, into the scratch scope that it was made in."""
+
+    def __init__(self, spark: SparkSession, source: Source):
+        super().__init__(spark, source)
+        self._context = contextvars.copy_context()
+        self._lock = threading.Lock()
+        self._written: dict[Callable, DataFrame] = {}
+
+    def shared(self, build: Callable[[Tables], DataFrame]) -> DataFrame:
+        rows = build(self)
+        with self._lock:
+            if build not in self._written:
+                self._written[build] = self._context.run(materialize, rows)
+            return self._written[build]
+
+
 def run_report_suite(
     spark: SparkSession,
     source: Source,
@@ -84,16 +103,18 @@ def run_report_suite(
 ) -> DataFrame:
     """Run the 42 standard reports for ``as_of``, store each in its own folder and count the rows stored.
 
-    ``only`` narrows the run to the reports with those names.
+    ``only`` narrows the run to the reports with those names. The totals per doctor and per stay are computed once for
+    all reports, and of stored tables a report on a period reads only its months.
     """
     reports = {report.__name__: report for report in STANDARD_REPORTS}
     if unknown := sorted(set(only) - set(reports)):
         raise ValueError(f"Not among the standard reports: {', '.join(unknown)}")
     tables = Tables(spark, source, strict=True)
     # Opened once, so that the files are listed once and all reports see the same ones.
-    inputs = tables.declared()
+    tables.declared()
 
-    with Run("run_report_suite", tables, output_dir, as_of=as_of, only=sorted(only)) as run:
+    with Run("run_report_suite", tables, output_dir, as_of=as_of, only=sorted(only)) as run, scratch_scope():
+        inputs = _SuiteTables(spark, tables)
 
         def store(name: str) -> int:
             with scratch_scope():

@@ -9,6 +9,7 @@ from wardlens.conventions import EXTRACT_DATE
 from wardlens.functions.dates import calendar_days, day_of, midnight
 from wardlens.functions.money import rounded_quotient
 from wardlens.operators.ranking import latest_per_key
+from wardlens.plans.doctors import doctor_totals
 from wardlens.plans.people import named_doctors
 from wardlens.sources.tables import Source, Tables
 
@@ -77,7 +78,7 @@ def average_appointment_gap(spark: SparkSession, source: Source) -> DataFrame:
     The gaps add up to the days from the first appointment to the last, so no sorting is needed.
     """
     tables = Tables(spark, source)
-    span = calendar_days(F.min("appt_datetime"), F.max("appt_datetime")).cast("decimal(10,0)")
-    mean_gap = rounded_quotient(span, F.count("appt_datetime") - 1, places=1).cast("decimal(12,1)")
-    gaps = tables["appointment"].groupBy("doctor_id").agg(mean_gap.alias("avg_gaps_between"))
+    span = calendar_days("first_appointment", "last_appointment").cast("decimal(10,0)")
+    mean_gap = rounded_quotient(span, F.col("dated_appointments") - 1, places=1).cast("decimal(12,1)")
+    gaps = tables.shared(doctor_totals).select("doctor_id", mean_gap.alias("avg_gaps_between"))
     return named_doctors(tables).join(gaps, "doctor_id", "left").orderBy("doctor_id")

@@ -13,10 +13,29 @@ from wardlens.plans.people import named_doctors
 from wardlens.sources.tables import Source, Tables
 
 
+def doctor_totals(tables: Tables) -> DataFrame:
+    """What the reports over all time need of each ``doctor_id`` that has appointments.
+
+    Spark computes only the columns that a report uses.
+    """
+    return (
+        tables["appointment"]
+        .groupBy("doctor_id")
+        .agg(
+            F.count("*").alias("no_of_appointments"),
+            F.count_if(F.col("status") == COMPLETED).alias("completed_appointments"),
+            F.count_if(F.col("status") == CANCELLED).alias("cancelled_appointments"),
+            F.count("appt_datetime").alias("dated_appointments"),
+            F.min("appt_datetime").alias("first_appointment"),
+            F.max("appt_datetime").alias("last_appointment"),
+        )
+    )
+
+
 def top_doctors(spark: SparkSession, source: Source, *, limit: int = 10) -> DataFrame:
     """The doctors with the most appointments over all time."""
     tables = Tables(spark, source)
-    return _busiest(tables["doctor"], tables["appointment"], limit)
+    return _busiest(tables["doctor"], tables.shared(doctor_totals).select("doctor_id", "no_of_appointments"), limit)
 
 
 def top_doctors_recent(
@@ -25,11 +44,10 @@ def top_doctors_recent(
     """The doctors with the most appointments from ``months`` ago to the end of ``as_of``."""
     tables = Tables(spark, source)
     recent = tables.during("appointment", midnight(as_of, months=-months), midnight(as_of, days=1))
-    return _busiest(tables["doctor"], recent, limit)
+    return _busiest(tables["doctor"], recent.groupBy("doctor_id").agg(F.count("*").alias("no_of_appointments")), limit)
 
 
-def _busiest(doctors: DataFrame, appointments: DataFrame, limit: int) -> DataFrame:
-    workload = appointments.groupBy("doctor_id").agg(F.count("*").alias("no_of_appointments"))
+def _busiest(doctors: DataFrame, workload: DataFrame, limit: int) -> DataFrame:
     return (
         doctors.select("doctor_id", spaced_name().alias("name"))
         .join(workload, "doctor_id", "left")
@@ -45,23 +63,18 @@ def doctor_rank_in_department(spark: SparkSession, source: Source) -> DataFrame:
     Doctors without appointments are left out; those without a department rank together.
     """
     tables = Tables(spark, source)
-    workload = tables["appointment"].groupBy("doctor_id").agg(F.count("*").alias("total_app"))
+    workload = tables.shared(doctor_totals).select("doctor_id", F.col("no_of_appointments").alias("total_app"))
     doctors = tables["doctor"].select("doctor_id", known_name().alias("doctor_name"), "dept_id")
     ranked = rank_within(doctors.join(workload, "doctor_id"), "dept_id", {"total_app": F.desc}, "dc_rank")
     return ranked.withColumn("dc_rank", F.col("dc_rank").cast("int"))
 
 
 def _cancellations(tables: Tables) -> DataFrame:
-    counts = {"completed_appointments": COMPLETED, "cancelled_appointments": CANCELLED}
-    outcomes = (
-        tables["appointment"]
-        .groupBy("doctor_id")
-        .agg(*[F.count_if(F.col("status") == status).alias(name) for name, status in counts.items()])
-    )
+    counts = ["completed_appointments", "cancelled_appointments"]
     return (
         named_doctors(tables, known_name())
-        .join(outcomes, "doctor_id", "left")
-        .fillna(0, list(counts))
+        .join(tables.shared(doctor_totals).select("doctor_id", *counts), "doctor_id", "left")
+        .fillna(0, counts)
         .withColumn("cancellation_ratio", F.try_divide("cancelled_appointments", "completed_appointments"))
     )
 

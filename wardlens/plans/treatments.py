@@ -50,13 +50,13 @@ def common_treatments(spark: SparkSession, source: Source, *, limit: int | None
 def average_admission_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The mean treatment cost of a stay, as one row. A stay without treatments costs 0."""
     tables = Tables(spark, source)
-    costs = tables["admission"].join(treatment_costs(tables), "admission_id", "left")
+    costs = tables["admission"].join(tables.shared(treatment_costs), "admission_id", "left")
     total = F.zeroifnull(F.sum("treatment_cost")).cast("double")
     return costs.agg(F.try_divide(total, F.count("*")).alias("avg_admission_cost"))
 
 
 def _treated_stays(tables: Tables) -> DataFrame:
-    costs = treatment_costs(tables).withColumnRenamed("treatment_cost", "total_treatment_cost")
+    costs = tables.shared(treatment_costs).withColumnRenamed("treatment_cost", "total_treatment_cost")
     return tables["admission"].select("admission_id", "patient_id").join(costs, "admission_id")
 
 

@@ -85,6 +85,7 @@ class Published(Mapping[str, DataFrame]):
         if not finished:
             raise FileNotFoundError(f"No run has finished in {folder.path}")
         self._spark = spark
+        self._opened: dict[str, DataFrame] = {}
         self.number = max(finished)
         paths = {name: StoredTable(folder / name).path_of(self.number) for name in folder.find("[a-z]*")}
         self.paths = {name: path for name, path in paths.items() if path}
@@ -111,8 +112,10 @@ class Published(Mapping[str, DataFrame]):
         return (rows if end is None else rows.where(F.col(_MONTH) <= month_number(end - tick()))).drop(_MONTH)
 
     def _as_stored(self, name: str) -> DataFrame:
-        reader = self._spark.read
-        if name in EVENT_TIMES and not Folder(self._spark, self.paths[name]).find("*.parquet"):
-            # Stored by month. If it is empty, there is no file to take the columns from.
-            reader = reader.schema(f"{DECLARED[name].ddl}, {_MONTH} int")
-        return reader.parquet(self.paths[name])
+        if name not in self._opened:
+            reader = self._spark.read
+            if name in EVENT_TIMES and not Folder(self._spark, self.paths[name]).find("*.parquet"):
+                # Stored by month. If it is empty, there is no file to take the columns from.
+                reader = reader.schema(f"{DECLARED[name].ddl}, {_MONTH} int")
+            self._opened[name] = reader.parquet(self.paths[name])
+        return self._opened[name]

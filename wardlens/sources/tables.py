@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping, Set
+from collections.abc import Callable, Iterable, Iterator, Mapping, Set
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,6 +105,10 @@ class Tables(Mapping[str, DataFrame]):
         time = F.col(EVENT_TIMES[name])
         return rows.where(time >= start if end is None else (time >= start) & (time < end))
 
+    def shared(self, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """An aggregate that several reports start from. A job that runs them together may compute it only once."""
+        return self._source.shared(build) if isinstance(self._source, Tables) else build(self)
+
     def declared(self) -> dict[str, DataFrame]:
         """Open all 13 declared tables now."""
         return {name: self[name] for name in DECLARED}
