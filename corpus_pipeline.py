@@ -39,7 +39,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of any repeated 400 bytes, drop what that leaves blank, and count ``n_chars`` anew.
+    """Cut every occurrence of any repeated 400 bytes or 50 words, drop what is left blank, and count ``n_chars`` anew.
 
     Null, empty and short texts stay as they are. Repeated rows repeat each other.
     """

@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -36,6 +37,24 @@ def cut_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
     ]
 
 
+def left_by_brute_force(rows: list[tuple], min_bytes: int, min_words: int) -> list[tuple]:
+    texts = [(text or "").encode() for _, text in rows]
+    marks = covered_bytes(texts, min_bytes)
+    for text, covered, repeated in zip(texts, marks, covered_bytes([tuple(t.split()) for t in texts], min_words)):
+        for is_cut, run in itertools.groupby(zip(repeated, re.finditer(rb"\S+", text)), lambda pair: pair[0]):
+            if is_cut:
+                found = [word for _, word in run]
+                covered[found[0].start() : found[-1].end()] = [True] * (found[-1].end() - found[0].start())
+    left = []
+    for row, text, covered in zip(rows, texts, marks):
+        rest = bytes(0xFF if removed else byte for byte, removed in zip(text, covered)).decode(errors="ignore")
+        if not any(covered):
+            left.append(row)
+        elif rest.strip():
+            left.append((row[0], rest))
+    return left
+
+
 def maximal_by_brute_force(texts: list[bytes], min_length: int) -> dict[bytes, list[tuple[int, int]]]:
     places = defaultdict(list)
     for number, text in enumerate(texts):
@@ -142,6 +161,30 @@ def test_cutting_keeps_columns_and_whole_characters_and_drops_emptied_documents(
     assert_columns_untouched(result, docs, kept)
 
 
+@pytest.mark.parametrize("bucket_size", [10_000, 2])
+def test_cuts_by_bytes_and_by_words_together_equal_brute_force(spark, bucket_size):
+    chance, source, twice = random.Random(3), prose("source", 150).split(), "i am in it at 2 or 3"
+    ranges = ([chance.randrange(150) for _ in range(chance.randint(1, 3))] for _ in range(25))
+    mixed = ([word for start in starts for word in source[start : start + chance.randint(3, 20)]] for starts in ranges)
+    rows = [*enumerate("".join(word + chance.choice([" ", " ", "\n", " \t"]) for word in some) for some in mixed)]
+    rows += [(30, None), (31, ""), (32, " \n"), (33, "a " * 6), (34, "so " + "b " * 7), (35, f"<{'z' * 100}>")]
+    rows += [(None, f"no id {twice}"), (36, twice), (36, twice), (36, prose("other", 9))]
+    rows += [(37, prose("long", 12_000)), (38, "\n".join(prose("long", 12_000).split()[8185:8200]) + " end")]
+    result = drop_repeated_passages(documents(spark, rows), min_bytes=90, min_words=6, bucket_size=bucket_size)
+    assert in_any_order(result.collect()) == in_any_order(left_by_brute_force(rows, 90, 6))
+
+
+def test_fifty_short_words_are_cut_and_forty_nine_stay(spark):
+    fifty, fewer = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 50), ("b", 49)])
+    rows = [(1, f"one {fifty} end"), (2, f"two {fifty} stop"), (3, f"three {fewer} end"), (4, f"four {fewer} stop")]
+    assert len(fifty) < 400
+    assert sorted(drop_repeated_passages(documents(spark, rows)).collect()) == [
+        (1, "one  end"),
+        (2, "two  stop"),
+        *rows[2:],
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeats(documents(spark, [])).isEmpty()
     assert maximal_repeats(documents(spark, [])).isEmpty()

@@ -9,11 +9,13 @@ can lie:
 4. An overfull bucket is cut again with longer anchors, which ends at the latest when the anchor is the whole window.
 
 Texts are UTF-8 bytes, a null text is empty, and a repeat never crosses from one text into another. Every row counts
-as a document, also with a null or repeated ``doc_id``, so two equal rows repeat each other.
+as a document, also with a null or repeated ``doc_id``, so two equal rows repeat each other. Repeated runs of words are
+found in the same way, in texts whose words are written as codes of one length.
 """
 
 import functools
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.documents import identity
 from wardlens.llm.suffix_array import NO_BYTE, bucket_groups, common_prefix, cut_stretches, maximal_groups
 from wardlens.llm.tasks import map_groups, map_texts, utf8
+from wardlens.llm.words import CODE_BYTES, word_bounds, word_codes
 from wardlens.operators.frames import stack
 from wardlens.operators.joins import join_group_values
 from wardlens.operators.ordered import OrderedGroups
@@ -30,8 +33,11 @@ from wardlens.operators.sieve import Sieve
 from wardlens.sources.scratch import materialize, settled
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 BUCKET_SIZE = 10_000
 
+_Encoding = Callable[[list[bytes]], list[bytes]]
+
 _SPANS = "array<struct<start: int, end: int>>"
 _STRETCHES = "array<struct<start: int, length: int, lead: int, anchor: bigint, content: bigint, times: int>>"
 
@@ -44,7 +50,7 @@ def cut_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size: int
     texts of any length are searched whole, and other columns are ignored. ``bucket_size`` is the most stretches that
     are scanned together; it changes no result.
     """
-    touched, untouched = _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_size)
+    touched, untouched = _with_spans(docs.select("doc_id", "text"), _repeated_spans(docs, min_bytes, None, bucket_size))
     data = utf8("row.text")
     remainder = map_texts(_joined_bytes, "binary", data, F.col("spans"))
     return stack(
@@ -53,13 +59,18 @@ def cut_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size: int
     )
 
 
-def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, *, min_bytes: int = MIN_BYTES, min_words: int | None = MIN_WORDS, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """The documents, with all their columns, after the spans of :func:`cut_repeats` are taken out of ``text``.
 
+    Fifty words of prose are only about 300 bytes. So every run of ``min_words`` words that also starts anywhere else is
+    taken out as well, however its words are spaced; ``None`` saves that second search. Both are judged on the input.
+
     A character that loses a byte goes entirely. A document that the cuts leave blank goes too; any document that is
     not cut stays as it is, also with a null or empty text.
     """
-    touched, untouched = _with_spans(docs, min_bytes, bucket_size)
+    touched, untouched = _with_spans(docs, _repeated_spans(docs, min_bytes, min_words, bucket_size))
     was_cut = F.size("spans") > 0
     text = F.when(was_cut, F.col("left")).otherwise(F.col("row.text"))
     shortened = (
@@ -149,7 +160,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _anchor_lengths(window: int) -> list[int]:
     if window < 1:
-        raise ValueError("min_bytes must be at least 1")
+        raise ValueError("A repeat must have a length of at least 1")
     return sorted({max(1, window // 4), window - window // 8, window - window // 50, window})
 
 
@@ -158,13 +169,22 @@ def _bytes(start: Column, length: Column | int) -> Column:
 
 
 def _locate(
-    texts: DataFrame, window: int, anchor_lengths: Sequence[int], bucket_size: int, condense: Callable[[Column], Column]
+    texts: DataFrame,
+    window: int,
+    anchor_lengths: Sequence[int],
+    bucket_size: int,
+    condense: Callable[[Column], Column],
+    encode: _Encoding | None = None,
 ) -> DataFrame:
     """Where the buckets' repeats lie in ``texts`` (``id``, ``data``, ``copies``): ``id``, ``start`` and ``end``.
 
-    ``condense`` may shorten the spans found in a stretch before they are handed to all of its copies.
+    ``condense`` may shorten the spans found in a stretch before they are handed to all of its copies. With ``encode``,
+    the search and its offsets are in what that makes of the texts.
     """
-    cut = functools.partial(cut_stretches, window=window, anchor_length=anchor_lengths[0])
+
+    def cut(some: list[bytes]) -> Iterator[list[tuple]]:
+        return cut_stretches(encode(some) if encode else some, window, anchor_lengths[0])
+
     stretches = texts.select("id", "copies", F.inline(map_texts(cut, _STRETCHES, "data")))
     shared = _recurring(stretches.withColumn("copies", F.col("copies") * F.col("times")))
     variants = shared.groupBy("anchor", "content").agg(
@@ -174,12 +194,12 @@ def _locate(
     variants = materialize(join_group_values(variants, sizes, ["anchor"]).select("*", "first.*").drop("first"))
     overfull = (F.col("size") > bucket_size) & F.lit(len(anchor_lengths) > 1)
 
-    buckets = _fetch(texts, variants.where(~overfull)).select("anchor", "content", "copies", "data", "lead")
+    buckets = _fetch(texts, variants.where(~overfull), encode).select("anchor", "content", "copies", "data", "lead")
     scan = functools.partial(_scan_bucket, window=window)
     found = map_groups(buckets, ["anchor"], scan, f"anchor bigint, content bigint, spans {_SPANS}")
     found = found.select("anchor", "content", F.inline(condense(F.col("spans"))))
     if not variants.where(overfull).isEmpty():
-        crowd = _fetch(texts, variants.where(overfull))
+        crowd = _fetch(texts, variants.where(overfull), encode)
         crowd = materialize(crowd.select(F.struct("anchor", "content").alias("id"), "data", "copies"))
         deeper = _locate(crowd, window, anchor_lengths[1:], bucket_size, condense)
         found = found.union(deeper.select("id.*", "start", "end"))
@@ -198,10 +218,12 @@ def _recurring(stretches: DataFrame) -> DataFrame:
     return join_group_values(stretches, anchors.select("anchor"), ["anchor"])
 
 
-def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, wanted: DataFrame, encode: _Encoding | None = None) -> DataFrame:
     """Add to each row of ``wanted`` the ``data`` that its ``id``, ``start`` and ``length`` point to."""
     lists = wanted.groupBy("id").agg(F.collect_list(F.struct(*wanted.drop("id").columns)).alias("wanted"))
     holders = Sieve(wanted.select("id").distinct()).suspects(texts.select("id", "data"), F.col("id"))
+    if encode:
+        holders = holders.withColumn("data", map_texts(encode, "binary", "data"))
     parts = holders.join(lists.hint("rebalance"), "id").select("id", "data", F.inline("wanted"))
     return parts.withColumn("data", _bytes(F.col("start"), F.col("length")))
 
@@ -247,13 +269,30 @@ def _merged(pieces: DataFrame) -> DataFrame:
 
 
 @settled
-def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
-    return _merged(_locate(_texts(docs), min_bytes, _anchor_lengths(min_bytes), bucket_size, _hull))
+def _repeated_spans(docs: DataFrame, min_bytes: int, min_words: int | None, bucket_size: int) -> DataFrame:
+    texts = _texts(docs)
+    of_words = [] if min_words is None else [_repeated_words(texts, min_words, bucket_size)]
+    return _merged(stack([*of_words, _locate(texts, min_bytes, _anchor_lengths(min_bytes), bucket_size, _hull)]))
+
+
+@settled
+def _repeated_words(texts: DataFrame, min_words: int, bucket_size: int) -> DataFrame:
+    """The bytes under the repeated runs of words: ``id``, ``start`` and ``end``."""
+    window = min_words * CODE_BYTES
+    runs = materialize(_merged(_locate(texts, window, _anchor_lengths(window), bucket_size, _hull, word_codes)))
+    holders = Sieve(runs.select("id")).suspects(texts, F.col("id")).join(runs, "id")
+    return holders.select("id", F.inline(map_texts(_under_whole_codes, _SPANS, "data", F.col("spans"))))
+
+
+def _under_whole_codes(texts: list[bytes], spans: list[list[dict]]) -> Iterator[list[tuple[int, int]]]:
+    """Turn spans of codes into spans of text. A word that shares only a part of its code with another is left out."""
+    for (starts, ends), runs in zip(map(word_bounds, texts), spans):
+        words = ((math.ceil(run["start"] / CODE_BYTES), run["end"] // CODE_BYTES) for run in runs)
+        yield [(int(starts[first]), int(ends[stop - 1])) for first, stop in words if first < stop]
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+def _with_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each input ``row`` with its ``spans``, in two parts: those that may have any, and those that have none."""
-    spans = _repeated_spans(docs, min_bytes, bucket_size)
     sieve = Sieve(spans.select("id"))
     rows = docs.select(F.struct("*").alias("row"), identity().alias("id"))
     none = F.array().cast(_SPANS)

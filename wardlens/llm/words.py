@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 
 WHITE_SPACE = b" \t\n\v\f\r"
+CODE_BYTES = 4
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,12 +20,27 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which the words of a text start, and those just past their ends."""
+    starts, ends = _bounds(np.frombuffer(b" " + text + b" ", np.uint8))
+    return starts - 1, ends - 1
+
+
+def _bounds(padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    in_word = (padded != ord(" ")) & ((padded < ord("\t")) | (padded > ord("\r")))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    return edges[::2], edges[1::2]
+
+
+def word_codes(texts: list[bytes]) -> list[bytes]:
+    """Each text as ``CODE_BYTES`` bytes of hash per word, so that runs of equally many words are equally long."""
+    return [words.astype(f"<u{CODE_BYTES}").tobytes() for words in word_hashes(texts)]
+
+
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     """For each text, the hashes of its words in order."""
     data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = _bounds(data)
 
     # Words are read in pieces of eight bytes, from which the bytes past the word's end are shifted out.
     pieces = (ends - starts + 7) >> 3
