@@ -6,6 +6,7 @@ container is kept together with those of its siblings that look like a part of t
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,17 +20,25 @@ from wardlens.llm.tasks import map_texts
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
 # A class name that starts like this tells about the element's surroundings or topic, as in "has-sidebar".
 _ASIDE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
 _ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = _ARTICLE_WORDS - {"content", "main"}
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
 
+# What a list of reader comments is called, in its name or heading. A section of an article may be called so too.
+_THREAD_WORDS = frozenset(
+    "comentarios comment commentaires comments discussion feedback kommentare reactions replies responses".split()
+)
+_THREAD_HEADING_WORDS = 3
+_POST_TAGS = frozenset(["article", "div", "li"])
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -61,10 +70,16 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for name in names if not name.startswith(_ASIDE_PREFIXES) for word in _NAME_WORD.findall(name)}
 
 
+def _is_story_header(element: Element) -> bool:
+    """Named like "entry-header", and so the header of an article and not of the site."""
+    words = _name_words(element)
+    return "header" in words and bool(words & _STORY_WORDS)
+
+
 def _is_furniture(element: Element, in_article: bool, wraps_page: bool) -> bool:
     if element.tag in _FURNITURE_TAGS or element.tag == "form" and not wraps_page:
         return True
-    if element.tag == "header" and not in_article:
+    if element.tag == "header" and not in_article and not _is_story_header(element):
         return not wraps_page
     if not (attributes := element.attributes) or element.tag in ("html", "body", "main"):
         return False
@@ -73,7 +88,36 @@ def _is_furniture(element: Element, in_article: bool, wraps_page: bool) -> bool:
     if _INVISIBLE.search(attributes.get("style", "")):
         return True
     words = _name_words(element)
-    return not wraps_page and bool(words & _FURNITURE_WORDS or "header" in words and not in_article)
+    site_header = "header" in words and not in_article and not _is_story_header(element)
+    return not wraps_page and (site_header or bool(words & _FURNITURE_WORDS))
+
+
+def _opening_headings(page: Page) -> dict[int, str]:
+    """For each element with any text, the heading that it begins with; empty if it begins with other text."""
+    openings: dict[int, str] = {}
+    for block in page.blocks:
+        if text := "".join(part for _, part in block).strip():
+            number = page.elements[block[0][0]].block
+            heading = text if page.elements[number].tag in HEADINGS else ""
+            while number not in openings:
+                openings[number] = heading
+                number = page.elements[number].parent
+    return openings
+
+
+def _threads(page: Page, sizes: list[int]) -> Iterator[int]:
+    """The elements that are called a list of comments and consist mostly of posts: siblings without a heading."""
+    openings, posts = _opening_headings(page), defaultdict(list)
+    for number, heading in openings.items():
+        if page.elements[number].tag in _POST_TAGS and not heading:
+            posts[page.elements[number].parent].append(sizes[number])
+    for parent, post_sizes in posts.items():
+        for number in (parent, page.elements[parent].parent):
+            if len(post_sizes) > 1 and 2 * sum(post_sizes) > sizes[number]:
+                title = openings[number].lower().split(maxsplit=_THREAD_HEADING_WORDS)
+                called = {word.strip(":") for word in title} if len(title) <= _THREAD_HEADING_WORDS else set()
+                if (called | _name_words(page.elements[number])) & _THREAD_WORDS:
+                    yield number
 
 
 def _points(text: str) -> float:
@@ -133,10 +177,13 @@ class _ScoredTree:
                 sizes[number] += len(text.strip())
         sizes = self._summed_up(sizes)
         landmarks = self._summed_up([int(element.tag in ("h1", "main")) for element in page.elements])
+        # Without a headline elsewhere, what looks like a thread may be the article itself.
+        threads = {number for number in _threads(page, sizes) if not landmarks[number]} if landmarks[ROOT] else set()
         dropped, linked, in_article = [False], [False], [False]
         for number, element in enumerate(page.elements[1:], 1):
             wraps_page = landmarks[number] > 0 and 2 * sizes[number] > sizes[ROOT]
-            dropped.append(dropped[element.parent] or _is_furniture(element, in_article[element.parent], wraps_page))
+            left_out = dropped[element.parent] or number in threads
+            dropped.append(left_out or _is_furniture(element, in_article[element.parent], wraps_page))
             linked.append(linked[element.parent] or element.tag == "a" and "href" in element.attributes)
             in_article.append(in_article[element.parent] or element.tag in _ARTICLE_TAGS)
         return dropped, linked
@@ -186,6 +233,8 @@ class _ScoredTree:
         def belongs(number: int, sibling: Element) -> bool:
             if self._link_density(number) > _MOSTLY_LINKS and sibling.tag not in HEADINGS:
                 return False
+            if _is_story_header(sibling):
+                return True
             if self_contained:
                 return sibling.tag == "h1" or sibling.tag == model.tag and self._scores.get(number, 0) >= needed
             twin = "class" in model.attributes and sibling.attributes.get("class") == model.attributes["class"]
