@@ -14,7 +14,7 @@ from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Location, Tables
 from wardlens.streaming.live_table import LiveTable, as_changes
 from wardlens.streaming.reach import by_quarter_and_patient, within_reach
-from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, read_stream, run_batches, run_stream, stream_folder
+from wardlens.streaming.runner import CATCH_UP, Pace, no_rows, run_appends, run_batches, stream_folder
 
 
 def abnormal_results(results: DataFrame, tests: DataFrame) -> DataFrame:
@@ -37,11 +37,8 @@ def stream_abnormal_lab_alerts(
     The job has no state, and Spark's file sink stores each alert exactly once.
     """
     output = stream_folder(spark, output_dir, "stream_abnormal_lab_alerts")
-    path = (output / "alerts").path
     tests = Tables(spark, source, strict=True)["lab_test"]
-    alerts = abnormal_results(read_stream(spark, source, LAB_RESULT, pace), tests)
-    run_stream(alerts.writeStream.format("parquet").option("path", path), output, pace)
-    return spark.read.schema(alerts.schema).parquet(path)
+    return run_appends(source, LAB_RESULT, lambda results: abnormal_results(results, tests), output, "alerts", pace)
 
 
 def stream_readmission_alerts(

@@ -14,6 +14,7 @@ from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import Location, extract_path, verify_extract
 
 _CHECKPOINT = "_checkpoint"
+_WATCH_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,10 @@ def stream_folder(spark: SparkSession, output_dir: Location | None, job: str, **
     return folder
 
 
-def read_stream(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
-    """The rows of an extract as its files arrive, with the declared schema. The files that are there are verified."""
-    verify_extract(spark, source, extract)
-    return _arriving(spark, source, extract, pace)
+def _verifier(spark: SparkSession, source: Location, extract: Table) -> Callable[[], None]:
+    """Verify the files of an extract, and return a function that verifies those that have arrived since."""
+    verified = verify_extract(spark, source, extract)
+    return lambda: verified.update(verify_extract(spark, source, extract, verified))
 
 
 def _arriving(spark: SparkSession, source: Location, extract: Table, pace: Pace) -> DataFrame:
@@ -65,14 +66,30 @@ def no_rows(spark: SparkSession, extract: Table) -> DataFrame:
     return constant_rows(spark, [], extract.ddl).limit(0)
 
 
-def run_stream(writer: DataStreamWriter, output: Folder, pace: Pace) -> None:
-    """Run a stream, with its checkpoint in ``output``, until it has caught up or is stopped."""
+def _run(writer: DataStreamWriter, output: Folder, pace: Pace, watch: Callable[[], None] = lambda: None) -> None:
+    """Run a stream until it has caught up or is stopped, and call ``watch`` from time to time and at the end."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = writer.option("checkpointLocation", (output / _CHECKPOINT).path).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_WATCH_SECONDS):
+            watch()
     finally:
         query.stop()
+    watch()
+
+
+def run_appends(
+    source: Location, extract: Table, derive: Callable[[DataFrame], DataFrame], output: Folder, name: str, pace: Pace
+) -> DataFrame:
+    """Append what ``derive`` makes of an extract's arriving rows to the table ``name``, exactly once, and return it.
+
+    Spark's file sink has no step before a batch. A file that arrives without a column while the job runs therefore
+    stops it within a minute, but may have been read by then.
+    """
+    verify_arrivals, path = _verifier(output.spark, source, extract), (output / name).path
+    rows = derive(_arriving(output.spark, source, extract, pace))
+    _run(rows.writeStream.format("parquet").option("path", path), output, pace, verify_arrivals)
+    return output.spark.read.schema(rows.schema).parquet(path)
 
 
 def run_batches(
@@ -89,13 +106,13 @@ def run_batches(
     read its tables as of the version before, and write them as this version. A file that lacks a column stops
     the job before any of its rows is applied.
     """
-    verified = verify_extract(output.spark, source, extract)
+    verify_arrivals = _verifier(output.spark, source, extract)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         if pace.poll_every:
-            verified.update(verify_extract(output.spark, source, extract, verified))
+            verify_arrivals()
         with scratch_scope():
             apply(rows, batch_id + 1)
 
     stream = prepare(_arriving(output.spark, source, extract, pace))
-    run_stream(stream.writeStream.foreachBatch(apply_batch), output, pace)
+    _run(stream.writeStream.foreachBatch(apply_batch), output, pace)
