@@ -33,3 +33,14 @@ def rows_shuffled(result: DataFrame, column: str) -> int:
     """The rows with ``column`` that computing ``result`` shuffles."""
     shuffles = [shuffle for shuffle in _executed(result, "Exchange") if column in shuffle.schema().fieldNames()]
     return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
+def rows_broadcast(result: DataFrame) -> int:
+    """The rows of the largest table that computing ``result`` broadcasts."""
+    broadcasts = _executed(result, "BroadcastExchange")
+    return max((broadcast.metrics().apply("numOutputRows").value() for broadcast in broadcasts), default=0)
+
+
+def merge_join_tasks(result: DataFrame) -> list[int]:
+    """For each merge join that computing ``result`` runs, the number of its tasks."""
+    return [join.outputPartitioning().numPartitions() for join in _executed(result, "SortMergeJoin")]

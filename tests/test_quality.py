@@ -2,6 +2,7 @@
 
 from tests.building import rows
 from tests.comparing import rows_of
+from tests.measuring import merge_join_tasks, rows_broadcast, rows_shuffled
 from wardlens.quality.constraints import check_column_limits, check_foreign_keys, check_primary_keys
 from wardlens.quality.profile import profile_tables
 
@@ -37,6 +38,20 @@ def test_a_null_foreign_key_is_allowed_and_an_entry_of_another_kind_is_no_parent
     }
 
 
+def test_a_large_parent_is_spread_over_tasks_and_a_hot_value_meets_it_once(spark, configure, extracts):
+    configure({"spark.wardlens.keysPerTask": 100})
+    source = extracts(
+        patient=rows("patient_id", *range(1, 1999), 1, None),
+        invoice=rows("invoice_id patient_id", (1, 7)),
+        prescription=rows("patient_id", *[1] * 5000, 2, -1, -1, 1 << 40, None),
+    )
+    result = check_foreign_keys(spark, source)
+    assert findings(result, rules=16) == {("prescription", "patient_id", "foreign_key", 3)}
+    assert rows_broadcast(result) <= 100
+    assert set(merge_join_tasks(result)) == {20}
+    assert rows_shuffled(result, "key") < 5000
+
+
 def test_limits_count_stored_strings_and_every_unfit_value_of_a_change(spark, extracts):
     change = (1, "treatment", None, ["x", None, None, None, None, "100000000.00", None])
     source = extracts(

@@ -4,6 +4,7 @@ Each check returns ``table_name``, ``column_name``, ``rule`` and ``violations``,
 even if nothing breaks it.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.parsing import parse
 from wardlens.operators.frames import constant_rows, stack
+from wardlens.settings import KEYS_PER_TASK, SHUFFLE_PARTITIONS
 from wardlens.sources.changes import INSERT, has_declared_width, unfit_columns
 from wardlens.sources.schema import CHANGEABLE, DECLARED, ID, Field, Table
 from wardlens.sources.tables import Source, Tables
@@ -74,15 +76,23 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows whose value is not null and matches no parent row.
 
-    Rows are counted by value before they meet the parent, so a hot value is a single row in the join, and
-    the join needs no further shuffle of them.
+    Rows are counted by value before they meet the parent, so a hot value is a single row in the join.
+
+    Spark sizes a join by compressed bytes, and keys take many times that in memory: it would broadcast millions
+    of them, or sort them in a few tasks. So a large parent is merged in as many tasks as its rows call for.
     """
     tables = Tables(spark, source)
     edges = [(table, field) for table in DECLARED.values() for field in table.foreign_keys]
+    parents = stack(tables[name].select(F.lit(name).alias("parent")) for name in sorted({f.parent for _, f in edges}))
+    sizes = dict(parents.groupBy("parent").count().collect())
 
     def orphans(number: int, table: Table, field: Field) -> DataFrame:
         values = tables[table.name].selectExpr(f"{field.name} AS key").dropna().groupBy("key").count()
         keys = tables[field.parent].selectExpr(f"{DECLARED[field.parent].key} AS key")
+        if (needed := math.ceil(sizes.get(field.parent, 0) / KEYS_PER_TASK.of(spark))) > 1:
+            # With the session's own number of partitions, the counted values need no further shuffle.
+            tasks = max(needed, SHUFFLE_PARTITIONS.of(spark))
+            values, keys = values.repartition(tasks, "key"), keys.repartition(tasks, "key").hint("merge")
         return values.join(keys, "key", "left_anti").selectExpr(f"{number} AS number", "count")
 
     found = stack(orphans(number, *edge) for number, edge in enumerate(edges))

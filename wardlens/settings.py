@@ -24,6 +24,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # From this many rows, a group is sorted in slices and not in one task.
 HOT_GROUP_ROWS = Setting("spark.wardlens.hotGroupRows", 100_000)
 
+# How many keys of a parent table one task of the foreign key check holds.
+KEYS_PER_TASK = Setting("spark.wardlens.keysPerTask", 250_000)
+
 # How many tables a batch job writes at a time.
 CONCURRENT_WRITES = Setting("spark.wardlens.concurrentWrites", 6)
 
