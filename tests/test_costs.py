@@ -12,6 +12,7 @@ from tests.building import rows, write_extracts
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import rows_scanned, rows_shuffled
 from wardlens.catalog import QUERIES
+from wardlens.jobs.history import build_row_history
 from wardlens.jobs.load import load_tables
 from wardlens.jobs.suite import run_report_suite
 from wardlens.operators.sieve import Sieve
@@ -61,6 +62,27 @@ def test_a_load_shuffles_whole_only_the_rows_that_it_rejects(loaded):
     assert loaded[1] == [2]
 
 
+def test_a_history_keeps_unchanged_rows_out_of_its_shuffles(spark, configure, extracts, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    changed = range(1, ROWS, 100)
+    updates = [("room", "U", [str(key), None, "ICU", None, None]) for key in changed]
+    source = extracts(room=rows("ward", *["General"] * ROWS), change_feed=rows("target_table op row_values", *updates))
+    store, shuffled = Run.store, []
+
+    def measured(result):
+        shuffled.append(rows_shuffled(result, "ward"))
+        return result
+
+    with (
+        mock.patch.object(Run, "store", lambda run, name, result: store(run, name, measured(result))),
+        mock.patch("wardlens.jobs.history.materialize", lambda result: materialize(measured(result))),
+    ):
+        listed = build_row_history(spark, source, tmp_path / "out")
+    expected = [*((key, 1) for key in range(1, ROWS + 1)), *((key, 2) for key in changed)]
+    assert_same_rows(rows_of(listed.select("row_id", "version_no")), expected)
+    assert len(changed) <= sum(shuffled) < ROWS / 20
+
+
 @pytest.mark.parametrize(
     ("name", "column", "share"),
     [

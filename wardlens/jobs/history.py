@@ -7,6 +7,7 @@ from wardlens.jobs.feed import judged_changes, once_each
 from wardlens.jobs.parallel import for_each
 from wardlens.operators.frames import compacted, stack
 from wardlens.operators.ordered import OrderedGroups
+from wardlens.operators.sieve import Sieve
 from wardlens.sources.changes import DELETE, malformed, well_formed
 from wardlens.sources.outputs import Run
 from wardlens.sources.schema import CHANGEABLE, Table
@@ -29,13 +30,14 @@ def build_row_history(spark: SparkSession, source: Source, output_dir: Location
         judged = judged_changes(once_each(tables["change_feed"]))
         run.store("quarantine", compacted(malformed(judged)))
         changes = materialize(stack(_changed_states(judged, table) for table in CHANGEABLE.values()))
-        # Only the rows that some change names are sorted; the others go straight from their table to its history.
-        first_states = (_stored_states(stored[name], changes, table) for name, table in CHANGEABLE.items())
+        # Only the rows that some change may name are shuffled; the others go straight from their table to its history.
+        touched = for_each(spark, CHANGEABLE, lambda name: Sieve(_changed_keys(changes, name)))
+        first_states = (_stored_states(stored[name], touched[name], table) for name, table in CHANGEABLE.items())
         versions = materialize(_versions(stack([changes, materialize(stack(first_states))])))
 
         def store(name: str) -> DataFrame:
             table = CHANGEABLE[name]
-            history = run.store(f"{name}_history", _history(stored[name], changes, versions, table))
+            history = run.store(f"{name}_history", _history(stored[name], touched[name], versions, table))
             return history.select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_id"), *_PERIOD)
 
         return stack(for_each(spark, CHANGEABLE, store).values())
@@ -52,12 +54,12 @@ def _changed_states(judged: DataFrame, table: Table) -> DataFrame:
     return typed.select(*_state(table, F.col("op") != DELETE), "change_id", "changed_at")
 
 
-def _changed_keys(changes: DataFrame, table: Table) -> DataFrame:
-    return changes.where(F.col("table_name") == table.name).select(F.col("row_id").alias(table.key)).distinct()
+def _changed_keys(changes: DataFrame, name: str) -> DataFrame:
+    return materialize(changes.where(F.col("table_name") == name).select("row_id").distinct())
 
 
-def _stored_states(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    return rows.join(_changed_keys(changes, table), table.key, "left_semi").select(*_state(table, True))
+def _stored_states(rows: DataFrame, touched: Sieve, table: Table) -> DataFrame:
+    return touched.among(rows, F.col(table.key)).select(*_state(table, True))
 
 
 def _versions(states: DataFrame) -> DataFrame:
@@ -83,8 +85,8 @@ def _versions(states: DataFrame) -> DataFrame:
     )
 
 
-def _history(rows: DataFrame, changes: DataFrame, versions: DataFrame, table: Table) -> DataFrame:
+def _history(rows: DataFrame, touched: Sieve, versions: DataFrame, table: Table) -> DataFrame:
     values = [F.get("state", place).cast(field.type).alias(field.name) for place, field in enumerate(table.fields)]
     changed = versions.where(F.col("table_name") == table.name).select(*values, *_PERIOD)
-    untouched = rows.join(_changed_keys(changes, table), table.key, "left_anti")
+    untouched = touched.without(rows, F.col(table.key))
     return stack([changed, untouched.withColumn("version_no", F.lit(1))])

@@ -30,6 +30,10 @@ class Sieve:
         """The rows that are not :meth:`suspects`."""
         return self._sift(rows, key, "left_anti")
 
+    def among(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Exactly the rows whose key is among the keys."""
+        return self.suspects(rows, key).join(self._keys, key == self._keys["sieve_key"], "left_semi")
+
     def without(self, rows: DataFrame, key: Column) -> DataFrame:
         """Exactly the rows whose key is not among the keys."""
         cleared = self.suspects(rows, key).join(self._keys, key == self._keys["sieve_key"], "left_anti")
