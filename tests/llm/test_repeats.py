@@ -55,6 +55,16 @@ def left_by_brute_force(rows: list[tuple], min_bytes: int, min_words: int) -> li
     return left
 
 
+def passage_bytes_by_brute_force(rows: list[tuple], min_words: int) -> list[int]:
+    texts = [(text or "").encode() for _, text in rows]
+    sizes = []
+    for text, repeated in zip(texts, covered_bytes([tuple(text.split()) for text in texts], min_words)):
+        runs = itertools.groupby(zip(repeated, re.finditer(rb"\S+", text)), lambda pair: pair[0])
+        passages = [[word for _, word in run] for is_repeated, run in runs if is_repeated]
+        sizes.append(sum(found[-1].end() - found[0].start() for found in passages))
+    return sizes
+
+
 def maximal_by_brute_force(texts: list[bytes], min_length: int) -> dict[bytes, list[tuple[int, int]]]:
     places = defaultdict(list)
     for number, text in enumerate(texts):
@@ -190,10 +200,29 @@ def test_an_empty_table_gives_no_rows(spark):
     assert maximal_repeats(documents(spark, [])).isEmpty()
 
 
+def test_a_shared_passage_of_under_400_bytes_is_reported_though_not_cut(spark, tmp_path):
+    # Made up for the test: short words, and one word that is long enough to be cut.
+    passage, too_few = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("é", 51), ("x", 49)])
+    texts = [f"one {passage} end", "two " + passage.replace(" ", "\n"), f"a {too_few}", f"b {too_few}", "z" * 401, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes", "has_repeats")
+    size = len(passage.encode())
+    assert size < 400
+    assert sorted(result.collect()) == [
+        (0, 0, size, True),
+        (1, 0, size, True),
+        (2, 0, 0, False),
+        (3, 0, 0, False),
+        (4, 401, 0, True),
+        (5, 0, 0, False),
+    ]
+
+
 def test_the_sample_corpus_equals_brute_force(spark, small):
     rows = read_table(spark, small, "documents").select("doc_id", "text").collect()
+    in_passages = passage_bytes_by_brute_force(rows, 50)
     expected = [
-        (doc_id, size, size - len(left), spans, hashlib.sha256(left).hexdigest())
-        for doc_id, size, spans, left in cut_by_brute_force(rows, 400)
+        (doc_id, size, size - len(left), spans, hashlib.sha256(left).hexdigest(), shared, spans + shared > 0)
+        for (doc_id, size, spans, left), shared in zip(cut_by_brute_force(rows, 400), in_passages)
     ]
     assert in_any_order(repeated_bytes(spark, small).collect()) == in_any_order(expected)

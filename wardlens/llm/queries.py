@@ -9,7 +9,7 @@ from wardlens.llm.main_text import extract_main_text
 from wardlens.llm.mixing import mix_sources
 from wardlens.llm.near_duplicates import near_duplicate_classes
 from wardlens.llm.quality import judge_quality
-from wardlens.llm.repeats import cut_repeats
+from wardlens.llm.repeats import MIN_WORDS, cut_repeats
 from wardlens.llm.toxicity import fit_toxicity, score_toxicity
 from wardlens.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 
@@ -71,13 +71,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and the digest of what remains."""
-    return cut_repeats(read_table(spark, folder, "documents")).select(
+    """How much of every document lies in repeated strings of 400 bytes, and the digest of what remains.
+
+    Fifty words are often fewer than 400 bytes, so ``n_passage_bytes`` counts the bytes in repeated runs of 50 words,
+    removed or not. ``has_repeats`` tells whether a document holds a repeat of either kind.
+    """
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda size, span: size + span["end"] - span["start"])
+    return cut_repeats(read_table(spark, folder, "documents"), passage_words=MIN_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("remainder")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        (F.size("spans") + F.size("passages") > 0).alias("has_repeats"),
     )
 
 

@@ -42,19 +42,29 @@ _SPANS = "array<struct<start: int, end: int>>"
 _STRETCHES = "array<struct<start: int, length: int, lead: int, anchor: bigint, content: bigint, times: int>>"
 
 
-def cut_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, *, min_bytes: int = MIN_BYTES, passage_words: int | None = None, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` bytes that also starts anywhere else, in any document.
 
     One row per input row, and none for an empty table: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs
     as byte offsets, the end excluded) and ``remainder`` (the other bytes). Null, empty and short texts lose nothing,
     texts of any length are searched whole, and other columns are ignored. ``bucket_size`` is the most stretches that
     are scanned together; it changes no result.
+
+    A repeated passage escapes this cut if its words are short or spaced differently. With ``passage_words``, a last
+    column ``passages`` has the spans under all repeated runs of that many words, whether they are cut or not.
     """
-    touched, untouched = _with_spans(docs.select("doc_id", "text"), _repeated_spans(docs, min_bytes, None, bucket_size))
+    found = _repeated_spans(docs, min_bytes, None, bucket_size)
+    if passage_words is not None:
+        passages = _merged(_repeated_words(_texts(docs), passage_words, bucket_size))
+        found = materialize(found.join(passages.withColumnRenamed("spans", "passages"), "id", "full"))
+    touched, untouched = _with_spans(docs.select("doc_id", "text"), found)
     data = utf8("row.text")
+    n_bytes = F.length(data).cast("long").alias("n_bytes")
     remainder = map_texts(_joined_bytes, "binary", data, F.col("spans"))
     return stack(
-        part.select("row.doc_id", F.length(data).cast("long").alias("n_bytes"), "spans", left.alias("remainder"))
+        part.select("row.doc_id", n_bytes, "spans", left.alias("remainder"), *found.drop("id", "spans").columns)
         for part, left in [(touched, remainder), (untouched, data)]
     )
 
@@ -292,12 +302,13 @@ def _under_whole_codes(texts: list[bytes], spans: list[list[dict]]) -> Iterator[
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each input ``row`` with its ``spans``, in two parts: those that may have any, and those that have none."""
+    """Each input ``row`` with its lists of spans, in two parts: those that may have any, and those that have none."""
     sieve = Sieve(spans.select("id"))
     rows = docs.select(F.struct("*").alias("row"), identity().alias("id"))
-    none = F.array().cast(_SPANS)
-    touched = sieve.suspects(rows, F.col("id")).join(spans, "id", "left").withColumn("spans", F.coalesce("spans", none))
-    return touched, sieve.strangers(rows, F.col("id")).withColumn("spans", none)
+    none = dict.fromkeys(spans.drop("id").columns, F.array().cast(_SPANS))
+    filled = {name: F.coalesce(name, empty) for name, empty in none.items()}
+    touched = sieve.suspects(rows, F.col("id")).join(spans, "id", "left").withColumns(filled)
+    return touched, sieve.strangers(rows, F.col("id")).withColumns(none)
 
 
 def _between(text: bytes, spans: list[dict]) -> list[bytes]:
