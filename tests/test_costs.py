@@ -6,6 +6,7 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import rows, write_extracts
@@ -83,6 +84,32 @@ def test_a_history_keeps_unchanged_rows_out_of_its_shuffles(spark, configure, ex
     assert len(changed) <= sum(shuffled) < ROWS / 20
 
 
+def history_writes(spark, source, measure) -> list:
+    """``measure`` of every table that building the history writes, intermediate ones included."""
+    write, measured = DataFrameWriter.parquet, []
+
+    def measured_write(writer, path):
+        measured.append(measure(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured_write):
+        build_row_history(spark, source)
+    return measured
+
+
+def test_a_history_scans_a_stored_table_only_twice(spark, extracts):
+    updates = [("room", "U", [str(key), None, "ICU", None, None]) for key in range(1, ROWS, 100)]
+    source = extracts(room=rows("ward", *["General"] * ROWS), change_feed=rows("target_table op row_values", *updates))
+    assert ROWS <= sum(history_writes(spark, source, lambda result: rows_scanned(result, "ward"))) < 2.1 * ROWS
+
+
+def test_a_history_leaves_no_intermediate_table_behind(spark, tiny, tmp_path):
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(shared.iterdir())
+    build_row_history(spark, tiny, tmp_path)
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize(
     ("name", "column", "share"),
     [
@@ -142,6 +169,16 @@ def test_a_sieve_is_exact_however_full_it_is(spark, configure, slots, most_suspe
     assert_same_rows(rows_of(sieve.without(numbers, F.col("id"))), [(None,), *((n,) for n in range(20_000) if n % 20)])
 
 
+@pytest.mark.parametrize("slots", [1 << 20, 1])
+def test_one_look_up_serves_both_sides_of_a_sieve_also_for_null_and_repeated_keys(spark, configure, slots):
+    configure({SIEVE_SLOTS.key: slots})
+    numbers = spark.range(4000).select(F.nullif(F.col("id") % 2000, F.lit(7)).alias("id"))
+    sieve, key = Sieve(numbers.where("id IS NULL OR id % 4 = 0")), F.col("id")
+    looked_up = materialize(sieve.look_up(numbers, key))
+    for side in (sieve.among, sieve.without):
+        assert_same_rows(rows_of(side(numbers, key, looked_up)), rows_of(side(numbers, key)))
+
+
 @pytest.mark.parametrize(("name", "tables"), [("patient_identity_clusters", 1), ("doctor_referral_rank", 2)])
 def test_only_the_tables_that_a_result_reads_are_kept(spark, tiny, name, tables):
     shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)

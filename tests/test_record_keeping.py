@@ -16,7 +16,7 @@ from wardlens.jobs.feed import conform_change_feed
 from wardlens.jobs.history import build_row_history
 from wardlens.jobs.merge_patients import merge_duplicate_patients
 from wardlens.plans.treatments import treatment_bundles
-from wardlens.settings import BATCHES_PER_COMPACTION, HOT_GROUP_ROWS
+from wardlens.settings import BATCHES_PER_COMPACTION, HOT_GROUP_ROWS, SIEVE_SLOTS
 from wardlens.sources.folders import Folder
 from wardlens.sources.outputs import Published
 from wardlens.sources.schema import CHANGEABLE, PATIENT
@@ -79,6 +79,20 @@ def test_changes_without_effect_open_no_version_and_a_stop_doubles_none(spark, e
     ]
 
 
+def test_a_history_keeps_unchanged_rows_with_null_or_repeated_keys(spark, configure, extracts, tmp_path):
+    # Deletes of rooms that never existed fill the sieve's single slot, so that every stored row passes it.
+    configure({SIEVE_SLOTS.key: 1})
+    changes = [("U", 2), *(("D", key) for key in range(100, 400))]
+    feed = [("room", op, [str(key), None, "ICU", None, None]) for op, key in changes]
+    source = extracts(
+        room=rows("room_id", None, None, 1, 1, 2, 2),
+        change_feed=rows("target_table op row_values", *feed, (None, None, None), ("", "U", [])),
+    )
+    listed = build_row_history(spark, source, tmp_path / "out").select("row_id", "version_no", "to_change_id")
+    assert_same_rows(rows_of(listed), [*[(None, 1, None), (1, 1, None)] * 2, (2, 1, 1), (2, 2, None)])
+    assert_same_rows(rows_of(Published(spark, tmp_path / "out")["quarantine"].select("target_table")), [(None,), ("",)])
+
+
 def test_merged_patients_take_over_their_events_and_are_published_together(spark, odd, tmp_path):
     with stopped_while_writing("/invoice/v"):
         merge_duplicate_patients(spark, odd, tmp_path)

@@ -1,5 +1,7 @@
 """Every version of every row, for auditing what was overwritten or deleted."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,19 @@ from wardlens.operators.sieve import Sieve
 from wardlens.sources.changes import DELETE, malformed, well_formed
 from wardlens.sources.outputs import Run
 from wardlens.sources.schema import CHANGEABLE, Table
-from wardlens.sources.scratch import materialize, scratch_scope
+from wardlens.sources.scratch import in_this_scope, materialize, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 _PERIOD = ["version_no", "from_change_id", "to_change_id", "valid_from", "valid_to"]
 
 
+class _Split(NamedTuple):
+    """The stored rows of a table that some change names, and the others."""
+
+    touched: DataFrame
+    untouched: DataFrame
+
+
 def build_row_history(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Store every version of every row of the ten changeable tables, and list them with the periods they were valid.
 
@@ -31,13 +40,13 @@ def build_row_history(spark: SparkSession, source: Source, output_dir: Location
         run.store("quarantine", compacted(malformed(judged)))
         changes = materialize(stack(_changed_states(judged, table) for table in CHANGEABLE.values()))
         # Only the rows that some change may name are shuffled; the others go straight from their table to its history.
-        touched = for_each(spark, CHANGEABLE, lambda name: Sieve(_changed_keys(changes, name)))
-        first_states = (_stored_states(stored[name], touched[name], table) for name, table in CHANGEABLE.items())
-        versions = materialize(_versions(stack([changes, materialize(stack(first_states))])))
+        split = for_each(spark, CHANGEABLE, in_this_scope(lambda name: _split(stored[name], changes, CHANGEABLE[name])))
+        first_states = stack(_stored_states(split[name].touched, table) for name, table in CHANGEABLE.items())
+        versions = materialize(_versions(changes, first_states))
 
         def store(name: str) -> DataFrame:
             table = CHANGEABLE[name]
-            history = run.store(f"{name}_history", _history(stored[name], touched[name], versions, table))
+            history = run.store(f"{name}_history", _history(split[name].untouched, versions, table))
             return history.select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_id"), *_PERIOD)
 
         return stack(for_each(spark, CHANGEABLE, store).values())
@@ -58,15 +67,23 @@ def _changed_keys(changes: DataFrame, name: str) -> DataFrame:
     return materialize(changes.where(F.col("table_name") == name).select("row_id").distinct())
 
 
-def _stored_states(rows: DataFrame, touched: Sieve, table: Table) -> DataFrame:
-    return touched.among(rows, F.col(table.key)).select(*_state(table, True))
+def _split(rows: DataFrame, changes: DataFrame, table: Table) -> _Split:
+    sieve, key = Sieve(_changed_keys(changes, table.name)), F.col(table.key)
+    looked_up = materialize(sieve.look_up(rows, key))
+    return _Split(sieve.among(rows, key, looked_up), sieve.without(rows, key, looked_up))
+
+
+def _stored_states(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*_state(table, True))
 
 
-def _versions(states: DataFrame) -> DataFrame:
+def _versions(changes: DataFrame, first_states: DataFrame) -> DataFrame:
     """A change has an effect if its state differs from the one before. Each such change ends that earlier state."""
-    keyed = states.withColumn("row_key", F.concat_ws(" ", "table_name", "row_id"))
+    row_key = F.concat_ws(" ", "table_name", "row_id").alias("row_key")
+    keyed = stack([changes, first_states]).select("*", row_key)
     # A stored row has no change id, and so comes first.
-    compared = OrderedGroups(keyed, "row_key", ["change_id"]).with_previous(["state"], "before")
+    in_order = OrderedGroups(keyed, "row_key", ["change_id"], sized_like=changes.select(row_key))
+    compared = in_order.with_previous(["state"], "before")
     effective = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"))
 
     opens = F.col("state").isNotNull()
@@ -85,8 +102,7 @@ def _versions(states: DataFrame) -> DataFrame:
     )
 
 
-def _history(rows: DataFrame, touched: Sieve, versions: DataFrame, table: Table) -> DataFrame:
+def _history(untouched: DataFrame, versions: DataFrame, table: Table) -> DataFrame:
     values = [F.get("state", place).cast(field.type).alias(field.name) for place, field in enumerate(table.fields)]
     changed = versions.where(F.col("table_name") == table.name).select(*values, *_PERIOD)
-    untouched = touched.without(rows, F.col(table.key))
     return stack([changed, untouched.withColumn("version_no", F.lit(1))])

@@ -30,14 +30,29 @@ class Sieve:
         """The rows that are not :meth:`suspects`."""
         return self._sift(rows, key, "left_anti")
 
-    def among(self, rows: DataFrame, key: Column) -> DataFrame:
+    def look_up(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The :meth:`suspects` with ``sieve_found``, which tells exactly whether their key is among the keys.
+
+        Materialized and given to both :meth:`among` and :meth:`without`, it saves them a scan of ``rows`` and a join.
+        """
+        # Under its own name, the subquery could take the key for the column that the keys were made from.
+        suspects = self.suspects(rows, key).withColumn("sieve_probe", key)
+        found = self._keys.where(F.col("sieve_key") == F.col("sieve_probe").outer()).exists()
+        return suspects.withColumn("sieve_found", found).drop("sieve_probe")
+
+    def among(self, rows: DataFrame, key: Column, looked_up: DataFrame | None = None) -> DataFrame:
         """Exactly the rows whose key is among the keys."""
-        return self.suspects(rows, key).join(self._keys, key == self._keys["sieve_key"], "left_semi")
+        return self._decided(rows, key, looked_up, found=True)
 
-    def without(self, rows: DataFrame, key: Column) -> DataFrame:
+    def without(self, rows: DataFrame, key: Column, looked_up: DataFrame | None = None) -> DataFrame:
         """Exactly the rows whose key is not among the keys."""
-        cleared = self.suspects(rows, key).join(self._keys, key == self._keys["sieve_key"], "left_anti")
-        return self.strangers(rows, key).union(cleared)
+        return self.strangers(rows, key).union(self._decided(rows, key, looked_up, found=False))
+
+    def _decided(self, rows: DataFrame, key: Column, looked_up: DataFrame | None, *, found: bool) -> DataFrame:
+        if looked_up is not None:
+            return looked_up.where(F.col("sieve_found") == found).drop("sieve_found")
+        how = "left_semi" if found else "left_anti"
+        return self.suspects(rows, key).join(self._keys, key == self._keys["sieve_key"], how)
 
     def _place(self, key: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(key)

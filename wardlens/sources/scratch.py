@@ -4,8 +4,8 @@ import functools
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import ParamSpec
+from contextvars import ContextVar, copy_context
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from wardlens.sources.folders import Folder, FreshFolder
 
 _SCOPE: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", default=None)
 _Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -60,6 +61,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def in_this_scope(step: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """For a function that other threads run: what it materializes ends with the current :func:`scratch_scope`."""
+    context = copy_context()
+    return lambda *arguments, **options: context.copy().run(step, *arguments, **options)
+
+
 def settled(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
     """For a function of many passes: materialize its result, and remove the tables that it made on the way."""
 
