@@ -1,8 +1,10 @@
 """Measuring what Spark really reads and shuffles."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def _operators(plan) -> Iterator:
@@ -44,3 +46,16 @@ def rows_broadcast(result: DataFrame) -> int:
 def merge_join_tasks(result: DataFrame) -> list[int]:
     """For each merge join that computing ``result`` runs, the number of its tasks."""
     return [join.outputPartitioning().numPartitions() for join in _executed(result, "SortMergeJoin")]
+
+
+@contextmanager
+def measured_writes(measure: Callable[[DataFrame], object]) -> Iterator[list]:
+    """The ``measure`` of every table that the block writes, intermediate ones included."""
+    write, measured = DataFrameWriter.parquet, []
+
+    def measured_write(writer: DataFrameWriter, path: str) -> None:
+        measured.append(measure(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured_write):
+        yield measured

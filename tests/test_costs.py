@@ -6,17 +6,17 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import rows, write_extracts
 from tests.comparing import assert_same_rows, rows_of
-from tests.measuring import rows_scanned, rows_shuffled
+from tests.measuring import measured_writes, rows_scanned, rows_shuffled
 from wardlens.catalog import QUERIES
 from wardlens.jobs.history import build_row_history
 from wardlens.jobs.load import load_tables
 from wardlens.jobs.suite import run_report_suite
 from wardlens.operators.sieve import Sieve
+from wardlens.operators.spelling import pairs_within_one_edit
 from wardlens.settings import BATCHES_PER_COMPACTION, SIEVE_SLOTS
 from wardlens.sources.folders import Folder
 from wardlens.sources.outputs import Published, Run
@@ -84,23 +84,12 @@ def test_a_history_keeps_unchanged_rows_out_of_its_shuffles(spark, configure, ex
     assert len(changed) <= sum(shuffled) < ROWS / 20
 
 
-def history_writes(spark, source, measure) -> list:
-    """``measure`` of every table that building the history writes, intermediate ones included."""
-    write, measured = DataFrameWriter.parquet, []
-
-    def measured_write(writer, path):
-        measured.append(measure(writer._df))
-        write(writer, path)
-
-    with mock.patch.object(DataFrameWriter, "parquet", measured_write):
-        build_row_history(spark, source)
-    return measured
-
-
 def test_a_history_scans_a_stored_table_only_twice(spark, extracts):
     updates = [("room", "U", [str(key), None, "ICU", None, None]) for key in range(1, ROWS, 100)]
     source = extracts(room=rows("ward", *["General"] * ROWS), change_feed=rows("target_table op row_values", *updates))
-    assert ROWS <= sum(history_writes(spark, source, lambda result: rows_scanned(result, "ward"))) < 2.1 * ROWS
+    with measured_writes(lambda result: rows_scanned(result, "ward")) as scanned:
+        build_row_history(spark, source)
+    assert ROWS <= sum(scanned) < 2.1 * ROWS
 
 
 def test_a_history_leaves_no_intermediate_table_behind(spark, tiny, tmp_path):
@@ -160,6 +149,32 @@ def test_double_entries_shuffle_whole_only_their_candidates(spark, three_years):
     assert 0 < rows_shuffled(QUERIES["double_entries"](spark, three_years), "reason") < ROWS / 100
 
 
+def test_names_without_a_partner_are_shuffled_once_and_their_variants_never(spark, configure, extracts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Made up for the test: names that are two edits apart or more, then a slip in one and a copy of another.
+    people = [(f"First{n}", f"Last{n}", date(1980, 1, 1) + timedelta(n % 500)) for n in range(ROWS)]
+    people += [("First0", "Lost0", date(1980, 1, 1)), people[1]]
+    source = extracts(patient=rows("first_name last_name dob", *people))
+
+    def shuffled(result):
+        return rows_shuffled(result, "text"), rows_shuffled(result, "variant")
+
+    with measured_writes(shuffled) as measured:
+        pairs = QUERIES["near_duplicate_patients"](spark, source)
+    names, variants = map(sum, zip(*measured, shuffled(pairs)))
+    assert_same_rows(rows_of(pairs.drop("dob")), [(1, ROWS + 1, 1), (2, ROWS + 2, 0)])
+    assert ROWS <= names < 1.01 * ROWS and 0 < variants < 100
+
+
+def test_a_hot_block_is_not_gathered_in_one_task(spark):
+    # The year is one that Spark can hold and Python cannot.
+    block = "IF(id % 2 = 0, DATE '0000-01-01', date_add('1980-01-01', int(id % 500))) AS block"
+    texts = spark.range(ROWS).selectExpr("id", block, "md5(string(id)) AS text")
+    with measured_writes(lambda result: rows_shuffled(result.select("id"), "block")) as by_block:
+        assert pairs_within_one_edit(texts).isEmpty()
+    assert by_block == [ROWS / 2]
+
+
 @pytest.mark.parametrize(("slots", "most_suspects"), [(1 << 20, 1500), (1, 20_001)])
 def test_a_sieve_is_exact_however_full_it_is(spark, configure, slots, most_suspects):
     configure({SIEVE_SLOTS.key: slots})

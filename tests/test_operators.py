@@ -180,6 +180,18 @@ def test_pairs_within_one_edit(frame, chance):
     assert_same_rows(rows_of(pairs_within_one_edit(frame("id block text", data))), expected)
 
 
+def test_pairs_within_one_edit_in_a_hot_block_beside_ordinary_ones(frame, configure, chance):
+    configure({HOT_GROUP_ROWS.key: 600})
+    texts = ["".join(chance.choices("abé😀", k=chance.randrange(9))) for _ in range(600)]
+    data = [(id_, max(0, chance.randrange(-5, 6)), text) for id_, text in enumerate(texts)]
+    expected = [
+        (a, b, block, distance)
+        for (a, block, text), (b, other_block, other) in itertools.combinations(data, 2)
+        if block == other_block and (distance := edit_distance(text, other)) <= 1
+    ]
+    assert_same_rows(rows_of(pairs_within_one_edit(frame("id block text", data))), expected)
+
+
 def test_the_pairs_of_many_copies_are_written_by_many_tasks(spark):
     pairs = pairs_within_one_edit(spark.range(400).selectExpr("id", "id DIV 1000 AS block", "'copy' AS text"))
     assert pairs.count() == 400 * 399 // 2

@@ -91,6 +91,15 @@ def test_a_slip_at_the_end_of_a_very_long_name_is_found(spark, extracts):
     assert sorted(pairs) == [(1, 2, 1), (1, 4, 1)]
 
 
+def test_near_duplicates_with_null_empty_and_repeated_values(spark, extracts):
+    names = [(1, "Ann", "Lee"), (1, "Ann", "Lee"), (2, "Ann", "Lea"), (3, "Bo", "Ek"), (3, "Bo", "Ek")]
+    names += [(4, "", ""), (5, " ", "X"), (6, None, "Lee"), (7, "Ann", None), (8, "Cy", "Oh"), (None, "Cy", "Ohm")]
+    people = [*((*name, "1980-01-01") for name in names), (9, "Ann", "Lee", None), (10, "Ann", "Lee", None)]
+    source = extracts(patient=rows("patient_id first_name last_name dob", *people))
+    pairs = rows_of(identity.near_duplicate_patients(spark, source).drop("dob"))
+    assert sorted(pairs) == [(1, 2, 1), (1, 2, 1), (4, 5, 1), (8, 8, 1)]
+
+
 def test_identity_passes_along_a_chain_but_not_through_placeholders(spark, extracts):
     people = [
         ("Ana", "Bo", "+999-1", None, "1990-01-01"),

Shuffle names, not all their variants, in near_duplicate_patients

Symptom: near_duplicate_patients wrote 184 MB of shuffle and read 324 MB for 13 MB of patients.
Evidence: 6,650,959 one-deletion variants made 140 MB of it, which the self-join read twice, although only 18,993 pairs exist. Two more joins shuffled every patient to attach ids.
Fix: Names are shuffled once by birth date and their variants are compared inside the task. Only names that share a variant go on to the same exact matching. Very common birth dates skip this step and stay spread over tasks. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 418 -> 293 s, shuffle 2.10 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 1380 -> 1020 s, shuffle 12.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 369 -> 273 MB; with hot keys, at 1 GB of input CPU 419 -> 388 s, shuffle 2.08 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -1,9 +1,11 @@
 """Finding texts that are equal or one typing slip apart, without comparing every two of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.ordered import hot_keys
 from wardlens.settings import SHUFFLE_PARTITIONS
+from wardlens.sources.scratch import materialize
 
 # The rows of one spelling are dealt into this many cells, so that no single task writes all of their pairs.
 _CELLS_PER_SPELLING = 64
@@ -19,11 +21,12 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     of true pairs and not the size of a block. Comparing the whole texts at the end weeds out hash collisions.
     """
     salt = F.pmod(F.xxhash64("id"), F.lit(_CELLS_PER_SPELLING))
-    members = rows.select("id", "block", "text", F.xxhash64("block", "text", salt).alias("cell"))
+    candidates = materialize(_candidates(rows)).withColumn("cell", F.xxhash64("block", "text", salt))
+    members = candidates.select("id", "block", "text", "cell")
     others = members.toDF("other_id", "block", "other_text", "other_cell")
     once = (F.col("cell") != F.col("other_cell")) | (F.col("id") < F.col("other_id"))
     return (
-        _matching_cells(members)
+        _matching_cells(candidates)
         .join(members, "cell")
         # A fixed number of partitions, or Spark would merge them by the size of the input and not of the pairs.
         .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "block", "other_cell")
@@ -39,24 +42,59 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matching_cells(members: DataFrame) -> DataFrame:
-    """Each ``cell`` and ``other_cell`` within one edit, once.
+def _variants(rows: DataFrame) -> DataFrame:
+    """A hashed ``variant`` for each position from ``start`` on, with that one ``dropped``, and for the whole text.
 
     Two texts differ by a replacement if dropping the same position makes them equal, and by an insertion if
     dropping a position from one gives the whole of the other.
     """
     past_end = F.length("text") + 1
-    variants = (
-        members.groupBy("cell", "block", "text")
-        .count()
-        .withColumn("position", F.explode(F.sequence(F.lit(1), past_end)))
-        .select(
-            F.xxhash64("block", F.overlay("text", F.lit(""), "position", 1)).alias("variant"),
-            F.nullif("position", past_end).alias("dropped"),
-            "cell",
-            (F.col("count") > 1).alias("shared"),
-        )
+    return rows.withColumn("position", F.explode(F.sequence("start", past_end))).select(
+        "*",
+        F.xxhash64("block", F.overlay("text", F.lit(""), "position", 1)).alias("variant"),
+        F.nullif("position", past_end).alias("dropped"),
+    )
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """The rows that may have a partner. Dropping a position before ``start`` finds none.
+
+    A block with too many variants for one task is not narrowed down; the matching spreads it by variant.
+    """
+    rows = rows.select("id", "block", "text", F.lit(1).alias("start"))
+    # A hash can be collected whatever the block is, which a date outside Python's years cannot.
+    block_hash = F.xxhash64("block")
+    is_hot = block_hash.isin(hot_keys(_variants(rows.withColumn("block_hash", block_hash)), "block_hash"))
+    return _sharing_a_variant(rows.where(~is_hot)).unionByName(rows.where(is_hot))
+
+
+def _sharing_a_variant(rows: DataFrame) -> DataFrame:
+    """The rows that have a copy or share a variant with another text, and as ``start`` the first position that does.
+
+    The texts are shuffled by block before they fan out, so that their variants meet without leaving the task.
+    """
+    # A fixed number of partitions, or Spark would merge them by the size of the texts and not of their variants.
+    by_block = rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "block")
+    variants = _variants(by_block.withColumn("spelling", F.xxhash64("block", "text")))
+    # The text is carried once and not by every variant, which would take the square of its length.
+    whole_text = F.when(F.col("dropped").isNull(), F.col("text")).alias("text")
+    is_whole = F.col("text").isNotNull()
+    holders = Window.partitionBy("variant", "block")
+    has_copy = is_whole & (F.count("*").over(holders) > 1)
+    has_neighbour = F.min("spelling").over(holders) != F.max("spelling").over(holders)
+    return (
+        variants.select("id", "block", whole_text, "spelling", "variant", "position")
+        .withColumn("shared_at", F.when(has_copy | has_neighbour, F.col("position")))
+        .where(is_whole | F.col("shared_at").isNotNull())
+        .select("id", "block", "text", F.min("shared_at").over(Window.partitionBy("spelling", "block")).alias("start"))
+        .where(is_whole & F.col("start").isNotNull())
     )
+
+
+def _matching_cells(candidates: DataFrame) -> DataFrame:
+    """Each ``cell`` and ``other_cell`` within one edit, once."""
+    cells = candidates.groupBy("cell", "block", "text", "start").count()
+    variants = _variants(cells).select("variant", "dropped", "cell", (F.col("count") > 1).alias("shared"))
     same_variant = F.col("a.variant") == F.col("b.variant")
     one_edit = F.coalesce(F.col("a.dropped") == F.col("b.dropped"), F.lit(True))
     # Both sides use the same columns, so Spark shuffles the variants once for the two.
