@@ -20,6 +20,7 @@ from wardlens.operators.spelling import pairs_within_one_edit
 from wardlens.settings import BATCHES_PER_COMPACTION, SIEVE_SLOTS
 from wardlens.sources.folders import Folder
 from wardlens.sources.outputs import Published, Run
+from wardlens.sources.schema import CHANGEABLE
 from wardlens.sources.scratch import materialize
 from wardlens.streaming.live_table import LiveTable, as_changes
 from wardlens.streaming.reach import by_quarter_and_patient, within_reach
@@ -92,6 +93,19 @@ def test_a_history_scans_a_stored_table_only_twice(spark, extracts):
     assert ROWS <= sum(scanned) < 2.1 * ROWS
 
 
+def test_each_table_of_a_history_reads_only_its_own_changes_and_versions(spark, extracts):
+    inserts = [
+        (name, "I", [str(key), *[None] * (len(table.columns) - 1)])
+        for key in range(ROWS // len(CHANGEABLE))
+        for name, table in CHANGEABLE.items()
+    ]
+    source = extracts(change_feed=rows("target_table op row_values", *inserts))
+    with measured_writes(lambda result: [rows_scanned(result, name) for name in ("verdict", "version_no")]) as read:
+        build_row_history(spark, source)
+    changes, versions = map(sum, zip(*read))
+    assert ROWS <= changes < 2 * ROWS and ROWS <= versions < 2 * ROWS
+
+
 def test_a_history_leaves_no_intermediate_table_behind(spark, tiny, tmp_path):
     shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(shared.iterdir())

@@ -13,7 +13,7 @@ from wardlens.operators.sieve import Sieve
 from wardlens.sources.changes import DELETE, malformed, well_formed
 from wardlens.sources.outputs import Run
 from wardlens.sources.schema import CHANGEABLE, Table
-from wardlens.sources.scratch import in_this_scope, materialize, scratch_scope
+from wardlens.sources.scratch import in_this_scope, materialize, materialize_sorted, scratch_scope
 from wardlens.sources.tables import Location, Source, Tables
 
 _PERIOD = ["version_no", "from_change_id", "to_change_id", "valid_from", "valid_to"]
@@ -42,7 +42,8 @@ def build_row_history(spark: SparkSession, source: Source, output_dir: Location
         # Only the rows that some change may name are shuffled; the others go straight from their table to its history.
         split = for_each(spark, CHANGEABLE, in_this_scope(lambda name: _split(stored[name], changes, CHANGEABLE[name])))
         first_states = stack(_stored_states(split[name].touched, table) for name, table in CHANGEABLE.items())
-        versions = materialize(_versions(changes, first_states))
+        # The windows leave the versions sorted by a key that begins with the table's name.
+        versions = materialize_sorted(_versions(changes, first_states))
 
         def store(name: str) -> DataFrame:
             table = CHANGEABLE[name]

@@ -15,6 +15,9 @@ _SCOPE: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", defau
 _Arguments = ParamSpec("_Arguments")
 _Result = TypeVar("_Result")
 
+# A filter skips whole Parquet pages, and one of the default 20,000 rows can span most of a task's file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting."""
@@ -29,22 +32,27 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="wardlens-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, with any Parquet ``options``, and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, the table is
     columnar and has a measured size, which Spark then uses to choose joins. It lasts until the application
     ends, or until the enclosing :func:`scratch_scope` does.
     """
-    return _write(rows, _SCOPE.get())
+    return _write(rows, _SCOPE.get(), **options)
+
+
+def materialize_sorted(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are sorted within their partitions, so that a reader of one range skips the others."""
+    return materialize(rows, **_SMALL_PAGES)
 
 
-def _write(rows: DataFrame, scope: list[FreshFolder] | None) -> DataFrame:
+def _write(rows: DataFrame, scope: list[FreshFolder] | None, **options: str) -> DataFrame:
     folder = FreshFolder(shared_folder(rows.sparkSession), "wardlens-scratch")
     folder.remove_on_exit()
     if scope is not None:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**options).mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
