@@ -106,6 +106,16 @@ def test_each_table_of_a_history_reads_only_its_own_changes_and_versions(spark,
     assert ROWS <= changes < 2 * ROWS and ROWS <= versions < 2 * ROWS
 
 
+def test_a_history_looks_for_hot_rows_once_and_counts_no_table_by_itself(spark, tiny):
+    frame = type(spark.range(0))
+    with (
+        mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sampled,
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as counted,
+    ):
+        build_row_history(spark, tiny)
+    assert (sampled.call_count, counted.call_count) == (1, 0)
+
+
 def test_a_history_leaves_no_intermediate_table_behind(spark, tiny, tmp_path):
     shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(shared.iterdir())

@@ -93,6 +93,10 @@ def test_a_history_keeps_unchanged_rows_with_null_or_repeated_keys(spark, config
     assert_same_rows(rows_of(Published(spark, tmp_path / "out")["quarantine"].select("target_table")), [(None,), ("",)])
 
 
+def test_a_history_of_empty_tables_is_empty(spark, empty):
+    assert build_row_history(spark, empty).isEmpty()
+
+
 def test_merged_patients_take_over_their_events_and_are_published_together(spark, odd, tmp_path):
     with stopped_while_writing("/invoice/v"):
         merge_duplicate_patients(spark, odd, tmp_path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.jobs.feed import judged_changes, once_each
 from wardlens.jobs.parallel import for_each
 from wardlens.operators.frames import compacted, stack
-from wardlens.operators.ordered import OrderedGroups
+from wardlens.operators.ordered import OrderedGroups, hot_keys
 from wardlens.operators.sieve import Sieve
 from wardlens.sources.changes import DELETE, malformed, well_formed
 from wardlens.sources.outputs import Run
@@ -39,8 +39,14 @@ def build_row_history(spark: SparkSession, source: Source, output_dir: Location
         judged = judged_changes(once_each(tables["change_feed"]))
         run.store("quarantine", compacted(malformed(judged)))
         changes = materialize(stack(_changed_states(judged, table) for table in CHANGEABLE.values()))
+        key_counts = dict(changes.groupBy("table_name").agg(F.approx_count_distinct("row_id")).collect())
+
         # Only the rows that some change may name are shuffled; the others go straight from their table to its history.
-        split = for_each(spark, CHANGEABLE, in_this_scope(lambda name: _split(stored[name], changes, CHANGEABLE[name])))
+        def sift(name: str) -> _Split:
+            sieve = Sieve(_changed_keys(changes, name), size=key_counts.get(name, 0))
+            return _split(stored[name], sieve, CHANGEABLE[name])
+
+        split = for_each(spark, CHANGEABLE, in_this_scope(sift))
         first_states = stack(_stored_states(split[name].touched, table) for name, table in CHANGEABLE.items())
         # The windows leave the versions sorted by a key that begins with the table's name.
         versions = materialize_sorted(_versions(changes, first_states))
@@ -68,8 +74,8 @@ def _changed_keys(changes: DataFrame, name: str) -> DataFrame:
     return materialize(changes.where(F.col("table_name") == name).select("row_id").distinct())
 
 
-def _split(rows: DataFrame, changes: DataFrame, table: Table) -> _Split:
-    sieve, key = Sieve(_changed_keys(changes, table.name)), F.col(table.key)
+def _split(rows: DataFrame, sieve: Sieve, table: Table) -> _Split:
+    key = F.col(table.key)
     looked_up = materialize(sieve.look_up(rows, key))
     return _Split(sieve.among(rows, key, looked_up), sieve.without(rows, key, looked_up))
 
@@ -82,15 +88,15 @@ def _versions(changes: DataFrame, first_states: DataFrame) -> DataFrame:
     """A change has an effect if its state differs from the one before. Each such change ends that earlier state."""
     row_key = F.concat_ws(" ", "table_name", "row_id").alias("row_key")
     keyed = stack([changes, first_states]).select("*", row_key)
+    hot = hot_keys(changes.select(row_key), "row_key")
     # A stored row has no change id, and so comes first.
-    in_order = OrderedGroups(keyed, "row_key", ["change_id"], sized_like=changes.select(row_key))
-    compared = in_order.with_previous(["state"], "before")
+    compared = OrderedGroups(keyed, "row_key", ["change_id"], hot=hot).with_previous(["state"], "before")
     effective = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"))
 
     opens = F.col("state").isNotNull()
-    numbered = OrderedGroups(effective, "row_key", ["change_id"]).running_sum(opens.cast("int"), "version_no")
+    numbered = OrderedGroups(effective, "row_key", ["change_id"], hot=hot).running_sum(opens.cast("int"), "version_no")
     backwards = {"is_stored": F.col("change_id").isNull(), "age": F.bitwise_not("change_id")}
-    latest_first = OrderedGroups(numbered.withColumns(backwards), "row_key", list(backwards), sized_like=effective)
+    latest_first = OrderedGroups(numbered.withColumns(backwards), "row_key", list(backwards), hot=hot)
     closed = latest_first.with_previous(["change_id", "changed_at"], "closing").where(opens)
     return closed.selectExpr(
         "table_name",

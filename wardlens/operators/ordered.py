@@ -40,14 +40,25 @@ class OrderedGroups:
 
     ``order`` must tell all rows of a group apart, so that even rows of one instant can go to different slices.
     If ``rows`` is costly to compute, ``sized_like`` is a cheaper DataFrame with groups at least as large.
+    Several passes over the same groups can share one result of :func:`hot_keys` as ``hot``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], *, sized_like: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        *,
+        sized_like: DataFrame | None = None,
+        hot: list | None = None,
+    ):
         self._key = key
         self._order = list(order)
         self._ordinary = rows.where(F.col(key).isNotNull())
         self._sliced = None
-        if hot := hot_keys(rows if sized_like is None else sized_like, key):
+        if hot is None:
+            hot = hot_keys(rows if sized_like is None else sized_like, key)
+        if hot:
             is_hot = F.col(key).isin(hot)
             ranges = rows.where(is_hot).repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), key, *order)
             self._ordinary = rows.where(~is_hot)

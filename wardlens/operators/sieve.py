@@ -14,11 +14,13 @@ class Sieve:
 
     The filter is a table of 64-bit slots; with four keys in each, about one stranger in 200 passes. It is broadcast,
     so a setting caps its slots. Beyond the cap more strangers pass, and the exact step that follows does more work.
+    The keys are counted unless their ``size`` is given, for which an estimate will do.
     """
 
-    def __init__(self, keys: DataFrame, keys_per_slot: int = 4):
+    def __init__(self, keys: DataFrame, keys_per_slot: int = 4, *, size: int | None = None):
         self._keys = keys.toDF("sieve_key")
-        self._slots = min(SIEVE_SLOTS.of(keys.sparkSession), keys.count() // keys_per_slot + 1)
+        size = keys.count() if size is None else size
+        self._slots = min(SIEVE_SLOTS.of(keys.sparkSession), size // keys_per_slot + 1)
         slot, bits = self._place(F.col("sieve_key"))
         self._filter = self._keys.groupBy(slot.alias("sieve_slot")).agg(F.bit_or(bits).alias("sieve_bits"))
 
